@@ -218,3 +218,29 @@ def chat_reply(spark: SparkSession, folder: str, embedder=None, generator_factor
     return spark.read.parquet(out).join(replies.select("conv_id", "turn"), ["conv_id", "turn"], "left_semi").drop(
         "created_at"
     )
+
+
+# ----- reference SQL (DuckDB dialect), used by the tests as oracles --------------
+
+from quarry.plans.retrieval import _SCORED
+
+ASSEMBLE_CONTEXT_SQL = "WITH " + _SCORED + """
+, cur AS (
+  SELECT chunk_id, content FROM (
+    SELECT * FROM doc_chunks QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY source)
+  ) QUALIFY row_number() OVER (PARTITION BY chunk_id ORDER BY content, source, chunk_index) = 1
+)
+SELECT qs.request_id, qs.record_pos,
+       coalesce(string_agg(coalesce(cur.content, ''), chr(10) || chr(10) ORDER BY h.rank), '') AS context
+FROM qs LEFT JOIN hits h USING (request_id, record_pos) LEFT JOIN cur ON cur.chunk_id = h.chunk_id
+GROUP BY qs.request_id, qs.record_pos
+"""
+
+CITE_SOURCES_SQL = "WITH " + _SCORED + """
+, firsts AS (
+  SELECT request_id, record_pos, coalesce(source, 'unknown') AS s, min(rank) AS r FROM hits GROUP BY ALL
+)
+SELECT qs.request_id, qs.record_pos,
+       coalesce(list(f.s ORDER BY f.r) FILTER (f.s IS NOT NULL), []) AS sources
+FROM qs LEFT JOIN firsts f USING (request_id, record_pos) GROUP BY qs.request_id, qs.record_pos
+"""

@@ -133,3 +133,83 @@ def sync_vector_index(spark: SparkSession, folder: str, index_dir: str | None =
     index_dir = index_dir or new_work_dir(spark, "vector-index")
     live, _ = ix.sync_index(spark, _current(spark, folder), _entries(spark, folder), index_dir, embedder)
     return live.select("chunk_id", "source", "content_hash", "model_id", "sync_id", "embedding")
+
+
+# ----- reference SQL (DuckDB dialect), used by the tests as oracles --------------
+
+LATEST_INDEX_ENTRIES_SQL = """
+SELECT chunk_id, source, content_hash, model_id, sync_id, deleted, embedding, synced_at
+FROM index_entries
+QUALIFY row_number() OVER (PARTITION BY chunk_id ORDER BY sync_id DESC) = 1
+"""
+
+LIVE_INDEX_SQL = f"""
+SELECT chunk_id, source, content_hash, model_id, sync_id, embedding, synced_at
+FROM ({LATEST_INDEX_ENTRIES_SQL}) WHERE NOT deleted
+"""
+
+_CURRENT = """
+SELECT chunk_id, source, content, chunk_index, ingested_at FROM (
+  SELECT * FROM doc_chunks QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY source)
+) QUALIFY row_number() OVER (PARTITION BY chunk_id ORDER BY content, source, chunk_index) = 1
+"""
+
+_DIFF = f"""
+WITH cur AS (SELECT chunk_id, source, sha256(content) AS h, ingested_at FROM ({_CURRENT})),
+live AS ({LIVE_INDEX_SQL}),
+d AS (
+  SELECT coalesce(cur.chunk_id, live.chunk_id) AS chunk_id, cur.chunk_id IS NOT NULL AS is_cur,
+         live.chunk_id IS NOT NULL AS is_live, cur.source AS cur_source, cur.h AS cur_hash,
+         cur.ingested_at AS cur_ingested_at, live.source AS live_source, live.content_hash AS live_hash,
+         live.model_id AS live_model, live.sync_id AS live_sync_id,
+         coalesce(live.content_hash = cur.h AND live.model_id = 'embed-base-v2', false) AS same
+  FROM cur FULL OUTER JOIN live ON cur.chunk_id = live.chunk_id
+)
+"""
+
+CHUNK_CHANGES_SQL = _DIFF + """
+SELECT chunk_id,
+       CASE WHEN is_cur AND NOT is_live THEN 'insert' WHEN is_cur THEN 'update' ELSE 'delete' END AS change_type,
+       CASE WHEN is_cur THEN cur_source ELSE live_source END AS source,
+       CASE WHEN is_cur THEN cur_hash END AS content_hash,
+       live_sync_id AS old_sync_id
+FROM d WHERE NOT (is_cur AND is_live AND same)
+"""
+
+INDEX_STATUS_SQL = _DIFF + """
+SELECT count(*) FILTER (is_cur) AS n_current,
+       count(*) FILTER (is_cur AND is_live AND same) AS n_indexed,
+       count(*) FILTER (is_cur AND NOT is_live) AS n_missing,
+       count(*) FILTER (is_cur AND is_live AND NOT same) AS n_stale,
+       count(*) FILTER (is_live AND NOT is_cur) AS n_orphaned,
+       CASE WHEN count(*) FILTER (NOT (is_cur AND is_live AND same)) = 0
+            THEN 'ONLINE_NO_PENDING_UPDATE' ELSE 'ONLINE_PENDING_UPDATE' END AS state
+FROM d
+"""
+
+PENDING_CHUNKS_SQL = _DIFF + """
+SELECT chunk_id, cur_source AS source, cur_ingested_at AS ingested_at,
+       CASE WHEN NOT is_live THEN 'missing'
+            WHEN live_hash IS DISTINCT FROM cur_hash THEN 'stale_content'
+            ELSE 'stale_model' END AS reason,
+       live_sync_id
+FROM d WHERE is_cur AND NOT same
+"""
+
+ORPHAN_INDEX_ENTRIES_SQL = f"""
+SELECT chunk_id, source, model_id, sync_id, synced_at FROM ({LIVE_INDEX_SQL}) live
+WHERE chunk_id NOT IN (SELECT chunk_id FROM ({_CURRENT}))
+"""
+
+INDEX_MODEL_AUDIT_SQL = f"""
+SELECT model_id, count(*) AS n_entries, count(*) FILTER (embedding IS NULL) AS n_null,
+       CAST(min(len(embedding)) AS INTEGER) AS min_width, CAST(max(len(embedding)) AS INTEGER) AS max_width,
+       count(*) FILTER (embedding IS NOT NULL AND list_bool_and(list_transform(embedding, lambda x: x = 0))) AS n_zero
+FROM ({LIVE_INDEX_SQL}) GROUP BY model_id
+"""
+
+CHECK_QUESTION_VECTORS_SQL = """
+SELECT DISTINCT request_id, record_pos, model_id, CAST(len(embedding) AS INTEGER) AS width,
+       CASE WHEN model_id <> 'embed-base-v2' THEN 'model' ELSE 'width' END AS reason
+FROM question_vectors WHERE model_id <> 'embed-base-v2' OR len(embedding) <> 64
+"""

@@ -171,3 +171,102 @@ def ivf_recall(spark: SparkSession, folder: str, n_cells: int = 16, probes: tupl
         rows,
         "n_cells int, nprobe int, n_exact bigint, n_found bigint, recall_at_4 double, exact_seconds double, approx_seconds double",
     )
+
+
+# ----- reference SQL (DuckDB dialect), used by the tests as oracles --------------
+
+_LIVE = """
+SELECT * FROM index_entries
+QUALIFY row_number() OVER (PARTITION BY chunk_id ORDER BY sync_id DESC) = 1
+"""
+
+_CURRENT = """
+SELECT chunk_id, source, content FROM (
+  SELECT * FROM doc_chunks QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY source)
+) QUALIFY row_number() OVER (PARTITION BY chunk_id ORDER BY content, source, chunk_index) = 1
+"""
+
+_SCORED = f"""
+cands AS (
+  SELECT chunk_id, source, sync_id, CAST(embedding AS DOUBLE[]) AS e FROM ({_LIVE})
+  WHERE NOT deleted AND model_id = 'embed-base-v2' AND len(embedding) = 64
+),
+qs AS (
+  SELECT DISTINCT request_id, record_pos, CAST(embedding AS DOUBLE[]) AS q FROM question_vectors
+  WHERE model_id = 'embed-base-v2' AND len(embedding) = 64
+),
+pairs AS (
+  SELECT request_id, record_pos, chunk_id, source,
+         round(CASE WHEN list_dot_product(q, q) = 0 OR list_dot_product(e, e) = 0 THEN 0
+                    ELSE list_dot_product(q, e) / (sqrt(list_dot_product(q, q)) * sqrt(list_dot_product(e, e))) END, 6) AS score
+  FROM qs CROSS JOIN cands
+),
+hits AS (
+  SELECT request_id, record_pos,
+         CAST(row_number() OVER (PARTITION BY request_id, record_pos ORDER BY score DESC, chunk_id) AS INTEGER) AS rank,
+         chunk_id, source, score
+  FROM pairs QUALIFY rank <= 4
+)
+"""
+
+KNN_JOIN_SQL = "WITH " + _SCORED + f"""
+SELECT h.request_id, h.record_pos, h.rank, h.chunk_id, h.source, cur.content, h.score
+FROM hits h LEFT JOIN ({_CURRENT}) cur USING (chunk_id)
+"""
+
+FORMAT_HITS_SQL = "WITH " + _SCORED + f"""
+SELECT h.request_id, h.record_pos, h.rank, h.source, format('{{:.4f}}', h.score) AS score_text,
+       substring(cur.content, 1, 200) AS snippet
+FROM hits h LEFT JOIN ({_CURRENT}) cur USING (chunk_id)
+"""
+
+NEVER_RETRIEVED_CHUNKS_SQL = "WITH " + _SCORED + """
+SELECT chunk_id, source, sync_id FROM cands WHERE chunk_id NOT IN (SELECT chunk_id FROM hits)
+"""
+
+SOURCE_CITATION_COUNTS_SQL = "WITH " + _SCORED + """
+SELECT source, count(*) AS n_hits, count(DISTINCT (request_id, record_pos)) AS n_questions,
+       count(*) FILTER (rank = 1) AS n_top
+FROM hits GROUP BY source
+"""
+
+RETRIEVAL_CONFIDENCE_SQL = "WITH " + _SCORED + """
+SELECT qs.request_id, qs.record_pos, CAST(count(h.rank) AS INTEGER) AS n_hits,
+       max(h.score) FILTER (h.rank = 1) AS top_score, max(h.score) FILTER (h.rank = 4) AS fourth_score,
+       max(h.score) FILTER (h.rank = 1) - max(h.score) FILTER (h.rank = 2) AS margin
+FROM qs LEFT JOIN hits h USING (request_id, record_pos) GROUP BY qs.request_id, qs.record_pos
+"""
+
+SIMILARITY_SEARCH_SQL = "WITH " + _SCORED.replace(
+    "FROM qs CROSS JOIN cands",
+    "FROM (SELECT * FROM qs ORDER BY request_id, record_pos LIMIT 1) CROSS JOIN cands",
+).replace("QUALIFY rank <= 4", "QUALIFY rank <= 3") + f"""
+SELECT h.rank, h.chunk_id, h.source, cur.content, h.score
+FROM hits h LEFT JOIN ({_CURRENT}) cur USING (chunk_id)
+"""
+
+SEARCH_PROBE_SQL = "WITH " + _SCORED.replace(
+    "FROM qs CROSS JOIN cands",
+    "FROM (SELECT * FROM qs ORDER BY request_id, record_pos LIMIT 1) CROSS JOIN cands",
+).replace("QUALIFY rank <= 4", "QUALIFY rank <= 3") + f"""
+SELECT h.rank, h.source, format('{{:.4f}}', h.score) AS score_text, substring(cur.content, 1, 200) AS snippet
+FROM hits h LEFT JOIN ({_CURRENT}) cur USING (chunk_id)
+"""
+
+EMBEDDING_SELF_KNN_SQL = """
+WITH w AS (
+  SELECT len(embedding) AS w FROM embeddings WHERE embedding IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, w DESC LIMIT 1
+), v AS (
+  SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e FROM embeddings
+  WHERE embedding IS NOT NULL AND len(embedding) = (SELECT w FROM w)
+), pairs AS (
+  SELECT a.vec_id, b.vec_id AS neighbor_id,
+         round(CASE WHEN list_dot_product(a.e, a.e) = 0 OR list_dot_product(b.e, b.e) = 0 THEN 0
+                    ELSE list_dot_product(a.e, b.e) / (sqrt(list_dot_product(a.e, a.e)) * sqrt(list_dot_product(b.e, b.e))) END, 6) AS score
+  FROM v a JOIN v b ON a.vec_id <> b.vec_id
+)
+SELECT vec_id, CAST(row_number() OVER (PARTITION BY vec_id ORDER BY score DESC, neighbor_id) AS INTEGER) AS rank,
+       neighbor_id, score
+FROM pairs QUALIFY rank <= 4
+"""
