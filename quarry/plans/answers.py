@@ -244,3 +244,35 @@ SELECT qs.request_id, qs.record_pos,
        coalesce(list(f.s ORDER BY f.r) FILTER (f.s IS NOT NULL), []) AS sources
 FROM qs LEFT JOIN firsts f USING (request_id, record_pos) GROUP BY qs.request_id, qs.record_pos
 """
+
+from quarry.plans.logs import CLEAN_QUESTIONS_SQL
+
+_PROMPTS = "WITH " + _SCORED + f"""
+, cur AS (
+  SELECT chunk_id, content FROM (
+    SELECT * FROM doc_chunks QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY source)
+  ) QUALIFY row_number() OVER (PARTITION BY chunk_id ORDER BY content, source, chunk_index) = 1
+), ctx AS (
+  SELECT qs.request_id, qs.record_pos, count(h.rank) AS n_passages,
+         coalesce(string_agg(coalesce(cur.content, ''), chr(10) || chr(10) ORDER BY h.rank), '') AS context
+  FROM qs LEFT JOIN hits h USING (request_id, record_pos) LEFT JOIN cur ON cur.chunk_id = h.chunk_id
+  GROUP BY qs.request_id, qs.record_pos
+), cq AS ({CLEAN_QUESTIONS_SQL}),
+p AS (
+  SELECT cq.request_id, cq.record_pos, ctx.context, ctx.n_passages,
+    'You are a helpful assistant. Answer the question using ONLY the provided context.' || chr(10) ||
+    'If the answer cannot be found in the context, respond with "I don''t have enough information to answer that."' || chr(10) ||
+    'Do not make up information.' || chr(10) || chr(10) || 'Context:' || chr(10) || ctx.context || chr(10) || chr(10) ||
+    'Question: ' || cq.query || chr(10) || chr(10) || 'Answer:' AS prompt
+  FROM cq JOIN ctx USING (request_id, record_pos)
+)
+"""
+
+RENDER_PROMPTS_SQL = _PROMPTS + "SELECT request_id, record_pos, prompt FROM p"
+
+PROMPT_LENGTHS_SQL = _PROMPTS + """
+SELECT request_id, record_pos, CAST(length(prompt) AS BIGINT) AS n_chars,
+       CAST(len(regexp_extract_all(prompt, '[^""" + r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}" + """]+')) AS BIGINT) AS n_words,
+       CAST(n_passages AS INTEGER) AS n_passages, CAST(length(context) AS BIGINT) AS context_chars
+FROM p
+"""

@@ -87,3 +87,30 @@ def retrieval_hit_rate(spark: SparkSession, folder: str, k: int = ANSWER_K, embe
         "n_hit",
         (F.col("n_hit") / F.col("n_items_with_gold")).alias("hit_rate"),
     )
+
+
+# ----- reference SQL (DuckDB dialect), used by the tests as oracles --------------
+
+WS = r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+CHUNK_SHARED_DOCUMENTS_SQL = f"""
+WITH d AS (SELECT doc_id, regexp_extract_all(text, '[^{WS}]+') AS w FROM documents),
+c AS (SELECT doc_id, w, len(w) AS n FROM d WHERE len(w) > 0),
+s AS (
+  SELECT doc_id, w, unnest(range(0, CASE WHEN n - 101 >= 0 THEN (n - 101) // 700 + 1 ELSE 1 END)) AS i FROM c
+)
+SELECT doc_id, CAST(i AS BIGINT) AS chunk_index,
+       array_to_string(w[700 * i + 1 : 700 * i + 800], ' ') AS content,
+       CAST(len(w[700 * i + 1 : 700 * i + 800]) AS BIGINT) AS n_words
+FROM s
+"""
+
+BENCHMARK_GOLD_CHUNKS_SQL = f"""
+WITH ch AS ({CHUNK_SHARED_DOCUMENTS_SQL}),
+it AS (
+  SELECT item_id, array_to_string(regexp_extract_all(text, '[^{WS}]+'), ' ') AS t FROM benchmark
+  WHERE len(regexp_extract_all(text, '[^{WS}]+')) > 0
+)
+SELECT it.item_id, ch.doc_id, ch.chunk_index FROM it JOIN ch
+  ON contains(' ' || ch.content || ' ', ' ' || it.t || ' ')
+"""

@@ -50,3 +50,27 @@ def chunk_documents(spark: SparkSession, folder: str, size: int = 800, overlap:
     docs = latest.select("path", files.decoded_text("content").alias("text"))
     chunks = chunking.chunk_text_column(docs, "text", size, overlap, keep=["path"])
     return chunking.chunk_rows(chunks, "path").select("chunk_id", "source", "content", "chunk_index")
+
+
+# ----- reference SQL (DuckDB dialect), used by the tests as oracles --------------
+
+_READABLE = """
+SELECT * FROM file_drops
+WHERE length > 0 AND NOT (regexp_extract(path, '[^/]*$') LIKE '\\_%' ESCAPE '\\' OR regexp_extract(path, '[^/]*$') LIKE '.%')
+"""
+
+READ_FILE_ARRIVALS_SQL = f"SELECT path, modification_time, length, content FROM ({_READABLE})"
+
+LATEST_FILE_VERSIONS_SQL = f"""
+SELECT path, modification_time, length, content, n_arrivals FROM (
+  SELECT *, count(*) OVER (PARTITION BY path) AS n_arrivals FROM ({_READABLE})
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time DESC, content DESC) = 1
+)
+"""
+
+FILE_EDIT_HISTORY_SQL = f"""
+SELECT path, count(*) AS n_arrivals, count(DISTINCT content) AS n_versions,
+       min(modification_time) AS first_modified, max(modification_time) AS last_modified,
+       count(DISTINCT content) > 1 AS edited
+FROM ({_READABLE}) GROUP BY path
+"""
