@@ -38,6 +38,12 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in vectors.values])
 
 
+def _empty_frame(schema: T.StructType) -> pd.DataFrame:
+    """An empty pandas frame whose column dtypes match the Spark schema."""
+    kinds = {T.LongType: "int64", T.IntegerType: "int32", T.DoubleType: "float64", T.FloatType: "float32"}
+    return pd.DataFrame({f.name: pd.Series([], dtype=kinds.get(type(f.dataType), "object")) for f in schema.fields})
+
+
 def cosine_block(q: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Cosine of every row of q with every row of c; 0 where a norm is 0."""
     qn = np.sqrt(np.einsum("ij,ij->i", q, q))
@@ -126,7 +132,7 @@ def knn_join(
     first_key = query_keys[0]
 
     def score(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({f.name: [] for f in out_schema.fields})
+        empty = _empty_frame(out_schema)
         if len(qdf) == 0 or len(cdf) == 0:
             return empty
         cdf = cdf.sort_values("_ck", kind="stable").reset_index(drop=True)
@@ -355,7 +361,7 @@ def ivf_join(
 
     def score(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(cdf) == 0:
-            return pd.DataFrame({f.name: [] for f in out_schema.fields})
+            return _empty_frame(out_schema)
         cdf = cdf.sort_values("_ck", kind="stable").reset_index(drop=True)
         s = cosine_block(_matrix(qdf["_qv"]), _matrix(cdf["_cv"]))
         rows, cols = local_top_k(s, k)

@@ -129,9 +129,9 @@ def cluster_index_vectors(spark: SparkSession, folder: str, k: int = 16) -> Data
     return cells.join(F.broadcast(cent), "cell").select("chunk_id", "cell", "centroid")
 
 
-def _ivf(spark: SparkSession, folder: str, n_cells: int, nprobe: int, k: int = ANSWER_K):
+def _ivf(spark: SparkSession, folder: str, n_cells: int, nprobe: int, k: int = ANSWER_K, clustered=None):
     questions, live, current = _inputs(spark, folder)
-    cells, centroids = _cells(live, n_cells)
+    cells, centroids = clustered if clustered is not None else _cells(live, n_cells)
     cands = ix.searchable(live).select("chunk_id", "source", "embedding")
     cell_rows = cells.select("chunk_id", "cell").join(cands, "chunk_id")
     h = ivf_join(questions, cell_rows, centroids, k, QKEYS, "chunk_id", min(nprobe, len(centroids)))
@@ -157,19 +157,27 @@ def ivf_recall(spark: SparkSession, folder: str, n_cells: int = 16, probes: tupl
     t0 = time.perf_counter()
     n_exact = exact.count()
     exact_s = time.perf_counter() - t0
+    _, live, _ = _inputs(spark, folder)
+    t0 = time.perf_counter()
+    cells, centroids = _cells(live, n_cells)
+    cells = cells.persist()
+    cells.count()
+    cluster_s = time.perf_counter() - t0
     rows = []
     for p in probes:
-        approx = _ivf(spark, folder, n_cells, p).select(*QKEYS, "chunk_id").persist()
+        approx = _ivf(spark, folder, n_cells, p, clustered=(cells, centroids)).select(*QKEYS, "chunk_id").persist()
         t0 = time.perf_counter()
         approx.count()
         approx_s = time.perf_counter() - t0
         found = approx.join(exact, [*QKEYS, "chunk_id"], "left_semi").count()
-        rows.append((n_cells, p, n_exact, found, found / n_exact if n_exact else None, exact_s, approx_s))
+        rows.append((n_cells, p, n_exact, found, found / n_exact if n_exact else None, exact_s, approx_s, cluster_s))
         approx.unpersist()
     exact.unpersist()
+    cells.unpersist()
     return spark.createDataFrame(
         rows,
-        "n_cells int, nprobe int, n_exact bigint, n_found bigint, recall_at_4 double, exact_seconds double, approx_seconds double",
+        "n_cells int, nprobe int, n_exact bigint, n_found bigint, recall_at_4 double, "
+        "exact_seconds double, approx_seconds double, cluster_seconds double",
     )
 
 
