@@ -50,11 +50,10 @@ def explode_chunks(
     keep = keep if keep is not None else [c for c in df.columns if c != words_col]
     w = F.col(words_col)
     n_chunks = chunk_count(w, size, overlap)
+    # Rows without words get a NULL array of starts, which explodes to nothing.  No
+    # separate filter: pushing one below the split would evaluate the regex again.
     starts = F.when(n_chunks > 0, F.sequence(F.lit(0), n_chunks - 1))
-    exploded = (
-        df.where(F.size(w) > 0)
-        .select(*keep, w.alias("_w"), F.explode(starts).alias("chunk_no"))
-    )
+    exploded = df.select(*keep, w.alias("_w"), F.explode(starts).alias("chunk_no"))
     piece = F.slice(F.col("_w"), F.col("chunk_no") * step + 1, size)
     return exploded.select(
         *keep,

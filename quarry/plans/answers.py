@@ -14,7 +14,7 @@ from quarry.operators import index as ix
 from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks
 from quarry.operators.conversations import waiting_conversations
 from quarry.operators.embedding import HashingEmbedder
-from quarry.session import load, new_work_dir
+from quarry.session import load, materialize, new_work_dir
 from quarry.sources.requests import clean_questions, unique_requests, validate_questions
 
 QKEYS = A.QKEYS
@@ -36,7 +36,7 @@ def answerable_questions(spark: SparkSession, folder: str) -> DataFrame:
 def _retrieval(spark: SparkSession, folder: str, k: int = ANSWER_K):
     questions = answerable_questions(spark, folder)
     live, current = _index(spark, folder)
-    hits = A.retrieve(questions.select(*QKEYS, "embedding"), live, current, k)
+    hits = materialize(A.retrieve(questions.select(*QKEYS, "embedding"), live, current, k), "hits")
     return questions, hits
 
 

@@ -10,12 +10,12 @@ from quarry.functions.text import words
 from quarry.operators.chunking import chunk_corpus
 from quarry.operators.embedding import HashingEmbedder
 from quarry.operators.knn import knn_join
-from quarry.session import load
+from quarry.session import load, spread
 
 
 def chunk_shared_documents(spark: SparkSession, folder: str, size: int = 800, overlap: int = 100) -> DataFrame:
     """Every document cut into word chunks: doc_id, chunk_index, content, n_words."""
-    return chunk_corpus(load(spark, folder, "documents"), size, overlap)
+    return chunk_corpus(spread(load(spark, folder, "documents")), size, overlap)
 
 
 def gold_chunks(chunks: DataFrame, items: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def gold_chunks(chunks: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def benchmark_gold_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    chunks = chunk_corpus(load(spark, folder, "documents"))
+    chunks = chunk_corpus(spread(load(spark, folder, "documents")))
     return gold_chunks(chunks, load(spark, folder, "benchmark"))
 
 
@@ -60,7 +60,7 @@ def retrieval_hit_rate(spark: SparkSession, folder: str, k: int = ANSWER_K, embe
     hashing embedder by default) and joined by exact cosine top-k.
     """
     embedder = embedder or HashingEmbedder()
-    chunks = chunk_corpus(load(spark, folder, "documents"))
+    chunks = chunk_corpus(spread(load(spark, folder, "documents")))
     items = load(spark, folder, "benchmark").where(F.size(words("text")) > 0)
     gold = gold_chunks(chunks, items)
     keyed = chunks.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import chunking
 from quarry.sources import files
-from quarry.session import load
+from quarry.session import load, spread
 
 
 def _listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def chunk_documents(spark: SparkSession, folder: str, size: int = 800, overlap:
     """The latest version of every readable file, cut into keyed chunks."""
     chunking.check_window(size, overlap)
     latest = files.latest_file_versions(_listing(spark, folder))
-    docs = latest.select("path", files.decoded_text("content").alias("text"))
+    docs = spread(latest).select("path", files.decoded_text("content").alias("text"))
     chunks = chunking.chunk_text_column(docs, "text", size, overlap, keep=["path"])
     return chunking.chunk_rows(chunks, "path").select("chunk_id", "source", "content", "chunk_index")
 
