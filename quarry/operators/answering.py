@@ -52,6 +52,7 @@ def retrieve(
     keys: list[str] = QKEYS,
     model_id: str = INDEX_MODEL_ID,
     width: int = INDEX_WIDTH,
+    **knn_options,
 ) -> DataFrame:
     """Top-k live entries per question by exact cosine, with source and current text.
 
@@ -59,7 +60,7 @@ def retrieve(
     the k hits afterwards, so text never enters the similarity join.
     """
     cands = searchable(live, model_id, width)
-    hits = knn_join(questions, cands, k, keys, "chunk_id")
+    hits = knn_join(questions, cands, k, keys, "chunk_id", **knn_options)
     return (
         hits.join(cands.select("chunk_id", "source"), "chunk_id")
         .join(current.select("chunk_id", "content"), "chunk_id", "left")

@@ -113,14 +113,16 @@ def knn_join(
         qb, cb = _block_counts(q, c, query_block, cand_block, spark.sparkContext.defaultParallelism)
     else:
         qb, cb = blocks
+    # Block numbers are ints on both sides: equal keys of different types would hash
+    # to different partitions and never meet in the cogroup.
     qx = q.select(
         "*",
-        F.pmod(F.xxhash64(*query_keys), F.lit(qb)).alias("_qb"),
+        F.pmod(F.xxhash64(*query_keys), F.lit(qb)).cast("int").alias("_qb"),
         F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("_cb"),
     )
     cx = c.select(
         "*",
-        F.pmod(F.xxhash64("_ck"), F.lit(cb)).alias("_cb"),
+        F.pmod(F.xxhash64("_ck"), F.lit(cb)).cast("int").alias("_cb"),
         F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"),
     )
     key_fields = [queries.schema[name] for name in query_keys]
@@ -340,7 +342,7 @@ def ivf_join(
     c = cells.join(F.broadcast(parts), "cell").select(
         F.col(cand_key).alias("_ck"),
         F.col(cand_vec).alias("_cv"),
-        "cell",
+        F.col("cell").cast("int").alias("cell"),
         F.pmod(F.xxhash64(cand_key), F.col("n_sub")).cast("int").alias("_sub"),
     )
     q = nearest_cells(queries.select(*query_keys, F.col(query_vec).alias("_qv")), "_qv", centroids, nprobe)
@@ -348,9 +350,9 @@ def ivf_join(
     q = q.join(F.broadcast(parts), "cell").select(
         *query_keys,
         "_qv",
-        "cell",
+        F.col("cell").cast("int").alias("cell"),
         F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1)).alias("_sub"),
-        F.pmod(F.xxhash64(*query_keys), F.lit(qb)).alias("_qb"),
+        F.pmod(F.xxhash64(*query_keys), F.lit(qb)).cast("int").alias("_qb"),
     )
     c = c.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
     key_fields = [queries.schema[name] for name in query_keys]

@@ -10,7 +10,7 @@ from quarry.functions.text import words
 from quarry.operators.chunking import chunk_corpus
 from quarry.operators.embedding import HashingEmbedder
 from quarry.operators.knn import knn_join
-from quarry.session import load, spread
+from quarry.session import load, materialize, spread
 
 
 def chunk_shared_documents(spark: SparkSession, folder: str, size: int = 800, overlap: int = 100) -> DataFrame:
@@ -49,7 +49,8 @@ def gold_chunks(chunks: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def benchmark_gold_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    chunks = chunk_corpus(spread(load(spark, folder, "documents")))
+    # The chunks are read three times (word statistics, anchors, verification): write them once.
+    chunks = materialize(chunk_corpus(spread(load(spark, folder, "documents"))), "corpus-chunks")
     return gold_chunks(chunks, load(spark, folder, "benchmark"))
 
 
@@ -60,7 +61,7 @@ def retrieval_hit_rate(spark: SparkSession, folder: str, k: int = ANSWER_K, embe
     hashing embedder by default) and joined by exact cosine top-k.
     """
     embedder = embedder or HashingEmbedder()
-    chunks = chunk_corpus(spread(load(spark, folder, "documents")))
+    chunks = materialize(chunk_corpus(spread(load(spark, folder, "documents"))), "corpus-chunks")
     items = load(spark, folder, "benchmark").where(F.size(words("text")) > 0)
     gold = gold_chunks(chunks, items)
     keyed = chunks.select(

@@ -77,3 +77,19 @@ def test_full_probe_equals_exact_and_cells_are_a_fixed_point(spark):
     approx = ivf_join(q, rows, cents, 4, ["qid"], "chunk_id", nprobe=5).collect()
     got = sorted((r.qid, r.rank, r.chunk_id, r.score) for r in approx)
     assert got == run(spark, qs, cs, 4)
+
+
+def test_many_small_blocks_match_reference_sql(spark, sf001):
+    from quarry.operators import index as ix
+    from quarry.operators.answering import index_questions, retrieve
+    from quarry.operators.chunk_table import current_chunks
+    from quarry.plans.retrieval import KNN_JOIN_SQL
+    from tests.compare import diff, duck, rows_of_duck, rows_of_spark, same_rows
+
+    live = ix.live_index(spark.read.parquet(f"{sf001}/index_entries.parquet"))
+    cur = current_chunks(spark.read.parquet(f"{sf001}/doc_chunks.parquet"))
+    qs = index_questions(spark.read.parquet(f"{sf001}/question_vectors.parquet"))
+    hits = retrieve(qs, live, cur, query_block=50, cand_block=40)
+    got = rows_of_spark(hits.select("request_id", "record_pos", "rank", "chunk_id", "source", "content", "score"))
+    want = rows_of_duck(duck(sf001), KNN_JOIN_SQL)
+    assert same_rows(got, want), diff(got, want)
