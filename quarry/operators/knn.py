@@ -242,8 +242,8 @@ def kmeans_cells(
     """Lloyd's k-means over unit vectors until no assignment changes.
 
     Starts from Spark ML's k-means|| centres.  Each pass is one distributed
-    job: tasks assign vectors and emit k partial sums, so only k x dim numbers
-    reach the driver per pass.  A cell left empty is re-seeded with the
+    job: tasks assign vectors and emit at most k partial sums each, so only
+    tasks x k x dim numbers reach the driver per pass.  A cell left empty is re-seeded with the
     vector farthest from its centroid, so every cell is used.  Returns the
     (key, unit, cell) rows, persisted, and the centroids.
     """
@@ -258,7 +258,7 @@ def kmeans_cells(
     if k == 0:
         return units.withColumn("cell", F.lit(None).cast("int")), np.zeros((0, 0))
     dim = len(units.select("unit").first()[0])
-    model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-9, featuresCol="features").fit(
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9, featuresCol="features").fit(
         units.select(array_to_vector("unit").alias("features"))
     )
     centroids = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
@@ -269,21 +269,17 @@ def kmeans_cells(
     sum_schema = "cell int, n long, s array<double>"
     for _ in range(max_iter):
         assigned = units.mapInPandas(_assign(centroids), assign_schema)
-        sums = assigned.mapInPandas(_partial_sums(k, dim), sum_schema)
-        totals = (
-            sums.select("cell", "n", F.posexplode("s").alias("i", "x"))
-            .groupBy("cell", "i")
-            .agg(F.sum("x").alias("x"), F.sum("n").alias("n"))
-            .collect()
-        )
-        new = centroids.copy()
+        # One stage per pass: each task returns at most k partial sums, combined here.
+        partials = assigned.mapInPandas(_partial_sums(k, dim), sum_schema).collect()
         acc = np.zeros((k, dim))
-        used = set()
-        for r in totals:
-            acc[r["cell"], r["i"]] = r["x"] / r["n"]
-            used.add(r["cell"])
+        counts = np.zeros(k, dtype=np.int64)
+        for r in partials:
+            acc[r["cell"]] += np.asarray(r["s"], dtype=np.float64)
+            counts[r["cell"]] += r["n"]
+        new = centroids.copy()
+        used = set(int(c) for c in np.nonzero(counts)[0])
         for cell in used:
-            new[cell] = acc[cell]
+            new[cell] = acc[cell] / counts[cell]
         empty = [c for c in range(k) if c not in used]
         if empty:
             far = assigned.orderBy(F.desc("dist"), F.asc(key)).select("unit").limit(len(empty)).collect()

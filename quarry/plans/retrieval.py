@@ -142,8 +142,11 @@ def _ivf(spark: SparkSession, folder: str, n_cells: int, nprobe: int, k: int = A
     )
 
 
-def ann_join(spark: SparkSession, folder: str, n_cells: int = 16, nprobe: int = 8) -> DataFrame:
-    """knn_join's answer from an inverted file over k-means cells, probing nprobe of them."""
+def ann_join(spark: SparkSession, folder: str, n_cells: int = 16, nprobe: int = 4) -> DataFrame:
+    """knn_join's answer from an inverted file over k-means cells, probing nprobe of them.
+
+    On the service's index vectors, 4 of 16 cells gave a recall at 4 of 99.9% (see ivf_recall).
+    """
     return _ivf(spark, folder, n_cells, nprobe)
 
 
