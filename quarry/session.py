@@ -64,55 +64,58 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+def _package_zip() -> bytes:
+    """This package's modules as a zip archive, built in memory."""
+    import io
+    import zipfile
+
+    import quarry
+
+    pkg_dir = os.path.dirname(os.path.abspath(quarry.__file__))
+    parent = os.path.dirname(pkg_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(pkg_dir):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    return buf.getvalue()
+
+
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write bytes to any Hadoop-supported path (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Operators that run Python inside tasks call this; on a cluster started
-    with the package on `--py-files` it only records that it is there.
+    Operators that run Python inside tasks call this.  When the workers'
+    PYTHONPATH already holds the package (as with `--py-files` or a local
+    session started from the source tree) nothing is done; otherwise the
+    package is zipped into the shared checkpoint folder and added with
+    `addPyFile`.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    _SHIPPED.add(app)
-    try:
-        import quarry
-
-        workers_env = sc.environment.get("PYTHONPATH", "")
-        pkg_parent = os.path.dirname(os.path.dirname(os.path.abspath(quarry.__file__)))
-        if pkg_parent in workers_env.split(os.pathsep):
-            return
-        import shutil
-        import tempfile
-
-        staging = tempfile.mkdtemp(prefix="quarry-pyfiles-")
-        archive = shutil.make_archive(
-            os.path.join(staging, "quarry"), "zip", root_dir=pkg_parent, base_dir="quarry"
-        )
-        sc.addPyFile(archive)
-    except Exception:
-        _SHIPPED.discard(app)
-        raise
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is read by one task; heavy per-row
-    work (regex splitting, chunking) then runs serially.  Large tables made of
-    many files already give enough partitions, and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    import quarry
 
-
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write an intermediate result once under the checkpoint root and read it back.
-
-    Used for small results reused several times in one job (such as top-k
-    hits): later steps read the written rows instead of recomputing them,
-    and the lineage is cut, so a lost executor does not trigger the work again.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(quarry.__file__)))
+    workers_path = sc.environment.get("PYTHONPATH", "") + os.pathsep + os.environ.get("PYTHONPATH", "")
+    if parent in workers_path.split(os.pathsep):
+        _SHIPPED.add(app)
+        return
+    target = os.path.join(new_work_dir(spark, "pyfiles"), "quarry.zip")
+    _write_bytes(spark, target, _package_zip())
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
