@@ -119,3 +119,26 @@ def ship_package(spark: SparkSession) -> None:
     _write_bytes(spark, target, _package_zip())
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by one task; heavy per-row
+    work (regex splitting, chunking) then runs serially.  Large tables made of
+    many files already give enough partitions, and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate result once under the checkpoint root and read it back.
+
+    Used for results reused several times in one job (such as top-k hits):
+    later steps read the written rows instead of recomputing them, and the
+    lineage is cut, so a lost executor does not trigger the work again.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
