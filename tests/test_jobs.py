@@ -124,7 +124,6 @@ def test_sync_keeps_unchanged_rows_and_numbers_the_new_sync(spark, sf001):
 
 
 def test_build_index_hashes_and_first_sync(spark, sf001):
-    current = {r.chunk_id: r.content for r in index.current_chunks(spark, sf001).collect()} if hasattr(index, "current_chunks") else None
     rows = index.build_index(spark, sf001).collect()
     from quarry.plans.chunks import current_chunks
 
