@@ -7,12 +7,13 @@ answer or an error text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.defaults import HTTP_ERROR_PREFIX, NO_ANSWER, REFUSAL, UNEXPECTED_ERROR_PREFIX
 from quarry.functions import json as J
 from quarry.functions.text import has_word
+from quarry.operators.numbering import row_number_within
 from quarry.sources.requests import chat_message, first_replies, unique_requests
 
 
@@ -80,15 +81,14 @@ def append_turns(history: DataFrame, requests: DataFrame, replies: DataFrame) ->
     """
     ex = chat_exchanges(requests)
     base = history.groupBy("conv_id").agg((F.max("turn") + 1).alias("base"))
-    order = Window.partitionBy("conv_id").orderBy("sent_at", "request_id")
     first = first_replies(replies).select(
         "request_id", chat_message(F.col("status_code"), F.col("body")).alias("reply")
     )
     numbered = (
-        ex.join(base, "conv_id", "left")
+        row_number_within(ex, "conv_id", ["sent_at", "request_id"], "j")
+        .join(base, "conv_id", "left")
         .join(first, "request_id", "left")
-        .withColumn("j", F.row_number().over(order) - 1)
-        .withColumn("t0", F.coalesce("base", F.lit(0)) + 2 * F.col("j"))
+        .withColumn("t0", F.coalesce("base", F.lit(0)) + 2 * (F.col("j") - 1))
     )
     missing = F.lit(UNEXPECTED_ERROR_PREFIX + "no reply was received from the endpoint.")
     pair = F.array(

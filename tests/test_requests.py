@@ -80,3 +80,18 @@ def test_latest_version_compares_integers(spark):
     ).write.parquet(os.path.join(d, "model_versions.parquet"))
     got = [(r.model_name, r.version) for r in latest_model_version(spark, d).collect()]
     assert got == [("m", "10")]
+
+
+def test_row_numbers_spread_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from quarry.operators.numbering import row_number_within
+
+    # One key holds most rows; numbering must equal a plain window's.
+    rows = [(1, i, f"r{i:05d}") for i in range(3000)] + [(k, i, f"s{i}") for k in range(2, 40) for i in range(5)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, id string")
+    got = row_number_within(df, "k", ["t", "id"], "rn", partitions=7)
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")))
+    assert sorted(got.select("k", "t", "id", "rn").collect()) == sorted(want.collect())
+    assert got.rdd.getNumPartitions() >= 1
