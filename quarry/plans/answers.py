@@ -47,11 +47,13 @@ def _vector_questions(spark: SparkSession, folder: str, k: int = ANSWER_K):
 
 
 def assemble_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Each question vector's retrieved passages joined in rank order by two newlines ('' without hits)."""
     questions, hits = _vector_questions(spark, folder)
     return A.assemble_context(questions, hits)
 
 
 def cite_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sources of each question vector's hits in first-retrieved order ('unknown' for a missing one)."""
     questions, hits = _vector_questions(spark, folder)
     return A.cite_sources(questions, hits)
 
@@ -64,11 +66,13 @@ def _prompts(questions: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def render_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """The grounded-answer prompt of every answerable question, filled with its stripped text and context."""
     questions, hits = _retrieval(spark, folder)
     return _prompts(questions, hits).select(*QKEYS, "prompt")
 
 
 def prompt_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Characters and words of every prompt, with its number of passages and context length."""
     questions, hits = _retrieval(spark, folder)
     n_hits = hits.groupBy(*QKEYS).agg(F.count(F.lit(1)).cast("int").alias("n_passages"))
     return (
@@ -125,6 +129,7 @@ def generate_answers(spark: SparkSession, folder: str, generator_factory=None) -
 
 
 def abstain(spark: SparkSession, folder: str, min_score: float | None = None, generator_factory=None) -> DataFrame:
+    """Per question: whether it abstains (no hit at or above min_score) and its answer or the fixed refusal."""
     questions, hits = _retrieval(spark, folder)
     return _answered(spark, questions, hits, generator_factory, min_score).select(*QKEYS, "abstained", "result")
 

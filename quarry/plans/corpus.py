@@ -49,6 +49,7 @@ def gold_chunks(chunks: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def benchmark_gold_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus chunks that contain a benchmark passage's words as a contiguous run: retrieval ground truth."""
     # The chunks are read three times (word statistics, anchors, verification): write them once.
     chunks = materialize(chunk_corpus(spread(load(spark, folder, "documents"))), "corpus-chunks")
     return gold_chunks(chunks, load(spark, folder, "benchmark"))

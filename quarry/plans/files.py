@@ -24,22 +24,27 @@ def decode_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_empty_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded readable arrivals that hold at least one word."""
     return files.drop_empty_documents(_listing(spark, folder))
 
 
 def document_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Each readable arrival's words, split exactly as Python's str.split() does."""
     return files.document_words(_listing(spark, folder))
 
 
 def latest_file_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest readable arrival of every path, with how many times the path arrived."""
     return files.latest_file_versions(_listing(spark, folder))
 
 
 def file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals that cannot be ingested cleanly, with the first reason (hidden, empty, blank, invalid_utf8)."""
     return files.file_quarantine(_listing(spark, folder))
 
 
 def file_edit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per readable path: arrivals, distinct versions, first and last modification, and whether it was edited."""
     return files.file_edit_history(_listing(spark, folder))
 
 

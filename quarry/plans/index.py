@@ -25,30 +25,37 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_index_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest stored row of every index key, delete markers included."""
     return ix.latest_entries(_entries(spark, folder))
 
 
 def live_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index as searchers see it: one live entry per key, deleted keys left out."""
     return ix.live_index(_entries(spark, folder))
 
 
 def chunk_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys to insert, re-embed or delete to bring the index in line with the chunk table."""
     return ix.chunk_changes(_current(spark, folder), ix.live_index(_entries(spark, folder)))
 
 
 def index_status(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of counts (current, indexed, missing, stale, orphaned) and the index state."""
     return ix.index_status(_current(spark, folder), ix.live_index(_entries(spark, folder)))
 
 
 def pending_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Current chunks searches cannot find correctly yet, with the reason."""
     return ix.pending_chunks(_current(spark, folder), ix.live_index(_entries(spark, folder)))
 
 
 def orphan_index_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Live entries whose chunk is no longer current."""
     return ix.orphan_index_entries(_current(spark, folder), ix.live_index(_entries(spark, folder)))
 
 
 def index_model_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model among live entries: entries, null and all-zero vectors, and vector widths."""
     return ix.index_model_audit(ix.live_index(_entries(spark, folder)))
 
 

@@ -20,66 +20,82 @@ def _rep(spark, folder):
 
 
 def validate_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct request accepted or rejected against the endpoint's input schema, with the reason."""
     return R.validate_questions(_req(spark, folder))
 
 
 def request_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record of each distinct JSON-object request, with the raw query and its JSON type."""
     return R.request_records(_req(spark, folder))
 
 
 def clean_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions of accepted requests: raw text kept, outer whitespace stripped, blanks dropped."""
     return R.clean_questions(_req(spark, folder))
 
 
 def dedupe_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per request_id with the number of logged copies."""
     return R.dedupe_requests(_req(spark, folder))
 
 
 def encode_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean question as a single-record request body."""
     return R.encode_requests(R.clean_questions(_req(spark, folder)))
 
 
 def response_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reply decoded into its first answer, the fixed fallback, or an explicit error."""
     return R.response_records(_rep(spark, folder))
 
 
 def capture_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reply as the chat's message, failures written as error text."""
     return R.capture_errors(_rep(spark, folder))
 
 
 def request_reply_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct request with its replies: count, first status, latency and outcome."""
     return R.request_reply_match(_req(spark, folder), _rep(spark, folder))
 
 
 def reply_latency_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50 and p95 latency per hour of requests first answered with status 200."""
     return M.reply_latency_hourly(_req(spark, folder), _rep(spark, folder))
 
 
 def reply_errors_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of replies: HTTP errors, unusable bodies and the error rate."""
     return M.reply_errors_hourly(_rep(spark, folder))
 
 
 def refusal_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: delivered answers, refusals, blank answers and the refusal rate."""
     return M.refusal_rate_daily(_rep(spark, folder))
 
 
 def distinct_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: questions and distinct normal forms (case and spacing ignored)."""
     return M.distinct_questions(R.clean_questions(_req(spark, folder)))
 
 
 def approx_distinct_questions_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: questions and a HyperLogLog estimate of distinct normal forms."""
     return M.distinct_questions(R.clean_questions(_req(spark, folder)), approximate=True)
 
 
 def top_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most asked questions by normal form, ranked."""
     return M.top_questions(R.clean_questions(_req(spark, folder)))
 
 
 def open_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations whose last turn is a user message."""
     return C.open_conversations(load(spark, folder, "chat_history"))
 
 
 def conversation_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per conversation: turns by role, failed, refused and empty answers, and its time span."""
     return C.conversation_stats(load(spark, folder, "chat_history"))
 
 

@@ -26,6 +26,7 @@ def _inputs(spark: SparkSession, folder: str):
 
 
 def hits(spark: SparkSession, folder: str, k: int = ANSWER_K) -> DataFrame:
+    """Top-k live passages per stored question vector of the index model, with source and current text."""
     questions, live, current = _inputs(spark, folder)
     return retrieve(questions, live, current, k)
 
@@ -36,6 +37,7 @@ def knn_join_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hit rendered for people: score to four places, source and a 200-character snippet."""
     h = hits(spark, folder)
     return h.select(
         *QKEYS, "rank", "source", score_text("score").alias("score_text"), left_chars("content", SNIPPET_CHARS).alias("snippet")
@@ -67,6 +69,7 @@ def search_probe(
 
 
 def never_retrieved_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Searchable live entries that no question retrieves in its top four."""
     questions, live, current = _inputs(spark, folder)
     h = retrieve(questions, live, current)
     cands = ix.searchable(live)
@@ -74,6 +77,7 @@ def never_retrieved_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: hits, distinct questions and rank-1 hits."""
     h = hits(spark, folder)
     return h.groupBy("source").agg(
         F.count(F.lit(1)).alias("n_hits"),
@@ -83,6 +87,7 @@ def source_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retrieval_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question: hit count, top and fourth score, and the margin between the first two."""
     questions, live, current = _inputs(spark, folder)
     h = retrieve(questions, live, current)
     per = h.groupBy(*QKEYS).agg(
