@@ -22,13 +22,16 @@ ENTRY_COLUMNS = ["chunk_id", "source", "content_hash", "model_id", "sync_id", "d
 LIVE_COLUMNS = ["chunk_id", "source", "content_hash", "model_id", "sync_id", "embedding", "synced_at"]
 
 
-def latest_entries(entries: DataFrame) -> DataFrame:
+def latest_entries(entries: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The row with the greatest sync_id of every key, delete markers included.
 
     `max_by` combines map-side, so keys re-synced many times shrink before
-    the shuffle; rows equal in (chunk_id, sync_id) are copies.
+    the shuffle; rows equal in (chunk_id, sync_id) are copies.  Only the
+    columns present are carried: drop the vectors first when they are not
+    needed, since they would otherwise be shuffled.  `extra` names derived
+    columns to carry as well.
     """
-    cols = [c for c in ENTRY_COLUMNS if c in entries.columns]
+    cols = [c for c in ENTRY_COLUMNS if c in entries.columns] + list(extra or [])
     return (
         entries.groupBy("chunk_id")
         .agg(F.max_by(F.struct(*cols), F.col("sync_id").cast("bigint")).alias("_e"))
@@ -36,10 +39,10 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def live_index(entries: DataFrame) -> DataFrame:
+def live_index(entries: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Live entries: the latest row of each key unless it is a delete marker."""
-    return latest_entries(entries).where(~F.coalesce(F.col("deleted"), F.lit(False))).select(
-        *[c for c in LIVE_COLUMNS if c in entries.columns]
+    return latest_entries(entries, extra).where(~F.coalesce(F.col("deleted"), F.lit(False))).select(
+        *[c for c in LIVE_COLUMNS if c in entries.columns], *(extra or [])
     )
 
 
@@ -154,6 +157,18 @@ def index_model_audit(live: DataFrame) -> DataFrame:
     )
 
 
+def index_model_audit_of_flags(live: DataFrame) -> DataFrame:
+    """`index_model_audit` from live rows carrying `width` and `all_zero` instead of vectors."""
+    has = F.col("width").isNotNull()
+    return live.groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("n_entries"),
+        F.count_if(~has).alias("n_null"),
+        F.min(F.when(has, F.col("width"))).cast("int").alias("min_width"),
+        F.max(F.when(has, F.col("width"))).cast("int").alias("max_width"),
+        F.count_if(has & F.coalesce(F.col("all_zero"), F.lit(False))).alias("n_zero"),
+    )
+
+
 def _committed(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -239,7 +254,7 @@ def sync_index(
     """
     embedder = embedder or HashingEmbedder()
     s = sync_id if sync_id is not None else next_sync_id(history)
-    live = live_index(history)
+    live = live_index(history.drop("embedding"))
     out = os.path.join(index_dir, f"sync_id={s}")
     sync_entries(current, live, s, embedder).drop("sync_id").write.mode("overwrite").parquet(out)
     after = history.select(*ENTRY_COLUMNS).unionByName(

@@ -20,6 +20,11 @@ def _entries(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "index_entries").select(*ix.ENTRY_COLUMNS)
 
 
+def _entry_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries without their vectors: what diffs and status need, so no vector is shuffled."""
+    return _entries(spark, folder).drop("embedding")
+
+
 def _current(spark: SparkSession, folder: str) -> DataFrame:
     return current_chunks(load(spark, folder, "doc_chunks").select(*CHUNK_COLUMNS))
 
@@ -36,27 +41,33 @@ def live_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def chunk_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Keys to insert, re-embed or delete to bring the index in line with the chunk table."""
-    return ix.chunk_changes(_current(spark, folder), ix.live_index(_entries(spark, folder)))
+    return ix.chunk_changes(_current(spark, folder), ix.live_index(_entry_keys(spark, folder)))
 
 
 def index_status(spark: SparkSession, folder: str) -> DataFrame:
     """One row of counts (current, indexed, missing, stale, orphaned) and the index state."""
-    return ix.index_status(_current(spark, folder), ix.live_index(_entries(spark, folder)))
+    return ix.index_status(_current(spark, folder), ix.live_index(_entry_keys(spark, folder)))
 
 
 def pending_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Current chunks searches cannot find correctly yet, with the reason."""
-    return ix.pending_chunks(_current(spark, folder), ix.live_index(_entries(spark, folder)))
+    return ix.pending_chunks(_current(spark, folder), ix.live_index(_entry_keys(spark, folder)))
 
 
 def orphan_index_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Live entries whose chunk is no longer current."""
-    return ix.orphan_index_entries(_current(spark, folder), ix.live_index(_entries(spark, folder)))
+    return ix.orphan_index_entries(_current(spark, folder), ix.live_index(_entry_keys(spark, folder)))
 
 
 def index_model_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per model among live entries: entries, null and all-zero vectors, and vector widths."""
-    return ix.index_model_audit(ix.live_index(_entries(spark, folder)))
+    e = _entries(spark, folder)
+    slim = e.select(
+        *[c for c in e.columns if c != "embedding"],
+        F.when(F.col("embedding").isNotNull(), F.size("embedding")).alias("width"),
+        F.forall("embedding", lambda x: x == 0).alias("all_zero"),
+    )
+    return ix.index_model_audit_of_flags(ix.live_index(slim, extra=["width", "all_zero"]))
 
 
 def compact_index(spark: SparkSession, folder: str) -> DataFrame:

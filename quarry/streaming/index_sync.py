@@ -34,18 +34,31 @@ def index_history(history: DataFrame, index_dir: str, before: int | None = None)
     return h.unionByName(synced.select(*ENTRY_COLUMNS))
 
 
+SOURCE_BUCKETS = 64
+
+
+def _bucket():
+    return F.pmod(F.xxhash64("source"), F.lit(SOURCE_BUCKETS)).cast("int")
+
+
 def sync_batch(batch: DataFrame, batch_id: int, history: DataFrame, base_sync: int, seen_dir: str, index_dir: str, embedder) -> None:
     spark = batch.sparkSession
-    batch.select(*CHUNK_COLUMNS).write.mode("overwrite").parquet(batch_dir(seen_dir, batch_id))
-    seen = spark.read.parquet(seen_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
+    # Stream rows are kept partitioned by a hash bucket of their source, so a later batch
+    # reads back only the buckets of the sources it touches.
+    batch.select(*CHUNK_COLUMNS).withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy(
+        "bucket"
+    ).parquet(batch_dir(seen_dir, batch_id))
+    seen = spark.read.parquet(seen_dir).where(F.col("batch_id") <= batch_id)
     s = base_sync + batch_id + 1
-    live = live_index(index_history(history, index_dir, before=s))
+    live = live_index(index_history(history, index_dir, before=s).drop("embedding"))
     if batch_id == 0:
-        current = current_chunks(seen)
+        current = current_chunks(seen.drop("batch_id", "bucket"))
         scope_live = live
     else:
         touched = batch.select("source").distinct()
-        current = current_chunks(seen.join(touched, "source", "left_semi"))
+        buckets = [r[0] for r in batch.select(_bucket()).distinct().collect()]
+        rows = seen.where(F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
+        current = current_chunks(rows.join(touched, "source", "left_semi"))
         scope_live = live.join(touched, "source", "left_semi").unionByName(
             live.join(current.select("chunk_id"), "chunk_id", "left_semi")
         ).dropDuplicates(["chunk_id"])
