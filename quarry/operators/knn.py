@@ -238,14 +238,18 @@ def kmeans_cells(
     k: int = 16,
     max_iter: int = 100,
     seed: int = 7,
+    fixed_point: bool = True,
 ) -> tuple[DataFrame, np.ndarray]:
     """Lloyd's k-means over unit vectors until no assignment changes.
 
     Starts from Spark ML's k-means|| centres.  Each pass is one distributed
     job: tasks assign vectors and emit at most k partial sums each, so only
-    tasks x k x dim numbers reach the driver per pass.  A cell left empty is re-seeded with the
-    vector farthest from its centroid, so every cell is used.  Returns the
-    (key, unit, cell) rows, persisted, and the centroids.
+    tasks x k x dim numbers reach the driver per pass.  A cell left empty is
+    re-seeded with the vector farthest from its centroid, so every cell is
+    used.  Returns the (key, unit, cell) rows and the centroids.
+
+    With `fixed_point=False` the Spark ML centres are used as they are
+    (enough for search cells, which only need nearest-centre assignment).
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -258,7 +262,7 @@ def kmeans_cells(
     if k == 0:
         return units.withColumn("cell", F.lit(None).cast("int")), np.zeros((0, 0))
     dim = len(units.select("unit").first()[0])
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9, featuresCol="features").fit(
+    model = KMeans(k=k, seed=seed, maxIter=50 if fixed_point else 20, tol=1e-9, featuresCol="features").fit(
         units.select(array_to_vector("unit").alias("features"))
     )
     centroids = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
@@ -267,7 +271,7 @@ def kmeans_cells(
          T.StructField("unit", T.ArrayType(T.DoubleType()))]
     )
     sum_schema = "cell int, n long, s array<double>"
-    for _ in range(max_iter):
+    for _ in range(max_iter if fixed_point else 0):
         assigned = units.mapInPandas(_assign(centroids), assign_schema)
         # One stage per pass: each task returns at most k partial sums, combined here.
         partials = assigned.mapInPandas(_partial_sums(k, dim), sum_schema).collect()

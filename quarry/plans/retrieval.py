@@ -119,9 +119,9 @@ def embedding_self_knn(spark: SparkSession, folder: str, k: int = 4) -> DataFram
 
 # ----- approximate search ------------------------------------------------------
 
-def _cells(live: DataFrame, k: int, model_id: str = INDEX_MODEL_ID, width: int = INDEX_WIDTH):
+def _cells(live: DataFrame, k: int, model_id: str = INDEX_MODEL_ID, width: int = INDEX_WIDTH, fixed_point: bool = True):
     cands = ix.searchable(live, model_id, width).select("chunk_id", "embedding")
-    return kmeans_cells(unit_vectors(cands), "chunk_id", k)
+    return kmeans_cells(unit_vectors(cands), "chunk_id", k, fixed_point=fixed_point)
 
 
 def cluster_index_vectors(spark: SparkSession, folder: str, k: int = 16) -> DataFrame:
@@ -136,7 +136,7 @@ def cluster_index_vectors(spark: SparkSession, folder: str, k: int = 16) -> Data
 
 def _ivf(spark: SparkSession, folder: str, n_cells: int, nprobe: int, k: int = ANSWER_K, clustered=None):
     questions, live, current = _inputs(spark, folder)
-    cells, centroids = clustered if clustered is not None else _cells(live, n_cells)
+    cells, centroids = clustered if clustered is not None else _cells(live, n_cells, fixed_point=False)
     cands = ix.searchable(live).select("chunk_id", "source", "embedding")
     cell_rows = cells.select("chunk_id", "cell").join(cands, "chunk_id")
     h = ivf_join(questions, cell_rows, centroids, k, QKEYS, "chunk_id", min(nprobe, len(centroids)))
@@ -167,7 +167,7 @@ def ivf_recall(spark: SparkSession, folder: str, n_cells: int = 16, probes: tupl
     exact_s = time.perf_counter() - t0
     _, live, _ = _inputs(spark, folder)
     t0 = time.perf_counter()
-    cells, centroids = _cells(live, n_cells)
+    cells, centroids = _cells(live, n_cells, fixed_point=False)
     cells = cells.persist()
     cells.count()
     cluster_s = time.perf_counter() - t0
