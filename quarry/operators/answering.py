@@ -56,15 +56,13 @@ def retrieve(
 ) -> DataFrame:
     """Top-k live entries per question by exact cosine, with source and current text.
 
-    Ranking runs on keys and vectors only; source and text are joined to
-    the k hits afterwards, so text never enters the similarity join.
+    Ranking runs on keys, vectors and the source; the text is joined to the
+    k hits afterwards, so it never enters the similarity join.
     """
     cands = searchable(live, model_id, width)
-    hits = knn_join(questions, cands, k, keys, "chunk_id", **knn_options)
-    return (
-        hits.join(cands.select("chunk_id", "source"), "chunk_id")
-        .join(current.select("chunk_id", "content"), "chunk_id", "left")
-        .select(*keys, "rank", "chunk_id", "source", "content", "score")
+    hits = knn_join(questions, cands, k, keys, "chunk_id", cand_payload=["source"], **knn_options)
+    return hits.join(current.select("chunk_id", "content"), "chunk_id", "left").select(
+        *keys, "rank", "chunk_id", "source", "content", "score"
     )
 
 

@@ -98,17 +98,22 @@ def knn_join(
     query_block: int = 2048,
     cand_block: int = 20000,
     blocks: tuple[int, int] | None = None,
+    cand_payload: list[str] | None = None,
 ) -> DataFrame:
     """Exact top-k candidates per query: query keys, rank (int), cand_key, score.
 
+    `cand_payload` names candidate columns (such as a source) carried to
+    the hits, so they need no second pass over the candidates.
+
     `exclude_self` drops pairs whose first query key equals the candidate
     key (self-joins of one table).  `blocks` fixes (QB, CB); by default they
     follow from the row counts and the block sizes.
     """
     spark = queries.sparkSession
     ship_package(spark)
+    payload = list(cand_payload or [])
     q = queries.select(*query_keys, F.col(query_vec).alias("_qv"))
-    c = candidates.select(F.col(cand_key).alias("_ck"), F.col(cand_vec).alias("_cv"))
+    c = candidates.select(F.col(cand_key).alias("_ck"), F.col(cand_vec).alias("_cv"), *payload)
     if blocks is None:
         qb, cb = _block_counts(q, c, query_block, cand_block, spark.sparkContext.defaultParallelism)
     else:
@@ -130,6 +135,7 @@ def knn_join(
     out_schema = T.StructType(
         [T.StructField(f.name, f.dataType) for f in key_fields]
         + [T.StructField(cand_key, cand_field.dataType), T.StructField("_raw", T.DoubleType())]
+        + [T.StructField(name, candidates.schema[name].dataType) for name in payload]
     )
     first_key = query_keys[0]
 
@@ -154,6 +160,8 @@ def knn_join(
             part = {name: qpart[name].to_numpy()[rows] for name in query_keys}
             part[cand_key] = ck[cols]
             part["_raw"] = s[rows, cols]
+            for name in payload:
+                part[name] = cdf[name].to_numpy()[cols]
             parts.append(pd.DataFrame(part))
         return pd.concat(parts, ignore_index=True) if parts else empty
 
@@ -162,17 +170,19 @@ def knn_join(
         .cogroup(cx.groupBy("_qb", "_cb"))
         .applyInPandas(score, out_schema)
     )
-    return top_k_per_query(local, k, query_keys, cand_key)
+    return top_k_per_query(local, k, query_keys, cand_key, payload)
 
 
-def top_k_per_query(local: DataFrame, k: int, query_keys: list[str], cand_key: str) -> DataFrame:
+def top_k_per_query(
+    local: DataFrame, k: int, query_keys: list[str], cand_key: str, payload: list[str] | None = None
+) -> DataFrame:
     """Global top k of local candidate lists: round, order by score then key, rank."""
     scored = local.withColumn("score", F.round(F.col("_raw"), SCORE_DECIMALS)).drop("_raw")
     order = Window.partitionBy(*query_keys).orderBy(F.desc("score"), F.asc(cand_key))
     return (
         scored.withColumn("rank", F.row_number().over(order).cast("int"))
         .where(F.col("rank") <= k)
-        .select(*query_keys, "rank", cand_key, "score")
+        .select(*query_keys, "rank", cand_key, "score", *(payload or []))
     )
 
 
