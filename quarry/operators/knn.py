@@ -338,6 +338,7 @@ def ivf_join(
     cand_vec: str = "embedding",
     sub_block: int = 20000,
     query_block: int = 2048,
+    cand_payload: list[str] | None = None,
 ) -> DataFrame:
     """Approximate top-k: each query scores only the candidates of its nprobe nearest cells.
 
@@ -349,9 +350,11 @@ def ivf_join(
     ship_package(queries.sparkSession)
     sizes = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
     parts = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("n") / sub_block)).cast("int").alias("n_sub"))
+    payload = list(cand_payload or [])
     c = cells.join(F.broadcast(parts), "cell").select(
         F.col(cand_key).alias("_ck"),
         F.col(cand_vec).alias("_cv"),
+        *payload,
         F.col("cell").cast("int").alias("cell"),
         F.pmod(F.xxhash64(cand_key), F.col("n_sub")).cast("int").alias("_sub"),
     )
@@ -369,6 +372,7 @@ def ivf_join(
     out_schema = T.StructType(
         [T.StructField(f.name, f.dataType) for f in key_fields]
         + [T.StructField(cand_key, cells.schema[cand_key].dataType), T.StructField("_raw", T.DoubleType())]
+        + [T.StructField(name, cells.schema[name].dataType) for name in payload]
     )
 
     def score(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
@@ -380,6 +384,8 @@ def ivf_join(
         part = {name: qdf[name].to_numpy()[rows] for name in query_keys}
         part[cand_key] = cdf["_ck"].to_numpy()[cols]
         part["_raw"] = s[rows, cols]
+        for name in payload:
+            part[name] = cdf[name].to_numpy()[cols]
         return pd.DataFrame(part)
 
     local = (
@@ -388,4 +394,4 @@ def ivf_join(
         .applyInPandas(score, out_schema)
     )
     # A candidate reached through two probed cells cannot occur: each key has one cell.
-    return top_k_per_query(local, k, query_keys, cand_key)
+    return top_k_per_query(local, k, query_keys, cand_key, payload)

@@ -34,7 +34,8 @@ def answerable_questions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _retrieval(spark: SparkSession, folder: str, k: int = ANSWER_K):
-    questions = answerable_questions(spark, folder)
+    # Questions feed retrieval, prompts, abstention and the final join: parse them once.
+    questions = materialize(answerable_questions(spark, folder), "questions")
     live, current = _index(spark, folder)
     hits = materialize(A.retrieve(questions.select(*QKEYS, "embedding"), live, current, k), "hits")
     return questions, hits

@@ -139,11 +139,11 @@ def _ivf(spark: SparkSession, folder: str, n_cells: int, nprobe: int, k: int = A
     cells, centroids = clustered if clustered is not None else _cells(live, n_cells, fixed_point=False)
     cands = ix.searchable(live).select("chunk_id", "source", "embedding")
     cell_rows = cells.select("chunk_id", "cell").join(cands, "chunk_id")
-    h = ivf_join(questions, cell_rows, centroids, k, QKEYS, "chunk_id", min(nprobe, len(centroids)))
-    return (
-        h.join(cands.select("chunk_id", "source"), "chunk_id")
-        .join(current.select("chunk_id", "content"), "chunk_id", "left")
-        .select(*QKEYS, "rank", "chunk_id", "source", "content", "score")
+    h = ivf_join(
+        questions, cell_rows, centroids, k, QKEYS, "chunk_id", min(nprobe, len(centroids)), cand_payload=["source"]
+    )
+    return h.join(current.select("chunk_id", "content"), "chunk_id", "left").select(
+        *QKEYS, "rank", "chunk_id", "source", "content", "score"
     )
 
 
