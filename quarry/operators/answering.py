@@ -225,7 +225,11 @@ def generate_answers(
                 frame.update(result=results, error_kind=kinds, error=errors)
                 yield pd.DataFrame(frame)
 
-    return prompts.select(*keys, prompt_col).mapInPandas(run, schema)
+    # Prompts are few bytes but heavy to answer: spread them over at least as many tasks as
+    # there are cores or shuffle partitions (an explicit count that AQE does not coalesce).
+    spark = prompts.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return prompts.select(*keys, prompt_col).repartition(n, *keys).mapInPandas(run, schema)
 
 
 def abstained(questions: DataFrame, hits: DataFrame, min_score: float | None = None, keys: list[str] = QKEYS) -> DataFrame:
