@@ -137,6 +137,30 @@ def pending_chunks(current: DataFrame, live: DataFrame, model_id: str = INDEX_MO
     ).where(F.col("reason").isNotNull())
 
 
+def index_freshness(current: DataFrame, live: DataFrame, model_id: str = INDEX_MODEL_ID) -> DataFrame:
+    """Per current source: chunks, how many are searchable as they are, and the indexing lag.
+
+    A chunk is searchable when its live entry has the current text's hash and
+    the index model.  Lag is synced_at minus ingested_at over those chunks, in
+    seconds (the greatest, so one slow key shows).
+    """
+    d = _diff(current, live).where(F.col("is_current"))
+    liv = live.select("chunk_id", F.col("synced_at").alias("_synced"))
+    ok = F.coalesce((F.col("live_hash") == F.col("cur_hash")) & (F.col("live_model") == F.lit(model_id)), F.lit(False))
+    lag = F.unix_micros(F.col("_synced")) - F.unix_micros(F.col("cur_ingested_at"))
+    return (
+        d.join(liv, "chunk_id", "left")
+        .groupBy(F.col("cur_source").alias("source"))
+        .agg(
+            F.count(F.lit(1)).alias("n_chunks"),
+            F.count_if(ok).alias("n_searchable"),
+            F.min("cur_ingested_at").alias("ingested_at"),
+            (F.max(F.when(ok, lag)) / 1e6).alias("max_lag_s"),
+        )
+        .withColumn("fully_searchable", F.col("n_searchable") == F.col("n_chunks"))
+    )
+
+
 def orphan_index_entries(current: DataFrame, live: DataFrame) -> DataFrame:
     """Live entries whose chunk is not in the current chunk table."""
     return live.join(current.select("chunk_id"), "chunk_id", "left_anti").select(

@@ -55,13 +55,8 @@ def benchmark_gold_chunks(spark: SparkSession, folder: str) -> DataFrame:
     return gold_chunks(chunks, load(spark, folder, "benchmark"))
 
 
-def retrieval_hit_rate(spark: SparkSession, folder: str, k: int = ANSWER_K, embedder=None) -> DataFrame:
-    """Share of benchmark passages with a gold chunk whose top-k retrieval finds one.
-
-    Chunks and passages are embedded with the same model (the offline
-    hashing embedder by default) and joined by exact cosine top-k.
-    """
-    embedder = embedder or HashingEmbedder()
+def _item_hits(spark: SparkSession, folder: str, k: int, embedder):
+    """Per benchmark item with a gold chunk: whether its top-k retrieval finds one, and the gold documents."""
     chunks = materialize(chunk_corpus(spread(load(spark, folder, "documents"))), "corpus-chunks")
     items = load(spark, folder, "benchmark").where(F.size(words("text")) > 0)
     gold = gold_chunks(chunks, items)
@@ -80,6 +75,16 @@ def retrieval_hit_rate(spark: SparkSession, folder: str, k: int = ANSWER_K, embe
         gold_keys.select("item_id").distinct().withColumn("has_gold", F.lit(True))
         .join(found.withColumn("hit", F.lit(True)), "item_id", "left")
     )
+    return per_item, gold
+
+
+def retrieval_hit_rate(spark: SparkSession, folder: str, k: int = ANSWER_K, embedder=None) -> DataFrame:
+    """Share of benchmark passages with a gold chunk whose top-k retrieval finds one.
+
+    Chunks and passages are embedded with the same model (the offline
+    hashing embedder by default) and joined by exact cosine top-k.
+    """
+    per_item, _ = _item_hits(spark, folder, k, embedder or HashingEmbedder())
     return per_item.agg(
         F.count(F.lit(1)).alias("n_items_with_gold"),
         F.count_if(F.col("hit").isNotNull()).alias("n_hit"),
@@ -91,6 +96,27 @@ def retrieval_hit_rate(spark: SparkSession, folder: str, k: int = ANSWER_K, embe
     )
 
 
+def retrieval_hit_rate_by_language(spark: SparkSession, folder: str, k: int = ANSWER_K, embedder=None) -> DataFrame:
+    """The hit rate at k split by the language of the documents holding each passage's gold chunks.
+
+    An item counts once under each language among its gold documents.
+    """
+    per_item, gold = _item_hits(spark, folder, k, embedder or HashingEmbedder())
+    langs = gold.join(load(spark, folder, "documents").select("doc_id", "lang"), "doc_id").select("item_id", "lang").distinct()
+    return (
+        per_item.join(langs, "item_id")
+        .groupBy("lang")
+        .agg(F.count(F.lit(1)).alias("n_items_with_gold"), F.count_if(F.col("hit").isNotNull()).alias("n_hit"))
+        .select(
+            "lang",
+            F.lit(k).alias("k"),
+            "n_items_with_gold",
+            "n_hit",
+            (F.col("n_hit") / F.col("n_items_with_gold")).alias("hit_rate"),
+        )
+    )
+
+
 # ----- reference SQL (DuckDB dialect), used by the tests as oracles --------------
 
 WS = r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"

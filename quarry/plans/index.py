@@ -59,6 +59,11 @@ def orphan_index_entries(spark: SparkSession, folder: str) -> DataFrame:
     return ix.orphan_index_entries(_current(spark, folder), ix.live_index(_entry_keys(spark, folder)))
 
 
+def index_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per current source: chunks, searchable chunks, ingest time and the greatest indexing lag."""
+    return ix.index_freshness(_current(spark, folder), ix.live_index(_entry_keys(spark, folder)))
+
+
 def index_model_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per model among live entries: entries, null and all-zero vectors, and vector widths."""
     e = _entries(spark, folder)
@@ -231,3 +236,13 @@ SELECT DISTINCT request_id, record_pos, model_id, CAST(len(embedding) AS INTEGER
        CASE WHEN model_id <> 'embed-base-v2' THEN 'model' ELSE 'width' END AS reason
 FROM question_vectors WHERE model_id <> 'embed-base-v2' OR len(embedding) <> 64
 """
+
+INDEX_FRESHNESS_SQL = _DIFF.replace(
+    "live.sync_id AS live_sync_id,", "live.sync_id AS live_sync_id, live.synced_at AS live_synced_at,"
+) + """
+SELECT cur_source AS source, count(*) AS n_chunks, count(*) FILTER (same) AS n_searchable,
+       min(cur_ingested_at) AS ingested_at,
+       max(CASE WHEN same THEN epoch_us(live_synced_at) - epoch_us(cur_ingested_at) END) / 1e6 AS max_lag_s,
+       count(*) FILTER (same) = count(*) AS fully_searchable
+FROM d WHERE is_cur GROUP BY cur_source
+"""

@@ -172,3 +172,13 @@ def test_refresh_ends_with_an_index_of_the_enlarged_table(spark, sf001):
     status = live.where(F.col("model_id") != "embed-base-v2").count()
     assert status == 0
     assert live.select("chunk_id").distinct().count() == live.count()
+
+
+def test_hit_rate_by_language_covers_every_item(spark, sf001):
+    from quarry.plans import corpus
+
+    overall = corpus.retrieval_hit_rate(spark, sf001).first()
+    by_lang = corpus.retrieval_hit_rate_by_language(spark, sf001).collect()
+    assert sum(r.n_items_with_gold for r in by_lang) >= overall.n_items_with_gold
+    assert sum(r.n_hit for r in by_lang) >= overall.n_hit
+    assert all(0 <= r.hit_rate <= 1 for r in by_lang)
