@@ -52,3 +52,35 @@ def test_stream_sync_in_many_batches_equals_batch_sync(spark, sf001, tmp_path):
     s = ix.live_index(SI.index_history(history, index_dir)).select(*cols)
     b = index.sync_vector_index(spark, sf001).select(*cols)
     assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
+
+
+def test_answer_stream_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
+    """Requests arrive in two files; the stream stops after the first and restarts."""
+    from quarry.streaming import answers as SA
+
+    reqs = spark.read.parquet(f"{sf001}/ask_requests.parquet")
+    src = tmp_path / "requests"
+    first, second = reqs.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(str(src / "a"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    qv = lambda: spark.read.parquet(f"{sf001}/question_vectors.parquet")
+
+    def index():
+        from quarry.operators import index as ix
+        from quarry.operators.chunk_table import current_chunks
+
+        live = ix.live_index(spark.read.parquet(f"{sf001}/index_entries.parquet"))
+        return live, current_chunks(spark.read.parquet(f"{sf001}/doc_chunks.parquet"))
+
+    def run():
+        stream = spark.readStream.schema(reqs.schema).option("recursiveFileLookup", "true").parquet(str(src))
+        q = SA.start_answering(stream, qv, index, out, ckpt)
+        q.awaitTermination()
+
+    run()
+    second.write.parquet(str(src / "b"))
+    run()
+    got = spark.read.parquet(out).select("request_id", "record_pos")
+    want = answers.answer_questions(spark, sf001).select("request_id", "record_pos")
+    assert got.count() == got.distinct().count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
