@@ -160,9 +160,9 @@ def serve_requests(spark: SparkSession, folder: str, generator_factory=None) ->
     refusal, so the predictions list always has one string per record.
     """
     reqs = load(spark, folder, "ask_requests")
-    verdict = validate_questions(reqs)
+    validity = validate_questions(reqs)
     answers = answer_questions(spark, folder, generator_factory).select(*QKEYS, "result")
-    accepted = verdict.where(F.col("reject_reason").isNull()).select(
+    accepted = validity.where(F.col("reject_reason").isNull()).select(
         "request_id", F.explode(F.sequence(F.lit(0), F.col("n_records") - 1)).alias("record_pos")
     )
     per_record = accepted.join(answers, QKEYS, "left").select(
@@ -175,7 +175,7 @@ def serve_requests(spark: SparkSession, folder: str, generator_factory=None) ->
         F.lit(200).alias("status_code"),
         F.to_json(F.struct(F.transform("a", lambda x: x["answer"]).alias("predictions"))).alias("body"),
     )
-    bad = verdict.where(F.col("reject_reason").isNotNull()).select(
+    bad = validity.where(F.col("reject_reason").isNotNull()).select(
         "request_id",
         F.lit(400).alias("status_code"),
         F.to_json(

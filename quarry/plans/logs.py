@@ -145,7 +145,7 @@ recs AS (
   FROM parsed p, generate_series(1, CAST(coalesce(json_array_length(p.arr), 0) AS BIGINT)) AS g(i)
   WHERE p.arr IS NOT NULL
 ),
-verdict AS (
+validity AS (
   SELECT p.request_id,
     CASE WHEN NOT ok THEN 'not_json'
          WHEN arr IS NULL THEN 'bad_shape'
@@ -160,7 +160,7 @@ verdict AS (
 )
 """
 
-VALIDATE_QUESTIONS_SQL = "WITH " + _REQ + "SELECT request_id, n_records, reject_reason FROM verdict"
+VALIDATE_QUESTIONS_SQL = "WITH " + _REQ + "SELECT request_id, n_records, reject_reason FROM validity"
 
 REQUEST_RECORDS_SQL = "WITH " + _REQ + """
 SELECT request_id, record_pos, conv_id, sent_at,
@@ -178,7 +178,7 @@ FROM recs
 CLEAN_QUESTIONS_SQL = "WITH " + _REQ + f"""
 , q AS (
   SELECT r.request_id, r.record_pos, r.conv_id, r.sent_at, json_extract_string(r.rec, '$."query"') AS query_raw
-  FROM recs r JOIN verdict v USING (request_id) WHERE v.reject_reason IS NULL
+  FROM recs r JOIN validity v USING (request_id) WHERE v.reject_reason IS NULL
 )
 SELECT request_id, record_pos, conv_id, sent_at, query_raw,
        regexp_replace(query_raw, '^[{WS}]+|[{WS}]+$', '', 'g') AS query

@@ -57,7 +57,7 @@ def test_unsynced_chunk_is_not_searchable(spark):
     assert [(r.chunk_id, r.reason) for r in pend] == [("b::0", "missing")]
 
 
-def test_sync_of_stored_history_matches_contract(spark, sf001):
+def test_sync_of_stored_history_leaves_index_up_to_date(spark, sf001):
     live = jobs.sync_vector_index(spark, sf001)
     status = ix.index_status(
         current_chunks(spark.read.parquet(f"{sf001}/doc_chunks.parquet")), live

@@ -94,17 +94,17 @@ def test_approximate_distinct_within_five_percent(spark, sf001):
 
 
 def test_served_bodies(spark, sf001):
-    verdict = {r.request_id: r for r in logs.validate_questions(spark, sf001).collect()}
+    validity = {r.request_id: r for r in logs.validate_questions(spark, sf001).collect()}
     for r in answers.serve_requests(spark, sf001).collect():
         body = json.loads(r.body)
-        if verdict[r.request_id].reject_reason is None:
+        if validity[r.request_id].reject_reason is None:
             assert r.status_code == 200 and list(body) == ["predictions"]
-            assert len(body["predictions"]) == verdict[r.request_id].n_records
+            assert len(body["predictions"]) == validity[r.request_id].n_records
             assert all(isinstance(p, str) for p in body["predictions"])
         else:
             assert r.status_code == 400 and body["error_code"] == "BAD_REQUEST"
-            assert verdict[r.request_id].reject_reason in body["message"]
-    assert len(verdict) == answers.serve_requests(spark, sf001).count()
+            assert validity[r.request_id].reject_reason in body["message"]
+    assert len(validity) == answers.serve_requests(spark, sf001).count()
 
 
 def test_sync_keeps_unchanged_rows_and_numbers_the_new_sync(spark, sf001):
