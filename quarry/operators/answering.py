@@ -29,6 +29,7 @@ from quarry.defaults import (
     TEMPERATURE,
 )
 from quarry.operators.index import searchable
+from quarry.functions.text import words
 from quarry.operators.knn import knn_join
 from quarry.session import ship_package
 
@@ -232,6 +233,27 @@ def generate_answers(
     return prompts.select(*keys, prompt_col).repartition(n, *keys).mapInPandas(run, schema)
 
 
+def grounding(answers: DataFrame, contexts: DataFrame, keys: list[str] = QKEYS) -> DataFrame:
+    """Share of each answer's distinct lower-cased words that occur in its context.
+
+    Answers without words (or without a result) get NULL; a low share flags
+    answers the retrieved passages do not support.
+    """
+    aw = F.array_distinct(words(F.lower(F.col("result"))))
+    cw = F.array_distinct(words(F.lower(F.col("context"))))
+    j = answers.select(*keys, "result").join(contexts.select(*keys, "context"), keys)
+    return j.select(
+        *keys,
+        F.size(aw).cast("int").alias("n_answer_words"),
+        F.size(F.array_intersect(aw, cw)).cast("int").alias("n_supported"),
+    ).select(
+        *keys,
+        F.coalesce(F.col("n_answer_words"), F.lit(0)).alias("n_answer_words"),
+        F.coalesce(F.col("n_supported"), F.lit(0)).alias("n_supported"),
+        F.when(F.col("n_answer_words") > 0, F.col("n_supported") / F.col("n_answer_words")).alias("grounded_share"),
+    )
+
+
 def abstained(questions: DataFrame, hits: DataFrame, min_score: float | None = None, keys: list[str] = QKEYS) -> DataFrame:
     """Questions with no hit at or above `min_score` (unset: with no hit at all)."""
     h = hits if min_score is None else hits.where(F.col("score") >= F.lit(min_score))

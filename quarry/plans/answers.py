@@ -148,6 +148,14 @@ def answer_questions(spark: SparkSession, folder: str, generator_factory=None, m
     )
 
 
+def answer_grounding(spark: SparkSession, folder: str, generator_factory=None) -> DataFrame:
+    """Per answered question: answer words, how many occur in its context, and that share."""
+    questions, hits = _retrieval(spark, folder)
+    answered = _answered(spark, questions, hits, generator_factory)
+    contexts = A.assemble_context(questions, hits)
+    return A.grounding(answered.where(~F.col("abstained")), contexts)
+
+
 def answer_only(spark: SparkSession, folder: str, generator_factory=None) -> DataFrame:
     """The served form: the answer text alone."""
     return answer_questions(spark, folder, generator_factory).select(*QKEYS, "result")

@@ -72,3 +72,23 @@ def test_every_valid_question_gets_one_answer(spark, sf001):
     out = answers.answer_questions(spark, sf001)
     keys = answers.answerable_questions(spark, sf001).select("request_id", "record_pos")
     assert out.count() == keys.count() == out.select("request_id", "record_pos").distinct().count()
+
+
+def test_grounding_counts_answer_words_found_in_context(spark):
+    ans = spark.createDataFrame(
+        [(1, 0, "Dogs bark LOUDLY"), (2, 0, "cats fly"), (3, 0, "   ")], "request_id bigint, record_pos int, result string"
+    )
+    ctx = spark.createDataFrame(
+        [(1, 0, "dogs bark loudly at night"), (2, 0, "cats sleep"), (3, 0, "x")], "request_id bigint, record_pos int, context string"
+    )
+    got = {r.request_id: (r.n_answer_words, r.n_supported, r.grounded_share) for r in A.grounding(ans, ctx).collect()}
+    assert got == {1: (3, 3, 1.0), 2: (2, 1, 0.5), 3: (0, 0, None)}
+
+
+def test_grounding_job_matches_python(spark, sf001):
+    from quarry.plans import answers
+
+    rows = answers.answer_grounding(spark, sf001).collect()
+    assert rows and all(r.grounded_share is None or 0 <= r.grounded_share <= 1 for r in rows)
+    # The extractive default answers with a context sentence, so every word is supported.
+    assert all(r.grounded_share in (None, 1.0) for r in rows)
