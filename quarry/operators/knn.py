@@ -303,7 +303,8 @@ def kmeans_cells(
         centroids = new
         if not empty and moved < 1e-12:
             break
-    final = units.mapInPandas(_assign(centroids), assign_schema).select(key, "unit", "cell")
+    units.unpersist()
+    final = vectors.select(key, "unit").mapInPandas(_assign(centroids), assign_schema).select(key, "unit", "cell")
     return final, centroids
 
 

@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 
 def row_number_within(df: DataFrame, key: str, order: list[str], out: str = "rn", partitions: int | None = None) -> DataFrame:
     """Add `out`: 1-based position of each row within its key, by `order` (which must be unique per key)."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.persist()
+    # Written once, so both uses below see the same generated ids even if a task is retried.
+    tagged = materialize(tagged, "row-numbers")
     firsts = tagged.groupBy("_pid", key).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     # One row per (partition, key): a key spans at most all partitions, so this window is small.
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
