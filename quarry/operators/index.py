@@ -9,6 +9,7 @@ new Parquet folder, and never rewrites what readers are reading.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from quarry.defaults import INDEX_MODEL_ID, INDEX_WIDTH, STATE_PENDING, STATE_UP
 from quarry.functions.text import sha256_hex
 from quarry.operators.embedding import HashingEmbedder
 
+_log = logging.getLogger(__name__)
+
 ENTRY_COLUMNS = ["chunk_id", "source", "content_hash", "model_id", "sync_id", "deleted", "embedding", "synced_at"]
 LIVE_COLUMNS = ["chunk_id", "source", "content_hash", "model_id", "sync_id", "embedding", "synced_at"]
 
@@ -281,8 +284,15 @@ def sync_index(
     live = live_index(history.drop("embedding"))
     out = os.path.join(index_dir, f"sync_id={s}")
     sync_entries(current, live, s, embedder).drop("sync_id").write.mode("overwrite").parquet(out)
+    written = spark.read.parquet(out)
+    report = written.agg(F.count_if(~F.col("deleted")).alias("embedded"), F.count_if("deleted").alias("deleted")).first()
+    # Every current key now has an entry of this model and hash, and every other live key a
+    # delete marker, so the index is up to date by construction.
+    _log.info(
+        "sync %d: %d entries embedded, %d keys deleted; state %s", s, report["embedded"], report["deleted"], STATE_UP_TO_DATE
+    )
     after = history.select(*ENTRY_COLUMNS).unionByName(
-        spark.read.parquet(out).withColumn("sync_id", F.lit(s).cast("bigint")).select(*ENTRY_COLUMNS)
+        written.withColumn("sync_id", F.lit(s).cast("bigint")).select(*ENTRY_COLUMNS)
     )
     return live_index(after), s
 
