@@ -84,3 +84,22 @@ def test_answer_stream_restart_neither_loses_nor_repeats(spark, sf001, tmp_path)
     want = answers.answer_questions(spark, sf001).select("request_id", "record_pos")
     assert got.count() == got.distinct().count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_refresh_reports_a_failed_ingest_and_skips_the_sync(spark, sf001, tmp_path):
+    import pytest
+
+    work = tmp_path / "refresh"
+    with pytest.raises(streams.RefreshFailed) as err:
+        streams.scheduled_refresh(spark, sf001, work_dir=str(work), step_timeout_s=0.001)
+    assert err.value.step == "ingest"
+    assert not (work / "index").exists()
+
+
+def test_next_run_is_the_next_full_hour_in_utc():
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 1, 10, 59, 59, tzinfo=dt.timezone.utc)
+    assert streams.next_hour(t) == dt.datetime(2026, 3, 1, 11, 0, tzinfo=dt.timezone.utc)
+    t = dt.datetime(2026, 3, 1, 11, 0, 0, tzinfo=dt.timezone.utc)
+    assert streams.next_hour(t) == dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
