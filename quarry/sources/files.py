@@ -27,7 +27,7 @@ def read_landing_folder(spark: SparkSession, folder: str, stream: bool = False)
     """Read every file under a folder as one row, in batch or as a file stream.
 
     The stream needs the declared schema; a restart from its checkpoint never
-    rereads a path it has seen.
+    rereads a path it has seen.  Hidden and empty files are never returned.
     """
     reader = spark.readStream if stream else spark.read
     raw = (
@@ -41,12 +41,13 @@ def read_landing_folder(spark: SparkSession, folder: str, stream: bool = False)
         ]))
         .load(folder)
     )
-    return raw.select(
+    listing = raw.select(
         "path",
         F.col("modificationTime").alias("modification_time"),
         "length",
         "content",
     )
+    return readable_arrivals(listing)
 
 
 def is_hidden(path="path"):
