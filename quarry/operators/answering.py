@@ -53,17 +53,21 @@ def retrieve(
     keys: list[str] = QKEYS,
     model_id: str = INDEX_MODEL_ID,
     width: int = INDEX_WIDTH,
+    entry_columns: tuple[str, ...] = ("source",),
+    text_column: str = "content",
     **knn_options,
 ) -> DataFrame:
-    """Top-k live entries per question by exact cosine, with source and current text.
+    """Top-k live entries per question by exact cosine, with chosen entry columns and the text.
 
-    Ranking runs on keys, vectors and the source; the text is joined to the
-    k hits afterwards, so it never enters the similarity join.
+    `entry_columns` are carried from the index entries through the ranking
+    (default: the source); `text_column` is taken from the current chunks
+    and joined to the k hits afterwards, so text never enters the
+    similarity join.
     """
     cands = searchable(live, model_id, width)
-    hits = knn_join(questions, cands, k, keys, "chunk_id", cand_payload=["source"], **knn_options)
-    return hits.join(current.select("chunk_id", "content"), "chunk_id", "left").select(
-        *keys, "rank", "chunk_id", "source", "content", "score"
+    hits = knn_join(questions, cands, k, keys, "chunk_id", cand_payload=list(entry_columns), **knn_options)
+    return hits.join(current.select("chunk_id", text_column), "chunk_id", "left").select(
+        *keys, "rank", "chunk_id", *entry_columns, text_column, "score"
     )
 
 

@@ -93,3 +93,20 @@ def test_many_small_blocks_match_reference_sql(spark, sf001):
     got = rows_of_spark(hits.select("request_id", "record_pos", "rank", "chunk_id", "source", "content", "score"))
     want = rows_of_duck(duck(sf001), KNN_JOIN_SQL)
     assert same_rows(got, want), diff(got, want)
+
+
+def test_caller_chooses_hit_columns(spark):
+    import datetime as dt
+
+    from quarry.operators.answering import retrieve
+
+    live = spark.createDataFrame(
+        [("a::0", "a", "h1", "m", 1, [1.0, 0.0], dt.datetime(2026, 1, 1))],
+        "chunk_id string, source string, content_hash string, model_id string, sync_id bigint, "
+        "embedding array<float>, synced_at timestamp",
+    )
+    cur = spark.createDataFrame([("a::0", "a", "text a", "0")], "chunk_id string, source string, content string, chunk_index string")
+    qs = spark.createDataFrame([(1, 0, [1.0, 0.0])], "request_id bigint, record_pos int, embedding array<float>")
+    hits = retrieve(qs, live, cur, model_id="m", width=2, entry_columns=("source", "sync_id"), text_column="chunk_index")
+    assert hits.columns == ["request_id", "record_pos", "rank", "chunk_id", "source", "sync_id", "chunk_index", "score"]
+    assert [tuple(r) for r in hits.collect()] == [(1, 0, 1, "a::0", "a", 1, "0", 1.0)]
