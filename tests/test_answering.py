@@ -92,3 +92,59 @@ def test_grounding_job_matches_python(spark, sf001):
     assert rows and all(r.grounded_share is None or 0 <= r.grounded_share <= 1 for r in rows)
     # The extractive default answers with a context sentence, so every word is supported.
     assert all(r.grounded_share in (None, 1.0) for r in rows)
+
+
+class LengthEmbedder:
+    """Made-up embedding model for the test: [len(text), words, 1]."""
+
+    def __init__(self, width=3):
+        self.width = width
+
+    def __call__(self):
+        width = self.width
+
+        def embed(texts):
+            return [[float(len(t)), float(len(t.split())), 1.0][:width] for t in texts]
+
+        return embed
+
+
+def test_supplied_embedder_runs_in_tasks(spark, sf001):
+    from quarry.operators.embedding import SuppliedEmbedder
+    from quarry.plans import index
+
+    emb = SuppliedEmbedder(LengthEmbedder(), "length-v1", 3)
+    rows = index.embed_chunks(spark, sf001, embedder=emb).collect()
+    assert rows and all(r.model_id == "length-v1" and len(r.embedding) == 3 for r in rows)
+
+
+def test_supplied_embedder_with_wrong_width_fails(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from quarry.operators.embedding import SuppliedEmbedder
+
+    emb = SuppliedEmbedder(LengthEmbedder(width=2), "bad", 3)
+    df = spark.createDataFrame([("x y",)], "t string")
+    with pytest.raises(Exception):
+        df.select(emb.column(F.col("t"))).collect()
+
+
+class HttpFailure(Exception):
+    """Made-up service error for the test, shaped like an HTTP client's."""
+
+    status_code = 503
+
+
+class HttpFlakyModel:
+    def __call__(self):
+        def generate(prompts, max_tokens, temperature):
+            raise HttpFailure("upstream unavailable")
+
+        return generate
+
+
+def test_http_failures_are_told_apart(spark):
+    prompts = spark.createDataFrame([(1, 0, "p")], "request_id bigint, record_pos int, prompt string")
+    r = A.generate_answers(prompts, HttpFlakyModel()).first()
+    assert r.result is None and r.error_kind == "http" and "upstream unavailable" in r.error
