@@ -148,3 +148,25 @@ def test_http_failures_are_told_apart(spark):
     prompts = spark.createDataFrame([(1, 0, "p")], "request_id bigint, record_pos int, prompt string")
     r = A.generate_answers(prompts, HttpFlakyModel()).first()
     assert r.result is None and r.error_kind == "http" and "upstream unavailable" in r.error
+
+
+def test_hashing_embedder_matches_python(spark):
+    import hashlib
+
+    import regex
+    from pyspark.sql import functions as F
+
+    from quarry.operators.embedding import HashingEmbedder
+
+    def py_vec(text, width=64):
+        v = [0.0] * width
+        for tok in set(regex.findall(r"[\p{L}\p{N}]+", text.lower())):
+            h = int(hashlib.md5(tok.encode()).hexdigest()[:8], 16)
+            v[h % width] += -1.0 if h >= 2**31 else 1.0
+        return v
+
+    texts = ["Remote work policy: VPN required.", "Émile's café — naïve", "", "x x x y", "数据 治理 2024"]
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
+    got = [r[0] for r in df.select(HashingEmbedder().column(F.col("t"))).collect()]
+    assert [list(g) for g in got[:-1]] == [py_vec(t) for t in texts]
+    assert got[-1] is None
