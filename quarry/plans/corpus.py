@@ -28,9 +28,13 @@ def gold_chunks(chunks: DataFrame, items: DataFrame) -> DataFrame:
     item_words = items.select("item_id", words("text").alias("w")).where(F.size("w") > 0)
     item_text = item_words.select("item_id", F.array_join("w", " ").alias("item_text"))
     vocab = item_words.select("item_id", F.explode(F.array_distinct("w")).alias("word"))
-    chunk_words = chunks.select(
-        "doc_id", "chunk_index", F.explode(F.array_distinct(words("content"))).alias("word")
-    ).join(vocab.select("word").distinct(), "word", "left_semi")
+    # (chunk, word) rows for words some item uses; read twice below, so written once.
+    chunk_words = materialize(
+        chunks.select("doc_id", "chunk_index", F.explode(F.array_distinct(words("content"))).alias("word")).join(
+            vocab.select("word").distinct(), "word", "left_semi"
+        ),
+        "chunk-words",
+    )
     freq = chunk_words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     anchors = (
         vocab.join(freq, "word", "left")
