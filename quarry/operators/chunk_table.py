@@ -18,7 +18,7 @@ from quarry.defaults import (
     PREVIEW_CHARS,
     PREVIEW_ROWS,
 )
-from quarry.functions.text import has_word, left_chars, normalized_words, sha256_hex, word_count, words
+from quarry.functions.text import has_word, left_chars, sha256_hex, word_count, words
 
 CHUNK_COLUMNS = ["chunk_id", "source", "content", "chunk_index", "ingested_at"]
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks
 from quarry.operators.conversations import waiting_conversations
 from quarry.operators.embedding import HashingEmbedder
 from quarry.session import load, materialize, new_work_dir
-from quarry.sources.requests import clean_questions, unique_requests, validate_questions
+from quarry.sources.requests import clean_questions, validate_questions
 
 QKEYS = A.QKEYS
 

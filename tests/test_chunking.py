@@ -3,7 +3,6 @@ import os
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from quarry.operators.chunking import chunk_corpus, chunk_documents, check_window
 from quarry.plans import files as file_jobs

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators.knn import ivf_join, kmeans_cells, knn_join, unit_vectors
 

@@ -1,10 +1,6 @@
-import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from quarry.plans import answers, index, streams
-from quarry.streaming.common import table_stream
 
 
 def test_ingest_rerun_adds_nothing_and_matches_first_arrivals(spark, sf001):
