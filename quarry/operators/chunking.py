@@ -98,12 +98,33 @@ def chunk_documents(docs: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUN
     return chunk_rows(chunks)
 
 
-def chunk_corpus(documents: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
-    """Chunks of a corpus table keyed by doc_id: doc_id, chunk_index, content, n_words."""
-    chunks = chunk_text_column(documents.select("doc_id", "text"), "text", size, overlap, keep=["doc_id"])
-    return chunks.select(
+def chunk_corpus(
+    documents: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP, with_words: bool = False
+) -> DataFrame:
+    """Chunks of a corpus table keyed by doc_id: doc_id, chunk_index, content, n_words.
+
+    `with_words` also returns each chunk's word array as `words`, for jobs
+    that would otherwise split the chunk text again.
+    """
+    check_window(size, overlap)
+    step = size - overlap
+    with_w = documents.select("doc_id", words(F.col("text")).alias("_words"))
+    chunks = explode_chunks(with_w, "_words", size, overlap, keep=["doc_id"])
+    cols = ["doc_id", F.col("chunk_no").cast("bigint").alias("chunk_index"), "content", "n_words"]
+    if not with_words:
+        return chunks.select(*cols)
+    # Re-slice from the document's words carried through the generator (no second split).
+    exploded = with_w.select(
+        "doc_id",
+        F.col("_words").alias("_w"),
+        F.explode(F.when(chunk_count(F.col("_words"), size, overlap) > 0,
+                         F.sequence(F.lit(0), chunk_count(F.col("_words"), size, overlap) - 1))).alias("chunk_no"),
+    )
+    piece = F.slice(F.col("_w"), F.col("chunk_no") * step + 1, size)
+    return exploded.select(
         "doc_id",
         F.col("chunk_no").cast("bigint").alias("chunk_index"),
-        "content",
-        "n_words",
+        F.array_join(piece, " ").alias("content"),
+        F.size(piece).cast("bigint").alias("n_words"),
+        piece.alias("words"),
     )

@@ -29,8 +29,9 @@ def gold_chunks(chunks: DataFrame, items: DataFrame) -> DataFrame:
     item_text = item_words.select("item_id", F.array_join("w", " ").alias("item_text"))
     vocab = item_words.select("item_id", F.explode(F.array_distinct("w")).alias("word"))
     # (chunk, word) rows for words some item uses; read twice below, so written once.
+    chunk_word_lists = F.col("words") if "words" in chunks.columns else words("content")
     chunk_words = materialize(
-        chunks.select("doc_id", "chunk_index", F.explode(F.array_distinct(words("content"))).alias("word")).join(
+        chunks.select("doc_id", "chunk_index", F.explode(F.array_distinct(chunk_word_lists)).alias("word")).join(
             vocab.select("word").distinct(), "word", "left_semi"
         ),
         "chunk-words",
@@ -55,7 +56,7 @@ def gold_chunks(chunks: DataFrame, items: DataFrame) -> DataFrame:
 def benchmark_gold_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus chunks that contain a benchmark passage's words as a contiguous run: retrieval ground truth."""
     # The chunks are read three times (word statistics, anchors, verification): write them once.
-    chunks = materialize(chunk_corpus(spread(load(spark, folder, "documents"))), "corpus-chunks")
+    chunks = materialize(chunk_corpus(spread(load(spark, folder, "documents")), with_words=True), "corpus-chunks")
     return gold_chunks(chunks, load(spark, folder, "benchmark"))
 
 
