@@ -20,7 +20,7 @@ from quarry.session import load, ship_package
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
 
-_TEXT_BYTES = 32_000_000  # text whose distinct words share one trie
+_TEXT_BYTES = 12_000_000  # text whose distinct words share one trie
 _DEPTH = 32  # longer words are scored one by one
 _ROWS = 100_000  # words of a trie that are held at a time
 _BASE = 0x9E3779B97F4A7C15
@@ -134,7 +134,7 @@ def count_tokens(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Words and unigram tokens of every text: (doc_id, n_words, n_tokens).
 
     Reads doc_id and text.  Words are split at white space, which itself costs nothing; each starts
-    with the piece that marks a word's start.  Each task scores the distinct words of about 32 MB of
+    with the piece that marks a word's start.  Each task scores the distinct words of about 12 MB of
     text together.  Null and blank texts have no tokens; repeated rows count alike.
     """
     ship_package(docs.sparkSession)
