@@ -16,7 +16,7 @@ CHUNK_OVERLAP = 100
 # Older ingests (before 2026-02-01) cut files at 512 words with 64 overlap.
 LEGACY_CHUNK_SIZE = 512
 LEGACY_CHUNK_OVERLAP = 64
-LEGACY_CHUNKING_UNTIL = "2026-02-01 00:00:00"
+LEGACY_CHUNKING_UNTIL = "2026-02-01 00:00:00+00:00"
 
 # The embedding model the index is built with, and its vector width.
 INDEX_MODEL_ID = "embed-base-v2"

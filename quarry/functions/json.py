@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 
 def parse(body) -> Column:
-    """Variant of a JSON text; NULL when the text is not JSON."""
+    """Variant of a JSON text; NULL when the text is not JSON.
+
+    The parser stops after the first value, so the text must also parse inside an array and
+    inside an object, where anything that follows is an error.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(body)
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(body))
 
 
 def json_type(v: Column) -> Column:

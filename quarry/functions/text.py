@@ -39,11 +39,6 @@ def normal_form(text) -> Column:
     return F.lower(F.regexp_replace(strip_ws(text), WS_RUN_PATTERN, " "))
 
 
-def normalized_words(text) -> Column:
-    """The text's words joined by single spaces."""
-    return F.array_join(words(text), " ")
-
-
 def sha256_hex(text) -> Column:
     """Lower-case hex SHA-256 of the UTF-8 encoding of a string column."""
     return F.sha2(_col(text), 256)

@@ -286,14 +286,20 @@ def sync_index(
     sync_entries(current, live, s, embedder).drop("sync_id").write.mode("overwrite").parquet(out)
     written = spark.read.parquet(out)
     report = written.agg(F.count_if(~F.col("deleted")).alias("embedded"), F.count_if("deleted").alias("deleted")).first()
-    # Every current key now has an entry of this model and hash, and every other live key a
-    # delete marker, so the index is up to date by construction.
-    _log.info(
-        "sync %d: %d entries embedded, %d keys deleted; state %s", s, report["embedded"], report["deleted"], STATE_UP_TO_DATE
-    )
+    if not report["embedded"] and not report["deleted"]:
+        # Nothing changed, so no sync is recorded: the folder written above goes.
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _log.info("nothing to sync")
+        return live_index(history.select(*ENTRY_COLUMNS)), s
     after = history.select(*ENTRY_COLUMNS).unionByName(
         written.withColumn("sync_id", F.lit(s).cast("bigint")).select(*ENTRY_COLUMNS)
     )
+    status = index_status(current, live_index(after.drop("embedding")), embedder.model_id).first()
+    _log.log(
+        logging.INFO if status["state"] == STATE_UP_TO_DATE else logging.ERROR,
+        "sync %d: %d entries embedded, %d keys deleted; %s", s, report["embedded"], report["deleted"], status.asDict(),
+    )
     return live_index(after), s
 
 

@@ -246,7 +246,7 @@ def kmeans_cells(
     vectors: DataFrame,
     key: str,
     k: int = 16,
-    max_iter: int = 100,
+    max_iter: int = 1000,
     seed: int = 7,
     fixed_point: bool = True,
 ) -> tuple[DataFrame, np.ndarray]:
@@ -303,6 +303,9 @@ def kmeans_cells(
         centroids = new
         if not empty and moved < 1e-12:
             break
+    else:
+        if fixed_point:
+            raise RuntimeError(f"k-means has not settled after {max_iter} passes; allow more")
     units.unpersist()
     final = vectors.select(key, "unit").mapInPandas(_assign(centroids), assign_schema).select(key, "unit", "cell")
     return final, centroids

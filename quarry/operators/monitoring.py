@@ -18,7 +18,13 @@ from quarry.sources.requests import (
 
 
 def hour_start(ts) -> F.Column:
-    return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)
+    """Start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / 3_600_000_000) * 3600)
+
+
+def utc_date(ts) -> F.Column:
+    """The UTC date, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
 
 
 def reply_latency_hourly(requests: DataFrame, replies: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -51,7 +57,7 @@ def refusal_rate_daily(replies: DataFrame) -> DataFrame:
     """Delivered answers per day that are the fixed refusal or blank."""
     ans = delivered_answers(replies)
     is_refusal = F.coalesce(J.as_string(F.col("answer")) == F.lit(REFUSAL), F.lit(False))
-    agg = ans.groupBy(F.to_date("received_at").alias("day")).agg(
+    agg = ans.groupBy(utc_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_answers"),
         F.count_if(is_refusal).alias("n_refusals"),
         F.count_if(F.coalesce(answer_is_blank(F.col("answer")), F.lit(False))).alias("n_empty"),
@@ -67,7 +73,7 @@ def distinct_questions(questions: DataFrame, approximate: bool = False, rsd: flo
     """
     nf = normal_form("query_raw")
     distinct = F.approx_count_distinct(nf, rsd) if approximate else F.count_distinct(nf)
-    return questions.groupBy(F.to_date("sent_at").alias("day")).agg(
+    return questions.groupBy(utc_date("sent_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_questions"), distinct.cast("bigint").alias("n_distinct")
     )
 

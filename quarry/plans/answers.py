@@ -164,23 +164,25 @@ def serve_requests(spark: SparkSession, folder: str, generator_factory=None) ->
     """Request bodies to response bodies: 400 with the reason, or 200 with one answer per record.
 
     Records without an answer (blank, or without a question vector) get the
-    refusal, so the predictions list always has one string per record.
+    refusal, so the predictions list always has one string per record.  If generation
+    fails for a record, its request gets status 500 and the error.
     """
     reqs = load(spark, folder, "ask_requests")
     validity = validate_questions(reqs)
-    answers = answer_questions(spark, folder, generator_factory).select(*QKEYS, "result")
+    answers = answer_questions(spark, folder, generator_factory).select(*QKEYS, "result", "error")
     accepted = validity.where(F.col("reject_reason").isNull()).select(
         "request_id", F.explode(F.sequence(F.lit(0), F.col("n_records") - 1)).alias("record_pos")
     )
     per_record = accepted.join(answers, QKEYS, "left").select(
-        "request_id", "record_pos", F.coalesce("result", F.lit(REFUSAL)).alias("answer")
+        "request_id", "record_pos", F.coalesce("result", F.lit(REFUSAL)).alias("answer"), "error"
     )
     ok = per_record.groupBy("request_id").agg(
-        F.array_sort(F.collect_list(F.struct("record_pos", "answer"))).alias("a")
+        F.array_sort(F.collect_list(F.struct("record_pos", "answer"))).alias("a"), F.min("error").alias("error")
     ).select(
         "request_id",
-        F.lit(200).alias("status_code"),
-        F.to_json(F.struct(F.transform("a", lambda x: x["answer"]).alias("predictions"))).alias("body"),
+        F.when(F.col("error").isNull(), 200).otherwise(500).alias("status_code"),
+        F.when(F.col("error").isNull(), F.to_json(F.struct(F.transform("a", lambda x: x["answer"]).alias("predictions"))))
+        .otherwise(F.to_json(F.struct(F.lit("INTERNAL_ERROR").alias("error_code"), F.col("error").alias("message")))).alias("body"),
     )
     bad = validity.where(F.col("reject_reason").isNotNull()).select(
         "request_id",
@@ -198,8 +200,8 @@ def serve_requests(spark: SparkSession, folder: str, generator_factory=None) ->
 def chat_reply(spark: SparkSession, folder: str, embedder=None, generator_factory=None) -> DataFrame:
     """The assistant's turn for every conversation waiting on a user message.
 
-    The stripped user text is embedded with the index model's embedder and
-    answered alone (earlier turns are not sent); a failure becomes the chat's
+    The stripped user text and the current chunks are embedded by the same
+    embedder, so their vectors can be compared.  Each message is answered alone (earlier turns are not sent); a failure becomes the chat's
     error text.  The new turns are appended to a copy of the history.
     """
     embedder = embedder or HashingEmbedder()
@@ -211,8 +213,9 @@ def chat_reply(spark: SparkSession, folder: str, embedder=None, generator_factor
         strip_ws("content").alias("query"),
     )
     questions = waiting.withColumn("embedding", embedder.column(F.col("query")))
-    live, current = _index(spark, folder)
-    hits = A.retrieve(questions.select(*QKEYS, "embedding"), live, current, ANSWER_K, model_id=embedder.model_id, width=embedder.width)
+    _, current = _index(spark, folder)
+    passages = materialize(ix.embed_entries(current.select("chunk_id", "source", "content"), 0, embedder), "passages")
+    hits = A.retrieve(questions.select(*QKEYS, "embedding"), passages, current, ANSWER_K, model_id=embedder.model_id, width=embedder.width)
     answers = _answered(spark, questions, hits, generator_factory)
     failed = F.concat(
         F.when(F.col("error_kind") == "http", F.lit("HTTP error calling endpoint: ")).otherwise(F.lit(UNEXPECTED_ERROR_PREFIX)),

@@ -30,10 +30,6 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def table_path(folder: str, name: str) -> str:
-    return os.path.join(folder, f"{name}.parquet")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 

@@ -11,19 +11,11 @@ from quarry.sources.files import document_words
 WS_CHARS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0        　"
 
 
-def py_chunks(text, size=800, overlap=100):
-    """Brute-force chunker: Python's split() and a while loop over windows."""
-    if not text:
-        return []
-    words = text.split()
-    out, start = [], 0
-    while start < len(words):
-        end = min(start + size, len(words))
-        out.append(" ".join(words[start:end]))
-        if end == len(words):
-            break
-        start += size - overlap
-    return out
+def expected_chunks(text, size=800, overlap=100):
+    """Chunk i holds the words from i * (size - overlap); the last one starts before the final overlap."""
+    words = (text or "").split()
+    starts = [i for i in range(0, len(words), size - overlap) if i == 0 or i < len(words) - overlap]
+    return [" ".join(words[i : i + size]) for i in starts]
 
 
 def spark_chunks(spark, texts, size=800, overlap=100):
@@ -42,7 +34,7 @@ def spark_chunks(spark, texts, size=800, overlap=100):
 def test_window_boundaries(spark, n, expected):
     text = " ".join(f"w{i}" for i in range(n))
     got = spark_chunks(spark, [text])[0]
-    assert got == py_chunks(text)
+    assert got == expected_chunks(text)
     if expected is not None:
         assert [len(c.split()) for c in got] == expected
     else:
@@ -78,7 +70,7 @@ def test_bad_window_is_rejected():
 def test_matches_brute_force(spark, texts, size, overlap):
     if overlap >= size:
         return
-    assert spark_chunks(spark, texts, size, overlap) == [py_chunks(t, size, overlap) for t in texts]
+    assert spark_chunks(spark, texts, size, overlap) == [expected_chunks(t, size, overlap) for t in texts]
 
 
 def test_document_rows_keyed_by_source(spark):
@@ -97,7 +89,7 @@ def test_file_chunks_match_brute_force(spark, sf001):
     latest = ok.sort_values(["modification_time", "content"]).groupby("path").tail(1)
     want = set()
     for path, content in zip(latest["path"], latest["content"]):
-        for i, c in enumerate(py_chunks(bytes(content).decode("utf-8", "replace"))):
+        for i, c in enumerate(expected_chunks(bytes(content).decode("utf-8", "replace"))):
             want.add((f"{path}::{i}", path, c, str(i)))
     got = {tuple(r) for r in file_jobs.chunk_documents(spark, sf001).collect()}
     assert got == want

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from quarry.plans import answers, files, index, logs, retrieval, streams
-from tests.test_chunking import py_chunks
+from tests.test_chunking import expected_chunks
 
 WS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0                　"
 
@@ -26,7 +26,7 @@ def test_ingest_takes_each_paths_earliest_arrival(spark, sf001):
     first = ok.sort_values(["modification_time", "content"]).groupby("path").head(1)
     want = set()
     for path, content in zip(first["path"], first["content"]):
-        for i, c in enumerate(py_chunks(bytes(content).decode("utf-8", "replace"))):
+        for i, c in enumerate(expected_chunks(bytes(content).decode("utf-8", "replace"))):
             want.add((f"{path}::{i}", path, c, str(i)))
     got = {tuple(r)[:4] for r in streams.ingest_documents(spark, sf001).collect()}
     assert got == want

@@ -42,8 +42,9 @@ def test_stream_sync_in_many_batches_equals_batch_sync(spark, sf001, tmp_path):
     stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(str(src))
     history = spark.read.parquet(f"{sf001}/index_entries.parquet").select(*ix.ENTRY_COLUMNS)
     index_dir, ckpt = str(tmp_path / "index"), str(tmp_path / "ckpt")
-    q = SI.start_sync(stream, history, index_dir, ckpt)
+    q = SI.start_sync(stream, lambda: spark.read.parquet(str(src)), history, index_dir, ckpt)
     q.awaitTermination()
+    SI.delete_vanished_sources(rows, history, index_dir)
     cols = ["chunk_id", "source", "content_hash", "model_id"]
     s = ix.live_index(SI.index_history(history, index_dir)).select(*cols)
     b = index.sync_vector_index(spark, sf001).select(*cols)
