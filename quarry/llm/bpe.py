@@ -21,7 +21,8 @@ from quarry.session import load, ship_package
 
 TOKENIZER = "byte_bpe_50k.json"
 
-_TEXT_BYTES = 32_000_000  # text whose distinct pieces are encoded together
+_TEXT_BYTES = 10_000_000  # text whose distinct pieces are encoded together
+_DECODED_IDS = 1_000_000  # tokens decoded together
 _BREAK = "\u2028"  # white space that hardly any text holds
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -238,11 +239,16 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(definition.value)
         for batch in batches:
-            column = batch.column(batch.schema.get_field_index("ids"))
-            sizes = [0 if n is None else n for n in column.value_lengths().to_pylist()]
-            starts = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-            texts = bpe.decode(column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), starts)
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
+            column = batch.column("ids")
+            ends = np.concatenate(([0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)))
+            row = 0
+            while row < len(batch):  # a few rows at a time, to bound memory
+                end = max(row + 1, int(np.searchsorted(ends, ends[row] + _DECODED_IDS, "right")) - 1)
+                part = batch.slice(row, end - row)
+                ids = part.column("ids").flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+                texts = bpe.decode(ids, ends[row : end + 1] - ends[row])
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, "decoded"])
+                row = end
 
     kept = tokens.select([c for c in tokens.columns if c.lower() != "decoded"])
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
