@@ -76,10 +76,12 @@ def revealing_terms(found: DataFrame, scratch: Scratch, min_contexts: int = MIN_
     held = seen.groupBy("entity").agg(F.count("*").alias("contexts"), F.sum("copies").alias("docs")).where(F.col("contexts") >= min_contexts)
     beside = seen.join(held, "entity").select("entity", "contexts", "docs", F.explode(_terms(F.col("context"))).alias("term"))
     beside = scratch.keep(beside.groupBy("entity", "contexts", "docs", "term").agg(F.count("*").alias("together")).where(F.col("together") >= min_contexts), "beside")
-    everywhere = found.select(F.explode(_terms(F.col("text"))).alias("term")).join(beside.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("df"))
+    # Counted before the join, so that common words cross it once.
+    everywhere = found.select(F.explode(F.transform(_terms(F.col("text")), lambda t: F.xxhash64(t))).alias("term_key")).groupBy("term_key").agg(F.count("*").alias("df"))
+    beside = beside.withColumn("term_key", F.xxhash64("term"))
     n = found.agg(F.count("*").alias("n"))
     share = F.log2(F.col("together") / F.col("contexts") / F.col("df") * F.col("n")) / F.log2((F.col("n") + 1) / F.col("docs"))
-    rated = beside.join(everywhere, "term").join(F.broadcast(n), F.lit(True)).select("term", F.least(F.lit(1.0), share).alias("share"))
+    rated = beside.join(everywhere, "term_key").join(F.broadcast(n), F.lit(True)).select("term", F.least(F.lit(1.0), share).alias("share"))
     return rated.groupBy("term").agg(F.max("share").alias("share")).where(F.col("share") >= GENERALISE)
 
 
