@@ -21,8 +21,8 @@ from quarry.session import load, ship_package
 
 TOKENIZER = "byte_bpe_50k.json"
 
-_TEXT_BYTES = 10_000_000  # text whose distinct pieces are encoded together
-_DECODED_IDS = 1_000_000  # tokens decoded together
+_TEXT_BYTES = 5_000_000  # text whose distinct pieces are encoded together
+_DECODED_IDS = 300_000  # tokens decoded together
 _BREAK = "\u2028"  # white space that hardly any text holds
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
