@@ -28,10 +28,11 @@ from quarry.defaults import (
     REFUSAL,
     TEMPERATURE,
 )
-from quarry.operators.index import searchable
+from quarry.operators.embedding import HashingEmbedder
+from quarry.operators.index import embed_entries, searchable
 from quarry.functions.text import words
 from quarry.operators.knn import knn_join
-from quarry.session import ship_package
+from quarry.session import materialize, ship_package
 
 QKEYS = ["request_id", "record_pos"]
 
@@ -71,6 +72,18 @@ def retrieve(
     )
 
 
+def retrieve_by_text(questions: DataFrame, current: DataFrame, k: int = ANSWER_K, keys: list[str] = QKEYS, embedder=None) -> DataFrame:
+    """Top-k current chunks per question text (`query`), both embedded by the same model.
+
+    The chunks' vectors are written once; an index that already holds vectors of this model
+    is searched faster with `retrieve`.
+    """
+    embedder = embedder or HashingEmbedder()
+    asked = materialize(questions.select(*keys, embedder.column(F.col("query")).alias("embedding")), "query-vectors")
+    passages = materialize(embed_entries(current.select("chunk_id", "source", "content"), 0, embedder), "passages")
+    return retrieve(asked, passages, current, k, keys, embedder.model_id, embedder.width)
+
+
 def _ranked(hits: DataFrame, keys: list[str], *fields: str) -> DataFrame:
     return hits.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("rank", *fields))).alias("hits")

@@ -84,3 +84,14 @@ def top_questions(questions: DataFrame, n: int = 20) -> DataFrame:
     top = counts.orderBy(F.desc("n"), F.asc("question")).limit(n)
     order = Window.orderBy(F.desc("n"), F.asc("question"))
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "question", "n")
+
+
+def unanswered_questions(answered: DataFrame) -> DataFrame:
+    """Normal forms refused at least once: answers, refusals and the time of the last refusal."""
+    refused = F.col("answer") == F.lit(REFUSAL)
+    per = answered.where(F.col("answer").isNotNull()).groupBy(normal_form("query").alias("question")).agg(
+        F.count(F.lit(1)).alias("n_answers"),
+        F.count_if(refused).alias("n_refusals"),
+        F.max(F.when(refused, F.col("received_at"))).alias("last_refused_at"),
+    )
+    return per.where(F.col("n_refusals") > 0)

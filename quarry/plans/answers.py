@@ -12,9 +12,8 @@ from quarry.operators import answering as A
 from quarry.operators import index as ix
 from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks
 from quarry.operators.conversations import waiting_conversations
-from quarry.operators.embedding import HashingEmbedder
 from quarry.session import load, materialize, new_work_dir
-from quarry.sources.requests import clean_questions, validate_questions
+from quarry.sources.requests import clean_questions, question_answers, validate_questions
 
 QKEYS = A.QKEYS
 
@@ -32,9 +31,12 @@ def answerable_questions(spark: SparkSession, folder: str) -> DataFrame:
     return qs.join(vecs, QKEYS).select(*QKEYS, "query", "embedding")
 
 
-def _retrieval(spark: SparkSession, folder: str, k: int = ANSWER_K):
+def _retrieval(spark: SparkSession, folder: str, k: int = ANSWER_K, among: DataFrame | None = None):
     # Questions feed retrieval, prompts, abstention and the final join: parse them once.
-    questions = materialize(answerable_questions(spark, folder), "questions")
+    questions = answerable_questions(spark, folder)
+    if among is not None:
+        questions = questions.join(among, QKEYS, "left_semi")
+    questions = materialize(questions, "questions")
     live, current = _index(spark, folder)
     hits = materialize(A.retrieve(questions.select(*QKEYS, "embedding"), live, current, k), "hits")
     return questions, hits
@@ -160,16 +162,43 @@ def answer_only(spark: SparkSession, folder: str, generator_factory=None) -> Dat
     return answer_questions(spark, folder, generator_factory).select(*QKEYS, "result")
 
 
-def serve_requests(spark: SparkSession, folder: str, generator_factory=None) -> DataFrame:
+def replay_answers(spark: SparkSession, folder: str, generator_factory=None) -> DataFrame:
+    """Logged questions asked again: the delivered answer, the chain's answer now, and what changed.
+
+    Only questions that got an answer are asked.  A failed generation has no new answer and
+    reads 'failed', never as a refusal.
+    """
+    delivered = question_answers(load(spark, folder, "ask_requests"), load(spark, folder, "endpoint_replies"))
+    delivered = materialize(delivered.where(F.col("answer").isNotNull()).select(*QKEYS, F.col("answer").alias("old_answer")), "delivered")
+    questions, hits = _retrieval(spark, folder, among=delivered)
+    new = _answered(spark, questions, hits, generator_factory).select(*QKEYS, F.col("result").alias("new_answer"))
+    change = (
+        F.when(F.col("new_answer").isNull(), "failed")
+        .when(F.col("new_answer") == F.col("old_answer"), "same")
+        .when(F.col("new_answer") == REFUSAL, "newly_refused")
+        .when(F.col("old_answer") == REFUSAL, "newly_answered")
+        .otherwise("reworded")
+    )
+    return questions.select(*QKEYS, "query").join(delivered, QKEYS).join(new, QKEYS).withColumn("change", change)
+
+
+def serve_requests(spark: SparkSession, folder: str, embedder=None, generator_factory=None) -> DataFrame:
     """Request bodies to response bodies: 400 with the reason, or 200 with one answer per record.
 
-    Records without an answer (blank, or without a question vector) get the
-    refusal, so the predictions list always has one string per record.  If generation
-    fails for a record, its request gets status 500 and the error.
+    Questions without a stored vector are searched by their text, with passages embedded by
+    the same embedder.  Blank records get the refusal, so the predictions list always has one
+    string per record.  If generation fails for a record, its request gets status 500 and the error.
     """
     reqs = load(spark, folder, "ask_requests")
     validity = validate_questions(reqs)
-    answers = answer_questions(spark, folder, generator_factory).select(*QKEYS, "result", "error")
+    questions, hits = _retrieval(spark, folder)
+    questions = questions.select(*QKEYS, "query")
+    by_text = materialize(clean_questions(reqs).select(*QKEYS, "query").join(questions, QKEYS, "left_anti"), "questions-by-text")
+    if not by_text.isEmpty():
+        _, current = _index(spark, folder)
+        found = materialize(A.retrieve_by_text(by_text, current, embedder=embedder), "hits-by-text")
+        questions, hits = questions.unionByName(by_text), hits.unionByName(found)
+    answers = _answered(spark, questions, hits, generator_factory).select(*QKEYS, "result", "error")
     accepted = validity.where(F.col("reject_reason").isNull()).select(
         "request_id", F.explode(F.sequence(F.lit(0), F.col("n_records") - 1)).alias("record_pos")
     )
@@ -204,7 +233,6 @@ def chat_reply(spark: SparkSession, folder: str, embedder=None, generator_factor
     embedder, so their vectors can be compared.  Each message is answered alone (earlier turns are not sent); a failure becomes the chat's
     error text.  The new turns are appended to a copy of the history.
     """
-    embedder = embedder or HashingEmbedder()
     history = load(spark, folder, "chat_history")
     waiting = waiting_conversations(history).select(
         F.col("conv_id").alias("request_id"),
@@ -212,11 +240,9 @@ def chat_reply(spark: SparkSession, folder: str, embedder=None, generator_factor
         (F.col("last_turn") + 1).alias("turn"),
         strip_ws("content").alias("query"),
     )
-    questions = waiting.withColumn("embedding", embedder.column(F.col("query")))
     _, current = _index(spark, folder)
-    passages = materialize(ix.embed_entries(current.select("chunk_id", "source", "content"), 0, embedder), "passages")
-    hits = A.retrieve(questions.select(*QKEYS, "embedding"), passages, current, ANSWER_K, model_id=embedder.model_id, width=embedder.width)
-    answers = _answered(spark, questions, hits, generator_factory)
+    hits = materialize(A.retrieve_by_text(waiting, current, embedder=embedder), "hits")
+    answers = _answered(spark, waiting, hits, generator_factory)
     failed = F.concat(
         F.when(F.col("error_kind") == "http", F.lit("HTTP error calling endpoint: ")).otherwise(F.lit(UNEXPECTED_ERROR_PREFIX)),
         F.coalesce(F.col("error"), F.lit("no answer")),

@@ -89,6 +89,16 @@ def top_questions(spark: SparkSession, folder: str) -> DataFrame:
     return M.top_questions(R.clean_questions(_req(spark, folder)))
 
 
+def question_answer_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean question with the first reply to its request and the answer delivered for it."""
+    return R.question_answers(_req(spark, folder), _rep(spark, folder))
+
+
+def unanswered_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions the service refused for lack of information, to decide which documents to add."""
+    return M.unanswered_questions(question_answer_log(spark, folder))
+
+
 def open_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Conversations whose last turn is a user message."""
     return C.open_conversations(load(spark, folder, "chat_history"))
@@ -273,6 +283,27 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, question) AS INTEGER) AS rank, q
 FROM c ORDER BY n DESC, question LIMIT 20
 """
 
+QUESTION_ANSWER_LOG_SQL = f"WITH cq AS ({CLEAN_QUESTIONS_SQL}), " + _REPLY + """
+, firsts AS (
+  SELECT * FROM rep2 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, status_code, body) = 1
+), answers AS (
+  SELECT cq.request_id, record_pos, sent_at, query, received_at, status_code,
+         CASE WHEN ok2 AND json_type(preds) = 'ARRAY' THEN json_extract(preds, '$[' || record_pos || ']') END AS a
+  FROM cq LEFT JOIN firsts USING (request_id)
+)
+SELECT request_id, record_pos, sent_at, query, received_at, status_code,
+       CASE WHEN json_type(a) = 'VARCHAR' THEN json_extract_string(a, '$') END AS answer
+FROM answers
+"""
+
+UNANSWERED_QUESTIONS_SQL = f"""
+WITH qa AS ({QUESTION_ANSWER_LOG_SQL}),
+n AS (SELECT *, answer = 'I don''t have enough information to answer that.' AS refused FROM qa WHERE answer IS NOT NULL)
+SELECT {_NORMAL.replace("query_raw", "query")} AS question, count(*) AS n_answers, count(*) FILTER (refused) AS n_refusals,
+       max(received_at) FILTER (refused) AS last_refused_at
+FROM n GROUP BY 1 HAVING count(*) FILTER (refused) > 0
+"""
+
 OPEN_CONVERSATIONS_SQL = """
 SELECT conv_id, turn AS last_turn, content, created_at, n_turns FROM (
   SELECT *, count(*) OVER (PARTITION BY conv_id) AS n_turns FROM chat_history

@@ -11,10 +11,11 @@ from quarry.defaults import ANSWER_K, INDEX_MODEL_ID, INDEX_WIDTH, PROBE_K, SNIP
 from quarry.functions.format import score_text
 from quarry.functions.text import left_chars
 from quarry.operators import index as ix
-from quarry.operators.answering import QKEYS, index_questions, retrieve
+from quarry.operators.answering import QKEYS, index_questions, retrieve, retrieve_by_text
 from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks
 from quarry.operators.knn import ivf_join, kmeans_cells, knn_join, unit_vectors
 from quarry.session import load
+from quarry.sources.requests import clean_questions
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -67,6 +68,17 @@ def search_probe(
     return h.select("rank", "source", score_text("score").alias("score_text"), left_chars("content", SNIPPET_CHARS).alias("snippet"))
 
 
+def search_by_text(spark: SparkSession, folder: str, texts: list[str] | None = None, n: int = PROBE_K, embedder=None) -> DataFrame:
+    """The n closest current passages of every distinct query text (default: all logged questions)."""
+    if texts is None:
+        asked = clean_questions(load(spark, folder, "ask_requests")).select("query").distinct()
+    else:
+        asked = spark.createDataFrame([(t,) for t in texts], "query string").distinct()
+    current = current_chunks(load(spark, folder, "doc_chunks").select(*CHUNK_COLUMNS))
+    h = retrieve_by_text(asked, current, n, ["query"], embedder)
+    return h.select("query", "rank", "chunk_id", "source", "content", "score")
+
+
 def never_retrieved_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Searchable live entries that no question retrieves in its top four."""
     questions, live, current = _inputs(spark, folder)

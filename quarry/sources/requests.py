@@ -216,6 +216,29 @@ def request_reply_match(requests: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def question_answers(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Every clean question with its request's first reply and the answer delivered for it.
+
+    The answer is the prediction at the record's own position, blank records counted; NULL
+    without a 2xx JSON reply that holds a string there.
+    """
+    firsts = first_replies(replies).select(
+        "request_id",
+        "received_at",
+        "status_code",
+        F.when(_is_2xx(F.col("status_code")), J.as_array(_predictions(F.col("body")))).alias("predictions"),
+    )
+    return clean_questions(requests).join(firsts, "request_id", "left").select(
+        "request_id",
+        "record_pos",
+        "sent_at",
+        "query",
+        "received_at",
+        F.col("status_code").cast("int").alias("status_code"),
+        J.as_string(F.get("predictions", F.col("record_pos"))).alias("answer"),
+    )
+
+
 def delivered_answers(replies: DataFrame) -> DataFrame:
     """Elements of 'predictions' of 2xx replies with a JSON object body."""
     v = J.parse(F.col("body"))
