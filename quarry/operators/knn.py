@@ -263,6 +263,7 @@ def kmeans_cells(
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
 
     spark = vectors.sparkSession
     ship_package(spark)
@@ -272,10 +273,12 @@ def kmeans_cells(
     if k == 0:
         return units.withColumn("cell", F.lit(None).cast("int")), np.zeros((0, 0))
     dim = len(units.select("unit").first()[0])
-    model = KMeans(k=k, seed=seed, maxIter=50 if fixed_point else 20, tol=1e-9, featuresCol="features").fit(
-        units.select(array_to_vector("unit").alias("features"))
-    )
-    centroids = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    features = units.select(array_to_vector("unit").alias("features"))
+    if k == 1:  # Spark ML fits two centres or more
+        centres = [features.select(Summarizer.mean(F.col("features"))).first()[0]]
+    else:
+        centres = KMeans(k=k, seed=seed, maxIter=50 if fixed_point else 20, tol=1e-9, featuresCol="features").fit(features).clusterCenters()
+    centroids = np.array([np.asarray(c, dtype=np.float64) for c in centres])
     assign_schema = T.StructType(
         [units.schema[key], T.StructField("cell", T.IntegerType()), T.StructField("dist", T.DoubleType()),
          T.StructField("unit", T.ArrayType(T.DoubleType()))]
@@ -312,22 +315,23 @@ def kmeans_cells(
 
 
 def nearest_cells(df: DataFrame, vec: str, centroids: np.ndarray, nprobe: int) -> DataFrame:
-    """Explode each row into its `nprobe` nearest cells by cosine to the centroids.
+    """Each row once for each of its `nprobe` nearest cells, by dot product with the centroids.
 
-    The centroid table is bounded by the number of cells times the width,
-    so it is passed to the expression as a literal.
+    Rows meet the centroids (cells x width numbers, sent to every task) in one matrix product
+    per Arrow batch.
     """
-    cents = F.array(*[F.array(*[F.lit(float(x)) for x in row]) for row in centroids])
-    v = F.transform(F.col(vec), lambda x: x.cast("double"))
-    dots = F.transform(
-        cents,
-        lambda cen, i: F.struct(
-            (-F.aggregate(F.zip_with(cen, v, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)).alias("d"),
-            i.alias("cell"),
-        ),
-    )
-    probes = F.slice(F.array_sort(dots), 1, nprobe)
-    return df.withColumn("_probe", F.explode(probes)).withColumn("cell", F.col("_probe.cell")).drop("_probe")
+    ship_package(df.sparkSession)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            near = np.argsort(-(_matrix(pdf[vec]) @ centroids.T), axis=1, kind="stable")[:, :nprobe]
+            out = pdf.iloc[np.repeat(np.arange(len(pdf)), near.shape[1])].reset_index(drop=True)
+            out["cell"] = near.ravel().astype(np.int32)
+            yield out
+
+    return df.mapInPandas(run, T.StructType([*df.schema.fields, T.StructField("cell", T.IntegerType())]))
 
 
 def ivf_join(
@@ -383,14 +387,19 @@ def ivf_join(
         if len(qdf) == 0 or len(cdf) == 0:
             return _empty_frame(out_schema)
         cdf = cdf.sort_values("_ck", kind="stable").reset_index(drop=True)
-        s = cosine_block(_matrix(qdf["_qv"]), _matrix(cdf["_cv"]))
-        rows, cols = local_top_k(s, k)
-        part = {name: qdf[name].to_numpy()[rows] for name in query_keys}
-        part[cand_key] = cdf["_ck"].to_numpy()[cols]
-        part["_raw"] = s[rows, cols]
-        for name in payload:
-            part[name] = cdf[name].to_numpy()[cols]
-        return pd.DataFrame(part)
+        cm, parts = _matrix(cdf["_cv"]), []
+        step = max(1, 4_000_000 // len(cdf))
+        for lo in range(0, len(qdf), step):
+            qpart = qdf.iloc[lo : lo + step]
+            s = cosine_block(_matrix(qpart["_qv"]), cm)
+            rows, cols = local_top_k(s, k)
+            part = {name: qpart[name].to_numpy()[rows] for name in query_keys}
+            part[cand_key] = cdf["_ck"].to_numpy()[cols]
+            part["_raw"] = s[rows, cols]
+            for name in payload:
+                part[name] = cdf[name].to_numpy()[cols]
+            parts.append(pd.DataFrame(part))
+        return pd.concat(parts, ignore_index=True)
 
     local = (
         q.groupBy("cell", "_sub", "_qb")

@@ -11,10 +11,11 @@ from quarry.defaults import ANSWER_K, INDEX_MODEL_ID, INDEX_WIDTH, PROBE_K, SNIP
 from quarry.functions.format import score_text
 from quarry.functions.text import left_chars
 from quarry.operators import index as ix
+from quarry.operators import search_store
 from quarry.operators.answering import QKEYS, index_questions, retrieve, retrieve_by_text
 from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks
 from quarry.operators.knn import ivf_join, kmeans_cells, knn_join, unit_vectors
-from quarry.session import load
+from quarry.session import load, new_work_dir
 from quarry.sources.requests import clean_questions
 
 
@@ -166,6 +167,20 @@ def ann_join(spark: SparkSession, folder: str, n_cells: int = 16, nprobe: int =
     return _ivf(spark, folder, n_cells, nprobe)
 
 
+def search_stored_index(spark: SparkSession, folder: str, path: str | None = None, built_to: int = 120, nprobe: int = 8) -> DataFrame:
+    """Four near passages per question from a stored search structure.
+
+    The structure is built from the syncs up to `built_to` unless `path` already holds one,
+    then takes in the entries of later syncs only.
+    """
+    entries = load(spark, folder, "index_entries")
+    path = path or new_work_dir(spark, "search-store")
+    search_store.build(entries.where(F.col("sync_id").cast("bigint") <= built_to), path)
+    search_store.update(entries, path)
+    questions = index_questions(load(spark, folder, "question_vectors"))
+    return search_store.search(questions, path, QKEYS, nprobe=nprobe).select(*QKEYS, "rank", "chunk_id", "score")
+
+
 def ivf_recall(spark: SparkSession, folder: str, n_cells: int = 16, probes: tuple[int, ...] = (1, 2, 4, 8, 16)) -> DataFrame:
     """Recall at 4 of the inverted file against exact search, with wall-clock timings.
 
