@@ -16,6 +16,12 @@ def test_nine_in_ten_of_the_exact_hits_are_found(spark, sf001, tmp_path):
     assert len(got & want) >= 0.9 * len(want)
 
 
+def test_approximate_join_finds_nine_in_ten_with_few_cells(spark, sf001):
+    got = {tuple(r) for r in retrieval.ann_join(spark, sf001, n_cells=16, nprobe=4).select(*QKEYS, "chunk_id").collect()}
+    want = {tuple(r) for r in retrieval.hits(spark, sf001).select(*QKEYS, "chunk_id").collect()}
+    assert len(got & want) >= 0.9 * len(want)
+
+
 def test_updates_replace_and_delete(spark, tmp_path):
     path = str(tmp_path / "store")
     first = [("a", "s", "m", 1, False, [1.0, 0.0]), ("b", "s", "m", 1, False, [0.0, 1.0]), ("c", "s", "m", 1, False, [0.9, 0.1]), ("z", "s", "m", 1, False, [0.0, 0.0])]
