@@ -29,8 +29,8 @@ from quarry.defaults import (
     TEMPERATURE,
 )
 from quarry.operators.embedding import HashingEmbedder
-from quarry.operators.index import embed_entries, searchable
-from quarry.functions.text import words
+from quarry.operators.index import entry_lifetimes, embed_entries, searchable
+from quarry.functions.text import words, sha256_hex
 from quarry.operators.knn import knn_join
 from quarry.session import materialize, ship_package
 
@@ -72,6 +72,25 @@ def retrieve(
     )
 
 
+def passages_behind(asked: DataFrame, entries: DataFrame, chunks: DataFrame, k: int = ANSWER_K) -> DataFrame:
+    """The passages that each question's search found when it was asked: (request_id, record_pos, passages).
+
+    `asked` holds the question vectors with model_id and sent_at.  Each is compared with the
+    entries of its own model, old models included, that the index held at that time.  The text is
+    that of any ingest whose hash the entry names; NULL where the chunk table has none.
+    """
+    space = F.concat_ws(":", "model_id", F.size("embedding"))
+    questions = asked.select(*QKEYS, "embedding", space.alias("space"), F.coalesce(F.unix_micros("sent_at"), F.lit(-(2**63))).alias("at"))
+    history = entry_lifetimes(entries).select("chunk_id", "source", "content_hash", "embedding", "since", "until", space.alias("space"))
+    hits = knn_join(questions, history, k, QKEYS, "chunk_id", cand_payload=["source", "content_hash"], space="space", asked_at="at")
+    hits = materialize(hits, "past-hits")
+    named = ["chunk_id", "content_hash"]
+    texts = chunks.select("chunk_id", sha256_hex("content").alias("content_hash"), "content")
+    texts = texts.join(hits.select(*named).distinct(), named, "left_semi").groupBy(*named).agg(F.min("content").alias("content"))
+    ranked = _ranked(hits.join(texts, named, "left"), QKEYS, "chunk_id", "source", "content")
+    return ranked.select(*QKEYS, F.transform("hits", lambda h: F.struct(h["chunk_id"], h["source"], h["content"])).alias("passages"))
+
+
 def retrieve_by_text(questions: DataFrame, current: DataFrame, k: int = ANSWER_K, keys: list[str] = QKEYS, embedder=None) -> DataFrame:
     """Top-k current chunks per question text (`query`), both embedded by the same model.
 

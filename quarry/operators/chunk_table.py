@@ -19,6 +19,8 @@ from quarry.defaults import (
     PREVIEW_ROWS,
 )
 from quarry.functions.text import has_word, left_chars, sha256_hex, word_count, words
+from quarry.operators.chunking import chunk_rows, chunk_text_column
+from quarry.session import materialize
 
 CHUNK_COLUMNS = ["chunk_id", "source", "content", "chunk_index", "ingested_at"]
 
@@ -250,3 +252,21 @@ def reingest_history(chunks: DataFrame) -> DataFrame:
             F.col("changed").cast("bigint"),
         )
     )
+
+
+def recut_chunks(chunks: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cut documents of older ingests anew, with the current window, from their chunks alone.
+
+    Returns (recut, kept, broken): the new chunks of old sources, the current
+    chunks of all other sources, and the old sources that stay as they are
+    because their chunks do not make up a whole document.  No word is lost,
+    added or moved.
+    """
+    latest = latest_ingest_rows(chunks)
+    old = latest.where(F.col("ingested_at") < F.lit(LEGACY_CHUNKING_UNTIL).cast("timestamp"))
+    docs = materialize(reassemble_documents(old).select("source", "text"), "old-documents")
+    recut = chunk_rows(chunk_text_column(docs, "text", keep=["source"]))
+    pick = F.min(F.struct("content", "chunk_index", "ingested_at"))
+    kept = latest.join(docs.select("source"), "source", "left_anti").groupBy("source", "chunk_id").agg(pick.alias("_c"))
+    broken = old.select("source").distinct().join(docs.select("source"), "source", "left_anti")
+    return recut, kept.select("chunk_id", "source", "_c.content", "_c.chunk_index", "_c.ingested_at"), broken

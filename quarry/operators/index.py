@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.defaults import INDEX_MODEL_ID, INDEX_WIDTH, STATE_PENDING, STATE_UP_TO_DATE
@@ -49,6 +49,19 @@ def live_index(entries: DataFrame, extra: list[str] | None = None) -> DataFrame:
     )
 
 
+def entry_lifetimes(entries: DataFrame) -> DataFrame:
+    """Every entry with the time in which a search could find it: `since` to before `until` (epoch microseconds).
+
+    An entry is found from its own sync until any later sync of its key, in order of sync_id,
+    has run.  Delete markers end the entries before them and are left out.
+    """
+    later = Window.partitionBy("chunk_id").orderBy(F.desc("sync_no")).rowsBetween(Window.unboundedPreceding, -1)
+    rows = entries.withColumn("sync_no", F.col("sync_id").cast("bigint")).dropDuplicates(["chunk_id", "sync_no"])
+    rows = rows.withColumn("since", F.unix_micros("synced_at"))
+    rows = rows.withColumn("until", F.coalesce(F.min("since").over(later), F.lit(2**63 - 1)))
+    return rows.where(~F.coalesce("deleted", F.lit(False)) & (F.col("since") < F.col("until"))).drop("sync_no")
+
+
 def searchable(live: DataFrame, model_id: str = INDEX_MODEL_ID, width: int = INDEX_WIDTH) -> DataFrame:
     """Live entries of one model and width: the candidates of a search."""
     return live.where((F.col("model_id") == model_id) & (F.size("embedding") == width))

@@ -60,6 +60,7 @@ def local_top_k(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
     Columns must already be in candidate-key order.  Every column tied with a
     row's k-th value is considered, so ties resolve by key, never by chance.
+    Pairs scored -inf are left out.
     """
     n_rows, n_cols = scores.shape
     if n_rows == 0 or n_cols == 0:
@@ -67,7 +68,7 @@ def local_top_k(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     r = np.round(scores, SCORE_DECIMALS)
     kk = min(k, n_cols)
     kth = np.partition(r, n_cols - kk, axis=1)[:, n_cols - kk]
-    rows, cols = np.nonzero(r >= kth[:, None])
+    rows, cols = np.nonzero((r >= kth[:, None]) & np.isfinite(r))
     order = np.lexsort((cols, -r[rows, cols], rows))
     rows, cols = rows[order], cols[order]
     first = np.searchsorted(rows, rows, side="left")
@@ -95,13 +96,20 @@ def knn_join(
     query_vec: str = "embedding",
     cand_vec: str = "embedding",
     exclude_self: bool = False,
-    query_block: int = 2048,
+    query_block: int = 20000,
     cand_block: int = 20000,
     blocks: tuple[int, int] | None = None,
     cand_payload: list[str] | None = None,
+    space: str | None = None,
+    asked_at: str | None = None,
 ) -> DataFrame:
     """Exact top-k candidates per query: query keys, rank (int), cand_key, score.
 
+    `space` names a column of both sides that must be equal, such as the
+    model behind the vectors; each space is compared on its own, so widths
+    may differ.  `asked_at` names a column of the queries (long); candidates
+    then count only from their `since` to just before their `until`.
+
     `cand_payload` names candidate columns (such as a source) carried to
     the hits, so they need no second pass over the candidates.
 
@@ -112,8 +120,11 @@ def knn_join(
     spark = queries.sparkSession
     ship_package(spark)
     payload = list(cand_payload or [])
-    q = queries.select(*query_keys, F.col(query_vec).alias("_qv"))
-    c = candidates.select(F.col(cand_key).alias("_ck"), F.col(cand_vec).alias("_cv"), *payload)
+    shared = F.lit("") if space is None else F.col(space)
+    times = [] if asked_at is None else [F.col("since").alias("_since"), F.col("until").alias("_until")]
+    asked = [] if asked_at is None else [F.col(asked_at).alias("_at")]
+    q = queries.select(*query_keys, F.col(query_vec).alias("_qv"), shared.alias("_space"), *asked).where("_space is not null")
+    c = candidates.select(F.col(cand_key).alias("_ck"), F.col(cand_vec).alias("_cv"), shared.alias("_space"), *times, *payload).where("_space is not null")
     if blocks is None:
         qb, cb = _block_counts(q, c, query_block, cand_block, spark.sparkContext.defaultParallelism)
     else:
@@ -153,10 +164,10 @@ def knn_join(
             s = cosine_block(_matrix(qpart["_qv"]), cm)
             if exclude_self:
                 s = np.where(qpart[first_key].to_numpy()[:, None] == ck[None, :], -np.inf, s)
+            if asked_at is not None:
+                at = qpart["_at"].to_numpy()[:, None]
+                s = np.where((cdf["_since"].to_numpy() <= at) & (at < cdf["_until"].to_numpy()), s, -np.inf)
             rows, cols = local_top_k(s, k)
-            if exclude_self:
-                ok = np.isfinite(s[rows, cols])
-                rows, cols = rows[ok], cols[ok]
             part = {name: qpart[name].to_numpy()[rows] for name in query_keys}
             part[cand_key] = ck[cols]
             part["_raw"] = s[rows, cols]
@@ -166,8 +177,8 @@ def knn_join(
         return pd.concat(parts, ignore_index=True) if parts else empty
 
     local = (
-        qx.groupBy("_qb", "_cb")
-        .cogroup(cx.groupBy("_qb", "_cb"))
+        qx.groupBy("_space", "_qb", "_cb")
+        .cogroup(cx.groupBy("_space", "_qb", "_cb"))
         .applyInPandas(score, out_schema)
     )
     return top_k_per_query(local, k, query_keys, cand_key, payload)

@@ -13,7 +13,7 @@ from quarry.operators import index as ix
 from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks
 from quarry.operators.conversations import waiting_conversations
 from quarry.session import load, materialize, new_work_dir
-from quarry.sources.requests import clean_questions, question_answers, validate_questions
+from quarry.sources.requests import answers_by_position, clean_questions, question_answers, request_records, unique_requests, validate_questions
 
 QKEYS = A.QKEYS
 
@@ -182,6 +182,18 @@ def replay_answers(spark: SparkSession, folder: str, generator_factory=None) ->
     return questions.select(*QKEYS, "query").join(delivered, QKEYS).join(new, QKEYS).withColumn("change", change)
 
 
+def trace_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages behind every past answer, from the index as it stood when the question was asked."""
+    requests = load(spark, folder, "ask_requests")
+    vectors = load(spark, folder, "question_vectors").select(*QKEYS, "model_id", "embedding").dropDuplicates(QKEYS)
+    asked = materialize(vectors.join(unique_requests(requests).select("request_id", "sent_at"), "request_id"), "asked")
+    passages = A.passages_behind(asked, load(spark, folder, "index_entries"), load(spark, folder, "doc_chunks"))
+    questions = asked.select(*QKEYS).join(request_records(requests).select(*QKEYS, "query"), QKEYS, "left")
+    answers = answers_by_position(questions, load(spark, folder, "endpoint_replies"))
+    none = F.array().cast("array<struct<chunk_id:string,source:string,content:string>>")
+    return answers.join(passages, QKEYS, "left").select(*QKEYS, "query", "answer", F.coalesce("passages", none).alias("passages"))
+
+
 def serve_requests(spark: SparkSession, folder: str, embedder=None, generator_factory=None) -> DataFrame:
     """Request bodies to response bodies: 400 with the reason, or 200 with one answer per record.
 
@@ -264,6 +276,7 @@ def chat_reply(spark: SparkSession, folder: str, embedder=None, generator_factor
 
 # ----- reference SQL (DuckDB dialect), used by the tests as oracles --------------
 
+from quarry.plans.logs import _REPLY, _REQ
 from quarry.plans.retrieval import _SCORED
 
 ASSEMBLE_CONTEXT_SQL = "WITH " + _SCORED + """
@@ -318,3 +331,37 @@ SELECT request_id, record_pos, CAST(length(prompt) AS BIGINT) AS n_chars,
        CAST(n_passages AS INTEGER) AS n_passages, CAST(length(context) AS BIGINT) AS context_chars
 FROM p
 """
+
+TRACE_ANSWERS_SQL = "WITH " + _REQ + ", " + _REPLY + """
+, firsts AS (
+  SELECT * FROM rep2 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, status_code, body) = 1
+), asked AS (
+  SELECT DISTINCT v.request_id, v.record_pos, v.model_id, CAST(v.embedding AS DOUBLE[]) AS q, r.sent_at
+  FROM question_vectors v JOIN req r USING (request_id)
+), then_live AS (
+  SELECT a.request_id, a.record_pos, a.model_id AS asked_model, a.q, e.chunk_id, e.source, e.content_hash, e.deleted, e.model_id,
+         CAST(e.embedding AS DOUBLE[]) AS e
+  FROM asked a JOIN index_entries e ON e.synced_at <= a.sent_at
+  QUALIFY row_number() OVER (PARTITION BY a.request_id, a.record_pos, e.chunk_id ORDER BY e.sync_id DESC) = 1
+), scored AS (
+  SELECT *, round(CASE WHEN list_dot_product(q, q) = 0 OR list_dot_product(e, e) = 0 THEN 0
+                  ELSE list_dot_product(q, e) / (sqrt(list_dot_product(q, q)) * sqrt(list_dot_product(e, e))) END, 6) AS score
+  FROM (SELECT * FROM then_live WHERE NOT deleted AND model_id = asked_model AND len(e) = len(q))
+), hits AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id, record_pos ORDER BY score DESC, chunk_id) AS rank
+  FROM scored QUALIFY rank <= 4
+), texts AS (
+  SELECT DISTINCT chunk_id, sha256(content) AS content_hash, content FROM doc_chunks
+), passages AS (
+  SELECT request_id, record_pos, list(struct_pack(chunk_id := h.chunk_id, source := h.source, content := t.content) ORDER BY rank) AS passages
+  FROM hits h LEFT JOIN texts t USING (chunk_id, content_hash) GROUP BY ALL
+), answers AS (
+  SELECT request_id, record_pos, CASE WHEN ok2 AND json_type(preds) = 'ARRAY' THEN json_extract(preds, '$[' || record_pos || ']') END AS a
+  FROM asked LEFT JOIN firsts USING (request_id)
+)
+SELECT request_id, record_pos,
+       CASE WHEN json_type(rec, '$."query"') = 'VARCHAR' THEN json_extract_string(rec, '$."query"') END AS query,
+       CASE WHEN json_type(a) = 'VARCHAR' THEN json_extract_string(a, '$') END AS answer,
+       coalesce(passages, []) AS passages
+FROM answers LEFT JOIN recs USING (request_id, record_pos) LEFT JOIN passages USING (request_id, record_pos)
+"""

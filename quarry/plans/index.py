@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from quarry.defaults import INDEX_MODEL_ID, INDEX_WIDTH
 from quarry.functions.text import sha256_hex
 from quarry.operators import index as ix
-from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks
+from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks, recut_chunks
 from quarry.operators.embedding import HashingEmbedder
+from quarry.plans.chunks import REASSEMBLE_DOCUMENTS_SQL
 from quarry.session import load, new_work_dir
 from quarry.sources.requests import clean_questions
 
@@ -157,6 +159,22 @@ def sync_vector_index(spark: SparkSession, folder: str, index_dir: str | None =
     return live.select("chunk_id", "source", "content_hash", "model_id", "sync_id", "embedding")
 
 
+def rechunk_documents(spark: SparkSession, folder: str, work_dir: str | None = None, embedder=None) -> DataFrame:
+    """Re-cut documents of older ingests to the current window, then bring the index in line.
+
+    Writes the new chunks to `<work_dir>/doc_chunks`, old sources that cannot be reassembled to
+    `<work_dir>/not_recut` and the sync to `<work_dir>/index`.  Returns all current chunks.
+    """
+    work = work_dir or new_work_dir(spark, "rechunk")
+    recut, kept, broken = recut_chunks(load(spark, folder, "doc_chunks").select(*CHUNK_COLUMNS))
+    table = os.path.join(work, "doc_chunks")
+    recut.withColumn("ingested_at", F.current_timestamp()).write.parquet(table)
+    broken.write.parquet(os.path.join(work, "not_recut"))
+    after = spark.read.parquet(table).withColumn("recut", F.lit(True)).unionByName(kept.withColumn("recut", F.lit(False)))
+    ix.sync_index(spark, after.drop("recut"), _entries(spark, folder), os.path.join(work, "index"), embedder)
+    return after.select("chunk_id", "source", "content", "chunk_index", "recut")
+
+
 # ----- reference SQL (DuckDB dialect), used by the tests as oracles --------------
 
 LATEST_INDEX_ENTRIES_SQL = """
@@ -245,3 +263,22 @@ SELECT cur_source AS source, count(*) AS n_chunks, count(*) FILTER (same) AS n_s
        count(*) FILTER (same) = count(*) AS fully_searchable
 FROM d WHERE is_cur GROUP BY cur_source
 """
+
+RECHUNK_DOCUMENTS_SQL = f"""
+WITH newest AS (
+  SELECT * FROM doc_chunks QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY source)
+), docs AS (
+  SELECT source, CASE WHEN text = '' THEN [] ELSE string_split(text, ' ') END AS w FROM ({REASSEMBLE_DOCUMENTS_SQL})
+  WHERE source IN (SELECT source FROM newest WHERE ingested_at < TIMESTAMPTZ '2026-02-01 00:00:00+00')
+), cuts AS (
+  SELECT source, w, unnest(range(0, greatest(1, len(w) - 100), 700)) AS start FROM docs WHERE len(w) > 0
+)
+SELECT source || '::' || (start // 700) AS chunk_id, source, array_to_string(w[start + 1 : start + 800], ' ') AS content,
+       CAST(start // 700 AS VARCHAR) AS chunk_index, true AS recut
+FROM cuts
+UNION ALL
+SELECT chunk_id, source, content, chunk_index, false FROM (
+  SELECT * FROM newest WHERE source NOT IN (SELECT source FROM docs)
+  QUALIFY row_number() OVER (PARTITION BY source, chunk_id ORDER BY content, chunk_index) = 1
+)
+"""

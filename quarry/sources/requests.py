@@ -222,17 +222,19 @@ def question_answers(requests: DataFrame, replies: DataFrame) -> DataFrame:
     The answer is the prediction at the record's own position, blank records counted; NULL
     without a 2xx JSON reply that holds a string there.
     """
+    return answers_by_position(clean_questions(requests).select("request_id", "record_pos", "sent_at", "query"), replies)
+
+
+def answers_by_position(questions: DataFrame, replies: DataFrame) -> DataFrame:
+    """Questions (request_id, record_pos, ...) with received_at, status_code and answer of the first reply."""
     firsts = first_replies(replies).select(
         "request_id",
         "received_at",
         "status_code",
         F.when(_is_2xx(F.col("status_code")), J.as_array(_predictions(F.col("body")))).alias("predictions"),
     )
-    return clean_questions(requests).join(firsts, "request_id", "left").select(
-        "request_id",
-        "record_pos",
-        "sent_at",
-        "query",
+    return questions.join(firsts, "request_id", "left").select(
+        *questions.columns,
         "received_at",
         F.col("status_code").cast("int").alias("status_code"),
         J.as_string(F.get("predictions", F.col("record_pos"))).alias("answer"),

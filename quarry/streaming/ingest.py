@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from quarry.defaults import CHUNK_OVERLAP, CHUNK_SIZE
 from quarry.operators.chunk_table import preview_chunks
 from quarry.operators.chunking import check_window, chunk_rows, chunk_text_column
-from quarry.sources.files import decoded_text, first_file_versions
+from quarry.sources.files import decoded_text, first_file_versions, readable_arrivals
 from quarry.streaming.common import batch_dir, committed_batches, run_to_completion
 
 SEEN_SCHEMA = "path string"
+VERSION_SCHEMA = "path string, modification_time timestamp, content_hash string, content binary"
 
 
 def ingest_batch(
@@ -49,6 +50,42 @@ def ingest_batch(
         fresh.unpersist()
 
 
+def ingest_edits_batch(
+    batch: DataFrame,
+    batch_id: int,
+    table_dir: str,
+    ledger_dir: str,
+    size: int = CHUNK_SIZE,
+    overlap: int = CHUNK_OVERLAP,
+    clock=None,
+) -> None:
+    """Like `ingest_batch`, but every version of a file (path and modification time) is ingested.
+
+    If one version arrives with differing contents, the greatest counts: a greater one is ingested
+    again, and `read_versions` passes over the chunks it replaces.
+    """
+    version = ["path", "modification_time"]
+    seen = committed_batches(batch.sparkSession, ledger_dir, batch_id, VERSION_SCHEMA)
+    arrived = readable_arrivals(batch).groupBy(*version).agg(F.max("content").alias("content"))
+    arrived = arrived.withColumn("content_hash", F.sha2("content", 256))
+    fresh = arrived.join(seen.select(*version, "content_hash"), [*version, "content_hash"], "left_anti").persist()
+    try:
+        rivals = seen.join(fresh.select(*version), version, "left_semi")
+        new = fresh
+        if not rivals.select("path").isEmpty():  # old contents are read only if a version came back changed
+            best = rivals.groupBy(*version).agg(F.max("content").alias("best"))
+            new = fresh.join(best, version, "left").where("best is null or content > best").drop("best")
+        docs = new.select(*version, decoded_text("content").alias("text"))
+        chunks = chunk_rows(chunk_text_column(docs, "text", size, overlap, keep=version), "path")
+        stamp = F.current_timestamp() if clock is None else clock
+        chunks.select(
+            "chunk_id", "source", "content", "chunk_index", F.col("modification_time").alias("modified_at"), stamp.alias("ingested_at")
+        ).write.mode("overwrite").parquet(batch_dir(table_dir, batch_id))
+        new.select(*version, "content_hash", "content").write.mode("overwrite").parquet(batch_dir(ledger_dir, batch_id))
+    finally:
+        fresh.unpersist()
+
+
 def start_ingest(
     arrivals: DataFrame,
     table_dir: str,
@@ -58,17 +95,21 @@ def start_ingest(
     overlap: int = CHUNK_OVERLAP,
     name: str | None = None,
     clock=None,
+    edits: bool = False,
 ):
     """Start the ingest stream over a streaming DataFrame of file arrivals.
 
+    With `edits`, later versions of a path are ingested too (see `read_versions`).
+
     `trigger` defaults to `{"availableNow": True}` (run until caught up, then
     stop); `{"processingTime": "5 minutes"}` runs it on a timer.
     """
     check_window(size, overlap)
     trigger = trigger or {"availableNow": True}
-    ledger = os.path.join(checkpoint_dir, "seen_paths")
+    ledger = os.path.join(checkpoint_dir, "seen_versions" if edits else "seen_paths")
+    apply = ingest_edits_batch if edits else ingest_batch
     writer = (
-        arrivals.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, table_dir, ledger, size, overlap, clock))
+        arrivals.writeStream.foreachBatch(lambda df, bid: apply(df, bid, table_dir, ledger, size, overlap, clock))
         .option("checkpointLocation", os.path.join(checkpoint_dir, "stream"))
         .trigger(**trigger)
     )
@@ -82,6 +123,17 @@ def read_chunk_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(table_dir).drop("batch_id")
 
 
+def read_versions(spark: SparkSession, table_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Chunks of every file version, written by an ingest with `edits`.
+
+    A path's current text is its version with the greatest modified_at, whatever the order of arrival.
+    """
+    ledger = spark.read.parquet(os.path.join(checkpoint_dir, "seen_versions"))
+    last = ledger.groupBy(F.col("path").alias("source"), F.col("modification_time").alias("modified_at")).agg(F.max("batch_id").alias("batch_id"))
+    table = spark.read.option("mergeSchema", "true").parquet(table_dir)
+    return table.join(last, ["source", "modified_at", "batch_id"], "left_semi").drop("batch_id")
+
+
 def ingest_until_caught_up(
     arrivals: DataFrame, table_dir: str, checkpoint_dir: str, timeout_s: float | None = None
 ) -> DataFrame:
