@@ -266,7 +266,6 @@ def recut_chunks(chunks: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     old = latest.where(F.col("ingested_at") < F.lit(LEGACY_CHUNKING_UNTIL).cast("timestamp"))
     docs = materialize(reassemble_documents(old).select("source", "text"), "old-documents")
     recut = chunk_rows(chunk_text_column(docs, "text", keep=["source"]))
-    pick = F.min(F.struct("content", "chunk_index", "ingested_at"))
-    kept = latest.join(docs.select("source"), "source", "left_anti").groupBy("source", "chunk_id").agg(pick.alias("_c"))
+    kept = current_chunks(latest.join(docs.select("source"), "source", "left_anti"))
     broken = old.select("source").distinct().join(docs.select("source"), "source", "left_anti")
-    return recut, kept.select("chunk_id", "source", "_c.content", "_c.chunk_index", "_c.ingested_at"), broken
+    return recut, kept, broken

@@ -171,7 +171,7 @@ def rechunk_documents(spark: SparkSession, folder: str, work_dir: str | None = N
     recut.withColumn("ingested_at", F.current_timestamp()).write.parquet(table)
     broken.write.parquet(os.path.join(work, "not_recut"))
     after = spark.read.parquet(table).withColumn("recut", F.lit(True)).unionByName(kept.withColumn("recut", F.lit(False)))
-    ix.sync_index(spark, after.drop("recut"), _entries(spark, folder), os.path.join(work, "index"), embedder)
+    ix.sync_index(spark, current_chunks(after.drop("recut")), _entries(spark, folder), os.path.join(work, "index"), embedder)
     return after.select("chunk_id", "source", "content", "chunk_index", "recut")
 
 
@@ -279,6 +279,6 @@ FROM cuts
 UNION ALL
 SELECT chunk_id, source, content, chunk_index, false FROM (
   SELECT * FROM newest WHERE source NOT IN (SELECT source FROM docs)
-  QUALIFY row_number() OVER (PARTITION BY source, chunk_id ORDER BY content, chunk_index) = 1
+  QUALIFY row_number() OVER (PARTITION BY chunk_id ORDER BY content, source, chunk_index) = 1
 )
 """
