@@ -9,8 +9,9 @@ from quarry.scratch import Scratch
 from quarry.session import load
 
 GENERALISE, REMOVE = 0.7, 0.9  # disclosed share of an entity's information
-MIN_CONTEXTS = 3
 
+_SURE = 3  # contexts from which a term's share beside an entity is taken as it is
+_Z = 1.96  # below that, the lower end of its 95 % interval counts
 _AROUND = 60  # characters on either side of an entity that count as its context
 
 # A match starts where its first run of characters does, or where the last match ended; runs are
@@ -60,8 +61,15 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0), F.lower))
 
 
-def revealing_terms(found: DataFrame, scratch: Scratch, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
-    """Terms that disclose an entity: (term, share), for entities in `min_contexts` different contexts.
+def _rate(together: str, contexts: str) -> Column:
+    """How probable a term is beside an entity; for terms met there once or twice, Wilson's lower bound."""
+    k, n = F.col(together), F.col(contexts)
+    low = (k + _Z**2 / 2 - _Z * F.sqrt(k * (n - k) / n + _Z**2 / 4)) / (n + _Z**2)
+    return F.when(k >= _SURE, k / n).otherwise(low)
+
+
+def revealing_terms(found: DataFrame, scratch: Scratch) -> DataFrame:
+    """Terms that disclose an entity: (term, share).
 
     An entity's information is -log2 of the share of documents that hold it.  A term discloses the
     part log2(p(term | entity) / p(term)): all of it if the term stands beside the entity and nowhere
@@ -73,19 +81,19 @@ def revealing_terms(found: DataFrame, scratch: Scratch, min_contexts: int = MIN_
         " ", F.substring("text", (low + 1).cast("int"), (F.col("e.start") - low).cast("int")), F.substring("text", (F.col("e.end") + 1).cast("int"), F.lit(_AROUND))
     )
     seen = scratch.keep(one.groupBy(F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"), around.alias("context")).agg(F.count("*").alias("copies")), "contexts")
-    held = seen.groupBy("entity").agg(F.count("*").alias("contexts"), F.sum("copies").alias("docs")).where(F.col("contexts") >= min_contexts)
+    held = seen.groupBy("entity").agg(F.count("*").alias("contexts"), F.sum("copies").alias("docs"))
     beside = seen.join(held, "entity").select("entity", "contexts", "docs", F.explode(_terms(F.col("context"))).alias("term"))
-    beside = scratch.keep(beside.groupBy("entity", "contexts", "docs", "term").agg(F.count("*").alias("together")).where(F.col("together") >= min_contexts), "beside")
+    beside = scratch.keep(beside.groupBy("entity", "contexts", "docs", "term").agg(F.count("*").alias("together")), "beside")
     # Counted before the join, so that common words cross it once.
     everywhere = found.select(F.explode(F.transform(_terms(F.col("text")), lambda t: F.xxhash64(t))).alias("term_key")).groupBy("term_key").agg(F.count("*").alias("df"))
     beside = beside.withColumn("term_key", F.xxhash64("term"))
     n = found.agg(F.count("*").alias("n"))
-    share = F.log2(F.col("together") / F.col("contexts") / F.col("df") * F.col("n")) / F.log2((F.col("n") + 1) / F.col("docs"))
+    share = F.log2(_rate("together", "contexts") / F.col("df") * F.col("n")) / F.log2((F.col("n") + 1) / F.col("docs"))
     rated = beside.join(everywhere, "term_key").join(F.broadcast(n), F.lit(True)).select("term", F.least(F.lit(1.0), share).alias("share"))
     return rated.groupBy("term").agg(F.max("share").alias("share")).where(F.col("share") >= GENERALISE)
 
 
-def sanitise(docs: DataFrame, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
+def sanitise(docs: DataFrame) -> DataFrame:
     """Personal data of every text, and the text without it: (doc_id, entities, terms, clean_text).
 
     Reads doc_id and text.  `entities` are the emails, IP addresses, card and phone numbers, each
@@ -99,7 +107,7 @@ def sanitise(docs: DataFrame, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "private-data")
     found = scratch.keep(find_entities(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).select("doc_id", F.xxhash64("text").alias("text_key"), "text", "entities"), "entities")
     none = F.expr(f"cast(array() as {_SPAN})")
-    terms = scratch.keep(revealing_terms(found, scratch, min_contexts), "terms")
+    terms = scratch.keep(revealing_terms(found, scratch), "terms")
     if terms.isEmpty():
         marked = found.withColumn("terms", none)
     else:

@@ -65,5 +65,14 @@ def test_terms_that_disclose_an_entity_go_too(documents):
     assert got[401].clean_text == "to [email]" and got[402].clean_text == ""
 
 
+def test_entities_of_one_or_two_documents_are_rated(documents):
+    rows = [(i, "the river walked slowly under a green house") for i in range(3000)]
+    rows += [(5000, "the river Quillon at q1@mail.example slowly"), (5001, "green Vantrix, v2@mail.example"), (5002, "a house, Vantrix: v2@mail.example"), (5003, "under vantrix")]
+    got = {r.doc_id: r.clean_text for r in sanitise(documents(rows)).collect()}
+    assert got[5000] == "the river Q. at [email] slowly"
+    assert [got[i] for i in (5001, 5002, 5003)] == ["green V., [email]", "a house, V.: [email]", "under v."]
+    assert got[0] == rows[0][1]
+
+
 def test_empty_table(documents):
     assert sanitise(documents([])).collect() == []
