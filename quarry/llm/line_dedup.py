@@ -1,4 +1,4 @@
-"""Remove lines that many sites repeat: menus, licences, signatures, syndicated passages."""
+"""Remove lines that many sites repeat, and passages that any two documents share."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from quarry.scratch import Scratch
 from quarry.session import load
 
 MIN_SITES = 3
+PASSAGE_WORDS = 50  # documents do not share longer lines by chance
 SKETCH_BITS = 10  # 2 ** 10 registers: a standard error of about 3 %
 NEAR = 0.15  # share of the threshold within which a sketch's estimate is checked exactly
 
@@ -22,6 +23,17 @@ def _hashes(text: Column) -> Column:
     return F.transform(_lines(text), lambda x: F.when(F.trim(x, F.lit(" \t\r")) == "", F.lit(0).cast("long")).otherwise(F.xxhash64(F.trim(x, F.lit(" \t\r")))))
 
 
+def _is_passage(line: Column) -> Column:
+    """Whether a line has more than `PASSAGE_WORDS` words; shorter ones are told by their length alone."""
+    return (F.length(line) > 2 * PASSAGE_WORDS) & (F.size(F.split(F.trim(line, F.lit(" \t\r")), r"\s+")) > PASSAGE_WORDS)
+
+
+def repeated_passages(lines: DataFrame) -> DataFrame:
+    """Hashes of lines that two or more documents hold, on whatever sites: (line, first_doc)."""
+    held = lines.groupBy("line").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count_if(F.col("doc_id").isNull()).alias("unnamed"))
+    return held.where("first_doc <> last_doc or first_doc is not null and unnamed > 0").select("line", "first_doc")
+
+
 def widespread_lines(lines: DataFrame, scratch: Scratch, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes of lines found on at least `min_sites` sites: (line, first_doc).
 
@@ -40,21 +52,21 @@ def widespread_lines(lines: DataFrame, scratch: Scratch, min_sites: int = MIN_SI
 
 
 def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Cut lines that stand on `min_sites` or more sites from all documents but the first.
+    """Cut lines that stand on `min_sites` or more sites, and repeated passages, from all documents but the first.
 
     Reads doc_id, text and source (the site).  Returns every row and column of `docs` with the
     shortened text and n_lines and n_removed (columns of these names are replaced).
 
-    Lines are compared without outer blanks; blank lines are never removed.  The document with
-    the least doc_id that holds a widespread line keeps it, so a text that was copied to many
-    sites survives once.  A null source counts as one site of its own, a null doc_id is later
+    A passage is a line of more than 50 words; it is cut if two documents hold it, be it on one
+    site.  Lines are compared without outer blanks; blank lines are never removed.  The document
+    with the least doc_id that holds such a line keeps it, so a copied text survives once.  A null source counts as one site of its own, a null doc_id is later
     than all others, a null text stays null.  Repeated rows are treated alike.
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
     text_key = F.xxhash64("text")
-    lines = docs.select("doc_id", text_key.alias("text_key"), F.coalesce("source", F.lit("")).alias("site"), F.explode(F.array_distinct(_hashes(F.col("text")))).alias("line"))
-    lines = scratch.keep(lines.where("line <> 0"), "lines")
-    wide = widespread_lines(lines, scratch, min_sites)
+    lines = docs.select("doc_id", text_key.alias("text_key"), F.coalesce("source", F.lit("")).alias("site"), F.explode(F.array_distinct(F.arrays_zip(_hashes(F.col("text")).alias("line"), F.transform(_lines(F.col("text")), _is_passage).alias("passage")))).alias("x"))
+    lines = scratch.keep(lines.select("doc_id", "text_key", "site", "x.line", "x.passage").where("line <> 0"), "lines")
+    wide = widespread_lines(lines.where("not passage"), scratch, min_sites).unionByName(repeated_passages(lines.where("passage")))
     cut = lines.join(wide, "line").where("doc_id is null and first_doc is not null or doc_id <> first_doc")
     cut = scratch.keep(cut.groupBy(F.col("doc_id").alias("cut_doc"), F.col("text_key").alias("cut_key")).agg(F.collect_set("line").alias("cut")), "cut")
 
@@ -72,5 +84,5 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> Data
 
 
 def documents_without_widespread_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that stand on three or more sites, save in their first document."""
+    """Every document without the lines of three or more sites and repeated passages, save in their first document."""
     return remove_widespread_lines(load(spark, folder, "documents"))

@@ -39,6 +39,13 @@ def test_near_the_threshold_sites_are_counted_exactly(documents):
     assert removed == sum(n - 1 for n in range(180, 221, 5) if n >= 200)
 
 
+def test_long_lines_of_two_documents_stay_once(documents):
+    passage, short = " ".join(f"w{i}" for i in range(51)), " ".join(f"w{i}" for i in range(50))
+    rows = [(1, f"{passage}\n{short}", "a"), (2, f"x\n {passage}\n{short}", "a"), (3, f"{short}\n{passage}\ny", "b"), (None, passage, "a"), (4, f"own {passage}", "a")]
+    got = {r.doc_id: r.text for r in remove_widespread_lines(documents(rows, SOURCE)).collect()}
+    assert got == {1: rows[0][1], 2: f"x\n{short}", 3: f"{short}\ny", None: "", 4: rows[4][1]}
+
+
 def test_odd_tables(documents):
     assert remove_widespread_lines(documents([], SOURCE)).collect() == []
     rows = [(None, "x", "a", 1), (2, "x", "b", 2), (2, "x", "b", 2), (3, "x\ny", "c", 3)]
