@@ -205,7 +205,7 @@ def _exact(similarity: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in arrays.sorted_groups(batches, "task"):
             ids, copies = table.column("set_id").to_numpy(), table.column("copies").to_numpy()
-            second, sizes = table.column("second").to_numpy(), table.column("size").to_numpy()
+            crossed, second, sizes = table.column("crossed").to_numpy(), table.column("second").to_numpy(), table.column("size").to_numpy()
             sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
             bounds = arrays.group_bounds(table.column("task").to_numpy())
             linked, low = np.zeros(len(ids), np.int64), np.arange(len(ids))
@@ -213,7 +213,7 @@ def _exact(similarity: float):
                 shared = _common(sets[lo:hi])
                 near = shared >= similarity * (sizes[lo:hi, None] + sizes[None, lo:hi] - shared) - 1e-3
                 np.fill_diagonal(near, False)
-                if second[lo:hi].any():  # two blocks: links within one block belong to another task
+                if crossed[lo]:  # two blocks, one of which may be empty: links within one block belong to another task
                     near &= second[lo:hi, None] != second[None, lo:hi]
                 linked[lo:hi] = near @ copies[lo:hi]
                 low[lo:hi] = lo + _components(near)
@@ -265,7 +265,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, target_reca
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select(
         F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
-        (F.col("block") > F.col("other")).alias("second"), "set_id", "copies", "size", "shingles",
+        (F.col("block") != F.col("other")).alias("crossed"), (F.col("block") > F.col("other")).alias("second"), "set_id", "copies", "size", "shingles",
     )
     exact = dealt.repartition("task").sortWithinPartitions("task").mapInArrow(_exact(similarity), "a long, b long, n long")
     exact = scratch.keep(exact, "exact")

@@ -54,6 +54,15 @@ def test_blocks_give_the_same_links(documents, monkeypatch):
     assert {tuple(r) for r in near_duplicates(documents(rows)).collect()} == brute_force(rows)
 
 
+def test_an_empty_block_adds_no_links(documents, monkeypatch):
+    import quarry.llm.near_duplicates as module
+
+    monkeypatch.setattr(module, "_BLOCK_SETS", 2)  # groups of three are dealt to two blocks
+    words = [f"w{i}" for i in range(100)]
+    rows = [(3 * g + k, " ".join([f"g{g}x{w}" for w in words] + [f"end{k}"])) for g in range(30) for k in range(3)]
+    assert {tuple(r) for r in near_duplicates(documents(rows)).collect()} == {(i, i - i % 3, 2) for i, _ in rows}
+
+
 def test_empty_table_and_repeated_rows(documents):
     assert near_duplicates(documents([])).collect() == []
     got = near_duplicates(documents([(1, "a b c"), (1, "a b c"), (2, "d"), (None, "d")])).collect()
