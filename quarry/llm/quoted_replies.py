@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.scratch import Scratch
@@ -28,14 +28,25 @@ def _lines(text: Column) -> Column:
 def link_quotations(messages: DataFrame, scratch: Scratch) -> DataFrame:
     """What each message answers: (message_id, reply_to), for messages that quote an earlier one.
 
-    A quoted line belongs to the first message of the same channel that wrote it.  The message whose
+    A quoted line belongs to the latest earlier message of the same channel that wrote it.  Of several,
+    those that quote what stands one level deeper come first, then those whose whole text is quoted.  The message whose
     lines make up most of the outermost quotation is the one answered; deeper quotations, which are of
     older messages, count only if the outer ones are unknown.
     """
-    lines = messages.select("channel", "message_id", F.explode("lines").alias("x")).where("x.hash is not null")
-    lines = lines.select("channel", "message_id", "x.level", "x.hash", "x.size")
-    origin = lines.where("level = 0").groupBy("channel", "hash").agg(F.min("message_id").alias("origin"))
-    quoted = lines.where("level > 0").join(origin, ["channel", "hash"]).where("origin < message_id")
+    levels = "array_distinct(transform(filter(lines, x -> x.hash is not null), x -> x.level))"
+    blocks = F.expr(f"map_from_entries(transform({levels}, l -> struct(l, xxhash64(transform(filter(lines, x -> x.level = l and x.hash is not null), x -> x.hash)))))")
+    lines = messages.select("channel", "message_id", blocks.alias("blocks"), F.explode("lines").alias("x")).where("x.hash is not null")
+    lines = lines.select(
+        "channel", "message_id", "x.level", "x.hash", "x.size", F.expr("try_element_at(blocks, x.level)").alias("block"), F.expr("try_element_at(blocks, x.level + 1)").alias("deeper")
+    )
+
+    def latest(*alike: str) -> Column:
+        earlier = Window.partitionBy("channel", "hash", *alike).orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+        return F.max(F.when(F.col("level") == 0, F.col("message_id"))).over(earlier)
+
+    known = F.col("deeper").isNotNull()
+    origin = F.coalesce(F.when(known, latest("deeper", "block")), F.when(known, latest("deeper")), latest("block"), latest())
+    quoted = lines.repartition("channel", "hash").withColumn("origin", origin).where("level > 0 and origin is not null")
     votes = quoted.groupBy("message_id", "level", "origin").agg(F.sum("size").alias("size"))
     best = F.max_by("origin", F.struct(-F.col("level"), "size", "origin"))
     return scratch.keep(votes.groupBy("message_id").agg(best.alias("reply_to")), "links")

@@ -36,6 +36,15 @@ def test_threads_of_nested_quotations(spark):
         assert got[i].text.startswith(f"Message {i} says:\nsomething") and ">" not in got[i].text
 
 
+def test_recurring_texts_are_told_apart(spark):
+    texts = [
+        "Coming?", "> Coming?\n\nYes.", "Hungry?", "> Hungry?\n\nYes.", "> > Coming?\n> Yes.\nGood", "> > Hungry?\n> Yes.\nFine", "> Yes.\nHm", "Coming?", "> Coming?\nNo",
+        "ok\nsure", "sure", "ok", "> ok\n> sure\nThen go",
+    ]
+    got = rebuilt(spark, [(i, "a", "user", t) for i, t in enumerate(texts, 1)])
+    assert [got[i].reply_to for i in range(1, 14)] == [None, 1, None, 3, 2, 4, 4, None, 8, None, None, None, 10]
+
+
 def test_partial_quotations_and_odd_rows(spark):
     rows = [
         (1, "a", "user", "First line\nSecond   LINE"), (2, "a", "assistant", ">second line\nYes"), (3, "a", "user", "> > second line\n> lost words\nAnd?"),
