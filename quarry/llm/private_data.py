@@ -12,7 +12,6 @@ GENERALISE, REMOVE = 0.7, 0.9  # disclosed share of an entity's information
 
 _SURE = 3  # contexts from which a term's share beside an entity is taken as it is
 _Z = 1.96  # below that, the lower end of its 95 % interval counts
-_AROUND = 60  # characters on either side of an entity that count as its context
 
 # A match starts where its first run of characters does, or where the last match ended; runs are
 # possessive.  Long runs are then read once, and matches are those of the plain patterns:
@@ -68,29 +67,32 @@ def _rate(together: str, contexts: str) -> Column:
     return F.when(k >= _SURE, k / n).otherwise(low)
 
 
+def _masked(spans: str, mask: str) -> Column:
+    """The text with each span s replaced by `mask`; of overlapping spans the first counts."""
+    step = f"if(s.start < a.at, a, struct(concat(a.done, substring(text, int(a.at + 1), int(s.start - a.at)), {mask}) as done, s.end as at))"
+    return F.expr(f"aggregate(array_sort({spans}), struct('' as done, 0L as at), (a, s) -> {step}, a -> concat(a.done, substring(text, int(a.at + 1))))")
+
+
 def revealing_terms(found: DataFrame, scratch: Scratch) -> DataFrame:
-    """Terms that disclose an entity: (term, share).
+    """Terms that disclose an entity: (term_key, share); the key is the term's hash.
 
     An entity's information is -log2 of the share of documents that hold it.  A term discloses the
-    part log2(p(term | entity) / p(term)): all of it if the term stands beside the entity and nowhere
-    else, none if it is as common elsewhere.  Equal contexts, as in copies, count once.
+    part log2(p(term | entity) / p(term)): all of it if the term stands in texts with the entity and nowhere
+    else, none if it is as common elsewhere.  A context is a whole text; equal texts count once.
     """
-    one = found.where(F.size("entities") > 0).select("text", F.explode("entities").alias("e"))
-    low = F.greatest(F.lit(0), F.col("e.start") - _AROUND)
-    around = F.concat_ws(
-        " ", F.substring("text", (low + 1).cast("int"), (F.col("e.start") - low).cast("int")), F.substring("text", (F.col("e.end") + 1).cast("int"), F.lit(_AROUND))
-    )
-    seen = scratch.keep(one.groupBy(F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"), around.alias("context")).agg(F.count("*").alias("copies")), "contexts")
+    owners = F.array_distinct(F.transform("entities", lambda e: F.xxhash64(e["kind"], F.lower(e["value"]))))
+    words = F.transform(_terms(_masked("entities", "' '")), lambda t: F.xxhash64(t))
+    holders = found.where(F.size("entities") > 0).select("text_key", owners.alias("owners"), words.alias("words"))
+    holders = scratch.keep(holders.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("owners").alias("owners"), F.first("words").alias("words")), "holders")
+    seen = holders.select("copies", "words", F.explode("owners").alias("entity"))
     held = seen.groupBy("entity").agg(F.count("*").alias("contexts"), F.sum("copies").alias("docs"))
-    beside = seen.join(held, "entity").select("entity", "contexts", "docs", F.explode(_terms(F.col("context"))).alias("term"))
-    beside = scratch.keep(beside.groupBy("entity", "contexts", "docs", "term").agg(F.count("*").alias("together")), "beside")
+    beside = seen.select("entity", F.explode("words").alias("term_key")).groupBy("entity", "term_key").agg(F.count("*").alias("together")).join(held, "entity")
     # Counted before the join, so that common words cross it once.
     everywhere = found.select(F.explode(F.transform(_terms(F.col("text")), lambda t: F.xxhash64(t))).alias("term_key")).groupBy("term_key").agg(F.count("*").alias("df"))
-    beside = beside.withColumn("term_key", F.xxhash64("term"))
     n = found.agg(F.count("*").alias("n"))
     share = F.log2(_rate("together", "contexts") / F.col("df") * F.col("n")) / F.log2((F.col("n") + 1) / F.col("docs"))
-    rated = beside.join(everywhere, "term_key").join(F.broadcast(n), F.lit(True)).select("term", F.least(F.lit(1.0), share).alias("share"))
-    return rated.groupBy("term").agg(F.max("share").alias("share")).where(F.col("share") >= GENERALISE)
+    rated = beside.join(everywhere, "term_key").join(F.broadcast(n), F.lit(True)).select("term_key", F.least(F.lit(1.0), share).alias("share"))
+    return rated.groupBy("term_key").agg(F.max("share").alias("share")).where(F.col("share") >= GENERALISE)
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
@@ -111,17 +113,15 @@ def sanitise(docs: DataFrame) -> DataFrame:
     if terms.isEmpty():
         marked = found.withColumn("terms", none)
     else:
-        own = found.select("text_key", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term").distinct()
+        own = found.select("text_key", F.explode(_terms(F.col("text"))).alias("term")).withColumn("term_key", F.xxhash64("term")).join(terms, "term_key").distinct()
         own = own.groupBy("text_key").agg(F.collect_list(F.struct("term", "share")).alias("own"))
         pattern = r"concat('(?iu)(?<!\\p{L})(?:', array_join(transform(own, o -> o.term), '|'), ')(?!\\p{L})')"
         located = _spans("text", "pattern", "'general'", "true", len(KINDS))
         removed = F.expr(f"transform(located, s -> if(exists(own, o -> o.term = lower(s.value) and o.share >= {REMOVE}), struct(s.start, s.rank, s.end, 'removed' as kind, s.value), s))")
         marked = found.join(own, "text_key", "left").withColumn("pattern", F.expr(pattern)).withColumn("located", F.when(F.col("own").isNotNull(), located))
         marked = marked.withColumn("terms", F.coalesce(removed, none))
-    spans = "array_sort(concat(entities, terms))"
     mask = "case s.kind when 'removed' then '' when 'general' then concat(left(s.value, 1), '.') else concat('[', s.kind, ']') end"
-    step = f"if(s.start < a.at, a, struct(concat(a.done, substring(text, int(a.at + 1), int(s.start - a.at)), {mask}) as done, s.end as at))"
-    clean = F.expr(f"aggregate({spans}, struct('' as done, 0L as at), (a, s) -> {step}, a -> concat(a.done, substring(text, int(a.at + 1))))")
+    clean = _masked("concat(entities, terms)", mask)
     return marked.select("doc_id", "entities", "terms", F.when(F.expr("size(entities) + size(terms) = 0"), F.col("text")).otherwise(clean).alias("clean_text"))
 
 

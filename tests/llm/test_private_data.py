@@ -74,5 +74,13 @@ def test_entities_of_one_or_two_documents_are_rated(documents):
     assert got[0] == rows[0][1]
 
 
+def test_terms_far_from_the_entity_are_rated(documents):
+    filler = "the river walked slowly under a green house\n" * 20
+    rows = [(i, filler) for i in range(3000)] + [(5000 + i, f"Zarquon {i}\n{filler}z@mail.example") for i in range(4)]
+    got = {r.doc_id: r.clean_text for r in sanitise(documents(rows)).collect()}
+    assert [got[5000 + i] for i in range(4)] == [f" {i}\n{filler}[email]" for i in range(4)]
+    assert got[0] == filler
+
+
 def test_empty_table(documents):
     assert sanitise(documents([])).collect() == []
