@@ -12,6 +12,7 @@ GENERALISE, REMOVE = 0.7, 0.9  # disclosed share of an entity's information
 
 _SURE = 3  # contexts from which a term's share beside an entity is taken as it is
 _Z = 1.96  # below that, the lower end of its 95 % interval counts
+_AROUND = 60  # characters on either side of an entity within which a single meeting counts
 
 # A match starts where its first run of characters does, or where the last match ended; runs are
 # possessive.  Long runs are then read once, and matches are those of the plain patterns:
@@ -79,14 +80,23 @@ def revealing_terms(found: DataFrame, scratch: Scratch) -> DataFrame:
     An entity's information is -log2 of the share of documents that hold it.  A term discloses the
     part log2(p(term | entity) / p(term)): all of it if the term stands in texts with the entity and nowhere
     else, none if it is as common elsewhere.  A context is a whole text; equal texts count once.
+    Every entity is rated; what one or two contexts suggest counts less, as it may be chance.  A
+    single text holds all its rare words as closely, so of those only the ones near the entity count.
     """
-    owners = F.array_distinct(F.transform("entities", lambda e: F.xxhash64(e["kind"], F.lower(e["value"]))))
+    key = lambda e: F.xxhash64(e["kind"], F.lower(e["value"]))
+    owners = F.array_distinct(F.transform("entities", key))
+    low = lambda e: F.greatest(F.lit(0), e["start"] - _AROUND)
+    around = lambda e: F.concat_ws(" ", F.col("text").substr((low(e) + 1).cast("int"), (e["start"] - low(e)).cast("int")), F.col("text").substr((e["end"] + 1).cast("int"), F.lit(_AROUND)))
+    near = F.flatten(F.transform("entities", lambda e: F.transform(_terms(around(e)), lambda t: F.struct(key(e).alias("entity"), F.xxhash64(t).alias("term_key")))))
     words = F.transform(_terms(_masked("entities", "' '")), lambda t: F.xxhash64(t))
-    holders = found.where(F.size("entities") > 0).select("text_key", owners.alias("owners"), words.alias("words"))
-    holders = scratch.keep(holders.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("owners").alias("owners"), F.first("words").alias("words")), "holders")
+    holders = found.where(F.size("entities") > 0).select("text_key", owners.alias("owners"), words.alias("words"), near.alias("near"))
+    holders = scratch.keep(holders.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("owners").alias("owners"), F.first("words").alias("words"), F.first("near").alias("near")), "holders")
     seen = holders.select("copies", "words", F.explode("owners").alias("entity"))
     held = seen.groupBy("entity").agg(F.count("*").alias("contexts"), F.sum("copies").alias("docs"))
-    beside = seen.select("entity", F.explode("words").alias("term_key")).groupBy("entity", "term_key").agg(F.count("*").alias("together")).join(held, "entity")
+    met = seen.select("entity", F.explode("words").alias("term_key"), F.lit(1).alias("met"))
+    met = met.unionByName(holders.select(F.explode("near").alias("x")).select("x.entity", "x.term_key", F.lit(0).alias("met")))
+    beside = met.groupBy("entity", "term_key").agg(F.sum("met").alias("together"), F.min("met").alias("far"))
+    beside = beside.where("together > 1 or together = 1 and far = 0").join(held, "entity")
     # Counted before the join, so that common words cross it once.
     everywhere = found.select(F.explode(F.transform(_terms(F.col("text")), lambda t: F.xxhash64(t))).alias("term_key")).groupBy("term_key").agg(F.count("*").alias("df"))
     n = found.agg(F.count("*").alias("n"))
