@@ -65,20 +65,36 @@ class Words(NamedTuple):
     hash: np.ndarray  # 64-bit hash of each word, in order
 
 
-def words(texts: pa.Array) -> Words:
-    """Every word of every text, hashed."""
-    raw, bounds = raw_text(texts)
-    if not len(raw):
-        return Words(np.zeros(0, np.int64), np.zeros(0, np.uint64))
-    inside = _WORD[raw]
+class Spans(NamedTuple):
+    doc: np.ndarray  # row of each word's text
+    start: np.ndarray  # first byte of each word among the bytes of all texts
+    end: np.ndarray
+
+
+def word_spans(raw: np.ndarray, bounds: np.ndarray, alphabet: np.ndarray = _WORD) -> Spans:
+    """Where the words of texts lie; `alphabet` tells for each of the 256 bytes whether words hold it."""
+    inside = alphabet[raw]
     before = np.concatenate(([False], inside[:-1]))
     before[bounds[:-1][bounds[:-1] < len(raw)]] = False
     after = np.concatenate((inside[1:], [False]))
     after[bounds[1:][bounds[1:] > 0] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    return Spans(np.searchsorted(bounds, starts, "right") - 1, starts, ends)
+
+
+def words(texts: pa.Array, alphabet: np.ndarray = _WORD) -> Words:
+    """Every word of every text, hashed."""
+    raw, bounds = raw_text(texts)
+    if not len(raw):
+        return Words(np.zeros(0, np.int64), np.zeros(0, np.uint64))
+    found = word_spans(raw, bounds, alphabet)
+    return Words(found.doc, hash_spans(raw, found))
+
+
+def hash_spans(raw: np.ndarray, found: Spans) -> np.ndarray:
+    """A 64-bit hash of each word, with A-Z as a-z."""
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_FOLDED[raw] * powers(_BASE, len(raw)), dtype=np.uint64)))
-    hashes = mix((sums[ends] - sums[starts]) * powers(pow(_BASE, -1, 2**64), len(raw) + 1)[starts])
-    return Words(np.searchsorted(bounds, starts, "right") - 1, hashes)
+    return mix((sums[found.end] - sums[found.start]) * powers(pow(_BASE, -1, 2**64), len(raw) + 1)[found.start])
 
 
 def shingles(found: Words, size: int) -> Words:

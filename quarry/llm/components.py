@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +42,14 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
+
+
+def least_linked(near: np.ndarray) -> np.ndarray:
+    """Least row of each row's component, from a boolean matrix of neighbours."""
+    label = np.arange(len(near))
+    while True:
+        low = np.minimum(label, np.where(near, label[None, :], len(near)).min(1))
+        low = low[low]
+        if (low == label).all():
+            return label
+        label = low

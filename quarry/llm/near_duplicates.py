@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import arrays
-from quarry.llm.components import components
+from quarry.llm.components import components, least_linked
 from quarry.scratch import Scratch
 from quarry.session import load, ship_package
 
@@ -96,17 +96,6 @@ def _matrix(tokens: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(tokens.to_pylist()), np.uint32).reshape(len(tokens), _TOKENS)
 
 
-def _components(near: np.ndarray) -> np.ndarray:
-    """Least row of each row's component, from a boolean matrix of neighbours."""
-    label = np.arange(len(near))
-    while True:
-        low = np.minimum(label, np.where(near, label[None, :], len(near)).min(1))
-        low = low[low]
-        if (low == label).all():
-            return label
-        label = low
-
-
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the sets of every small bucket by their sampled tokens; link what is alike."""
     for table in arrays.sorted_groups(batches, "path"):
@@ -119,7 +108,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
             if hi - lo > 2:
                 own = tokens[lo:hi]
-                low = _components((own[:, None, :] == own[None, :, :]).mean(2) >= _LOOSE)
+                low = least_linked((own[:, None, :] == own[None, :, :]).mean(2) >= _LOOSE)
                 moved = np.flatnonzero(low != np.arange(hi - lo))
                 a.append(ids[lo + moved])
                 b.append(ids[lo + low[moved]])
@@ -216,7 +205,7 @@ def _exact(similarity: float):
                 if crossed[lo]:  # two blocks, one of which may be empty: links within one block belong to another task
                     near &= second[lo:hi, None] != second[None, lo:hi]
                 linked[lo:hi] = near @ copies[lo:hi]
-                low[lo:hi] = lo + _components(near)
+                low[lo:hi] = lo + least_linked(near)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[low]), pa.array(linked)], names=["a", "b", "n"])
 
     return compare
