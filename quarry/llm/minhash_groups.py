@@ -255,7 +255,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     wanted = key_filter(groups.select("key", "key2", "least"))
     whole = docs.mapInArrow(_whole_sets(wanted), "key long, key2 long, size long, shingles binary")
     whole = whole.join(groups.select("key", "key2", F.col("node").alias("set_id"), "component"), ["key", "key2"]).dropDuplicates(["set_id"])
-    parts = components(_confirm(whole.select("set_id", "component", "size", "shingles"), scratch, percent), scratch)
+    whole = scratch.keep(whole.select("set_id", "component", "size", "shingles"), "shingles")
+    parts = components(_confirm(whole, scratch, percent), scratch)
 
     named = sets.select("key", "key2", "set_id", "least").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
