@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _CODES = np.arange(256)
 _UPPER = (_CODES >= 65) & (_CODES <= 90)

@@ -107,6 +107,14 @@ def _scanner(parts: list[dict[str, tuple[int, tuple[str, ...]]]]) -> Callable[[I
     return scan
 
 
+def _windows(benchmark: DataFrame, window: int) -> list[dict[str, tuple[int, tuple[str, ...]]]]:
+    benchmark = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), F.col("text").cast("binary").alias("text")).distinct()
+    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    if size > _MOST_BENCHMARK_BYTES:
+        raise ValueError(f"The test set holds {size} bytes of text; at most {_MOST_BENCHMARK_BYTES} can be sent to every task. Split it.")
+    return _patterns([(r.item_id, bytes(r.text)) for r in benchmark.collect()], window)
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Words of each document that lie in a passage of a test set.
 
@@ -122,13 +130,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     passages fill one automaton, or several of bounded size that scan each text in turn.
     """
     ship_package(docs.sparkSession)
-    benchmark = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), F.col("text").cast("binary").alias("text")).distinct()
-    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > _MOST_BENCHMARK_BYTES:
-        raise ValueError(f"The test set holds {size} bytes of text; at most {_MOST_BENCHMARK_BYTES} can be sent to every task. Split it.")
-    parts = _patterns([(r.item_id, bytes(r.text)) for r in benchmark.collect()], window)
     found = docs.select("doc_id", "text").mapInArrow(
-        _scanner(parts), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
+        _scanner(_windows(benchmark, window)),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
     )
     return found.withColumn("contaminated", F.expr(f"n_hit > 0 and {SHARE} * n_hit >= n_words"))
 
@@ -143,5 +147,14 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_benchmark_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, with all their columns; rows with a null doc_id stay."""
-    return docs.join(benchmark_passages(docs, benchmark).where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that are not contaminated, with all their columns; each row is judged by its own text."""
+    scan = _scanner(_windows(benchmark, WINDOW))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in arrays.slices(batches, "text", _SCAN_BYTES):
+            (found,) = scan(iter([rows]))
+            hit, words = (found.column(c).to_numpy() for c in ("n_hit", "n_words"))
+            yield rows.filter(pa.array((hit == 0) | (SHARE * hit < words)))
+
+    ship_package(docs.sparkSession)
+    return docs.mapInArrow(clean, docs.schema)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm import arrays
 from quarry.llm.components import components, least_linked
+from quarry.llm.key_filter import KeyFilter, as_unsigned, combined, key_filter
 from quarry.scratch import Scratch
 from quarry.session import load, ship_package
 
@@ -211,6 +213,16 @@ def _exact(similarity: float):
     return compare
 
 
+def _only(wanted: KeyFilter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows whose row_id may be wanted."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted(combined([as_unsigned(batch.column("row_id"))]))))
+
+    return work
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, target_recall: float = TARGET_RECALL) -> DataFrame:
     """Link documents whose sets of five-word shingles have a Jaccard similarity of `similarity`.
 
@@ -227,12 +239,22 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, target_reca
 
     Texts of equal words are one set and are never compared with each other: each links to all
     its copies.  Texts of under five words are one shingle.  Null texts and texts without words
-    link to nothing and are classes of their own.  A null doc_id gets links but names no class.
+    link to nothing and are classes of their own.  Rows are told apart whatever their doc_id; a null
+    doc_id gets links but names a class only if there is no other (class_id is then null).
     """
-    spark = docs.sparkSession
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("row_id", F.monotonically_increasing_id())
+    rows = scratch.keep(rows, "rows")
+    linked = rows.select("row_id", "doc_id").join(linked_rows(rows, scratch, similarity, target_recall), "row_id")
+    names = linked.groupBy("class_row").agg(F.min("doc_id").alias("class_id"))
+    return linked.join(names, "class_row").select("doc_id", "class_id", "n_links")
+
+
+def linked_rows(rows: DataFrame, scratch: Scratch, similarity: float = SIMILARITY, target_recall: float = TARGET_RECALL) -> DataFrame:
+    """The links of stored rows (row_id, unique, and text): (row_id, class_row, n_links)."""
+    spark = rows.sparkSession
     ship_package(spark)
-    scratch = Scratch(spark, "near-duplicates")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = rows.select(F.col("row_id").alias("doc_id"), "text")
     own = scratch.keep(docs.mapInArrow(_sketches, "doc_id long, key long, key2 long, tokens binary"), "sketches")
     sets = scratch.keep(
         own.where("key is not null and doc_id is not null").groupBy("key", "key2")
@@ -242,9 +264,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, target_reca
     loose = components(_candidate_links(sets, scratch, similarity, target_recall), scratch)
     loose = scratch.keep(loose.join(sets.select(F.col("set_id").alias("node"), "copies"), "node"), "candidates")
 
-    texts = docs.join(loose, F.col("doc_id") == F.col("node")).select("text", F.col("node").alias("set_id"), "component", "copies")
+    # Texts without candidates are left out before the join, so they are not shuffled.
+    texts = rows.select("row_id", "text").mapInArrow(_only(key_filter(loose.select("node"))), "row_id long, text string")
+    texts = texts.join(loose, F.col("row_id") == F.col("node")).select("text", F.col("node").alias("set_id"), "component", "copies")
     grams = scratch.keep(
-        texts.dropDuplicates(["set_id"]).mapInArrow(_shingle_sets, "set_id long, component long, copies long, size long, shingles binary"),
+        texts.mapInArrow(_shingle_sets, "set_id long, component long, copies long, size long, shingles binary"),
         "shingles",
     )
     blocks = grams.groupBy("component").agg(
@@ -267,7 +291,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, target_reca
         .select("key", "key2", F.coalesce("component", "set_id").alias("class_id"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
     return own.select("doc_id", "key", "key2").join(result, ["key", "key2"], "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        F.col("doc_id").alias("row_id"), F.coalesce("class_id", "doc_id").alias("class_row"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
@@ -277,9 +301,25 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates, and the one with the least doc_id of each class.
+    """The documents without near duplicates, and one row of each class: that with the least doc_id.
 
-    Rows with a null doc_id stay, since nothing names them.  All columns are kept.
+    All columns are kept.  Rows count one by one, so of repeated rows one stays, and rows without
+    a doc_id are judged like others (they come last).
     """
-    chosen = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.where("doc_id is not null").join(chosen, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
+    scratch = Scratch(docs.sparkSession, "one-of-each")
+    rows = scratch.keep(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    linked = linked_rows(rows.select("row_id", F.col("row.text").alias("text")), scratch)
+    classes = linked.join(rows.select("row_id", F.col("row.doc_id").alias("doc_id")), "row_id").withColumn("order", F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
+    classes = scratch.keep(classes.select("row_id", "class_row", "order"), "classes")
+    first = classes.groupBy("class_row").agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1")
+    gone = scratch.keep(classes.join(first, "class_row").where(F.col("order.row_id") != F.col("first.row_id")).select("row_id"), "gone")
+    # Only rows that may go meet the list of those that do.
+    suspected = key_filter(gone)
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(suspected(combined([as_unsigned(batch.column("row_id"))])))], names=[*batch.schema.names, "suspected"])
+
+    rows = rows.mapInArrow(marked, T.StructType([*rows.schema.fields, T.StructField("suspected", T.BooleanType())]))
+    stay = rows.where("not suspected").unionByName(rows.where("suspected").join(gone, "row_id", "left_anti").select(rows.columns))
+    return stay.select("row.*")

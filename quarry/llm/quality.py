@@ -20,6 +20,7 @@ ACCEPT = 0.7
 FOLDS = 3
 
 _BINS = 1000  # scores are calibrated on a grid, so what the driver holds is bounded
+_PRIOR = 0.01  # weight, in documents, of the overall share of good ones in each bin
 _STATISTICS = (
     "length", "upper", "digits", "ordinary punctuation", "other symbols", "blanks", "non-ASCII", "line length",
     "word length", "distinct words", "repeated neighbours", "distinct word pairs", "words in a line",
@@ -119,15 +120,20 @@ class QualityModel:
 
 
 def _isotonic(at: np.ndarray, good: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pool neighbouring bins until the share of good documents rises with the score."""
+    """Pool neighbouring bins until the share of good documents rises with the score.
+
+    Each bin is first given a good document in proportion to the whole, so that a share of a few is not
+    taken for certain; pooling comes last and keeps the shares in order.
+    """
     pools: list[list[float]] = []  # weighted sum of scores, good, all
+    good, n = good + _PRIOR * good.sum() / n.sum(), n + _PRIOR
     for x, g, c in zip(at, good, n, strict=True):
         pools.append([x * c, g, c])
         while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
     x, g, c = np.array(pools).T
-    return x / c, (g + 0.5 * (g > 0)) / (c + 0.5)
+    return x / c, g / c
 
 
 def fit(examples: DataFrame) -> QualityModel:
@@ -186,6 +192,13 @@ def _remainder(doc_id: str) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4
 
 
+def learned(stats: DataFrame, labels: DataFrame, scratch: Scratch) -> QualityModel:
+    """The model that the labelled ones among described documents (doc_id, stats) give."""
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("long").alias("quality"))
+    examples = stats.join(known, "doc_id").withColumn("fold", _remainder("doc_id")).where("fold <> 2")
+    return fit(scratch.keep(examples.select("stats", "quality", F.when(F.col("fold") == 3, 2).otherwise(F.col("fold")).cast("long").alias("fold")), "examples"))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A calibrated quality score for every document, learned from labelled ones.
 
@@ -199,9 +212,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "quality")
     stats = scratch.keep(describe(docs), "statistics")
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("long").alias("quality"))
-    examples = stats.join(known, "doc_id").withColumn("fold", _remainder("doc_id")).where("fold <> 2")
-    model = fit(scratch.keep(examples.select("stats", "quality", F.when(F.col("fold") == 3, 2).otherwise(F.col("fold")).cast("long").alias("fold")), "examples"))
+    model = learned(stats, labels, scratch)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,5 +228,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, with all their columns; rows with a null doc_id stay."""
-    return docs.join(quality_scores(docs, labels).where("predicted = 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that the classifier accepts, with all their columns.
+
+    Each row is judged by its own text, whatever its doc_id.  Texts are described once more as they
+    pass, which is cheaper than to join them with their scores.
+    """
+    scratch = Scratch(docs.sparkSession, "good-documents")
+    model = learned(scratch.keep(describe(docs), "statistics"), labels, scratch)
+
+    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in arrays.slices(batches, "text"):
+            yield part.filter(pa.array(model.score(statistics(part.column("text"))) >= ACCEPT))
+
+    return docs.mapInArrow(accepted, docs.schema)

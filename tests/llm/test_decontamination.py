@@ -71,7 +71,7 @@ def test_contaminated_documents_go(spark, documents, rows):
     kept = without_benchmark_documents(documents(docs, StructField("n_hit", StringType())), benchmark)
     assert kept.columns == ["doc_id", "text", "n_hit"]
     bad = {d for d, *_, c in brute_force([d[:2] for d in docs[:-1]], items) if c}
-    assert {r.doc_id for r in kept.collect()} == {d[0] for d in docs} - bad
+    assert {r.doc_id for r in kept.collect()} == {d[0] for d in docs[:-1]} - bad  # the one without an id is an item's text
 
 
 def test_empty_tables(spark, documents):

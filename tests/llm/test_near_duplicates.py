@@ -66,7 +66,7 @@ def test_an_empty_block_adds_no_links(documents, monkeypatch):
 def test_empty_table_and_repeated_rows(documents):
     assert near_duplicates(documents([])).collect() == []
     got = near_duplicates(documents([(1, "a b c"), (1, "a b c"), (2, "d"), (None, "d")])).collect()
-    assert sorted(map(tuple, got), key=str) == [(1, 1, 1), (1, 1, 1), (2, 2, 0), (None, 2, 0)]
+    assert sorted(map(tuple, got), key=str) == [(1, 1, 1), (1, 1, 1), (2, 2, 1), (None, 2, 1)]
 
 
 def test_one_document_of_each_class_stays(documents):
@@ -77,3 +77,12 @@ def test_one_document_of_each_class_stays(documents):
 
 def test_more_runs_for_more_recall():
     assert runs_needed(0.8, 0.5) < runs_needed(0.8, 0.98) < runs_needed(0.8, 0.9999)
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(documents):
+    a, b = "one two three four five six seven", "eight nine ten eleven twelve thirteen"
+    rows = [(1, a), (1, b), (2, b), (3, a), (None, "alone"), (None, "alone"), (4, None), (4, None)]
+    got = sorted(near_duplicates(documents(rows)).collect(), key=str)
+    assert sorted(map(tuple, got), key=str) == sorted([(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (None, None, 1), (None, None, 1), (4, 4, 0), (4, 4, 0)], key=str)
+    kept = sorted((tuple(r) for r in keep_one_of_each(documents(rows)).collect()), key=str)
+    assert kept == sorted([(1, a), (1, b), (None, "alone"), (4, None), (4, None)], key=str)
