@@ -6,6 +6,7 @@ Null texts count as empty.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -49,6 +50,14 @@ def raw_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
+def give_back() -> None:
+    """Return freed memory to the system: Python workers live on after a task, and keep what they once used."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose texts hold about `most` bytes, to bound memory."""
     for batch in batches:
@@ -58,6 +67,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, most: int = SLICE_BYTES
             end = max(row + 1, int(np.searchsorted(at, at[row] + most, "right")) - 1)
             yield batch.slice(row, end - row)
             row = end
+        give_back()
 
 
 class Words(NamedTuple):

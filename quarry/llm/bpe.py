@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import hashlib
 import json
 import os
 from collections import defaultdict
@@ -256,12 +257,26 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Encode and decode every text: (doc_id, n_tokens, ids_sha256, decoded_sha256)."""
-    return decode(encode(docs, tokenizer), tokenizer).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    """Encode and decode every text: (doc_id, n_tokens, ids_sha256, decoded_sha256).
+
+    One worker does both for a slice of text, so a task needs one tokenizer and passes on digests only.
+    """
+    ship_package(docs.sparkSession)
+    definition = docs.sparkSession.sparkContext.broadcast(_definition(tokenizer))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _loaded(definition.value)
+        for part in arrays.slices(batches, "text", _TEXT_BYTES):
+            ids, starts = bpe.encode([t or "" for t in part.column("text").to_pylist()])
+            texts = bpe.decode(ids.astype(np.int64), starts)
+            digests = [hashlib.sha256(",".join(map(str, ids[a:b].tolist())).encode()).hexdigest() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+            decoded = [hashlib.sha256(t.encode()).hexdigest() for t in texts.to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(np.diff(starts), pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    return docs.select("doc_id", "text").mapInArrow(work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def default_tokenizer() -> str:

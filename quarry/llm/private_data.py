@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 from quarry.scratch import Scratch
 from quarry.session import load
 
-GENERALISE, REMOVE = 0.7, 0.9  # disclosed share of an entity's information
-
-_SURE = 3  # contexts from which a term's share beside an entity is taken as it is
-_Z = 1.96  # below that, the lower end of its 95 % interval counts
-_AROUND = 60  # characters on either side of an entity within which a single meeting counts
+GENERALISE, REMOVE = 0.6, 0.15  # bits that are left to guess an entity from a term
 
 # A match starts where its first run of characters does, or where the last match ended; runs are
 # possessive.  Long runs are then read once, and matches are those of the plain patterns:
@@ -61,48 +57,34 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0), F.lower))
 
 
-def _rate(together: str, contexts: str) -> Column:
-    """How probable a term is beside an entity; for terms met there once or twice, Wilson's lower bound."""
-    k, n = F.col(together), F.col(contexts)
-    low = (k + _Z**2 / 2 - _Z * F.sqrt(k * (n - k) / n + _Z**2 / 4)) / (n + _Z**2)
-    return F.when(k >= _SURE, k / n).otherwise(low)
-
-
 def _masked(spans: str, mask: str) -> Column:
     """The text with each span s replaced by `mask`; of overlapping spans the first counts."""
     step = f"if(s.start < a.at, a, struct(concat(a.done, substring(text, int(a.at + 1), int(s.start - a.at)), {mask}) as done, s.end as at))"
     return F.expr(f"aggregate(array_sort({spans}), struct('' as done, 0L as at), (a, s) -> {step}, a -> concat(a.done, substring(text, int(a.at + 1))))")
 
 
-def revealing_terms(found: DataFrame, scratch: Scratch) -> DataFrame:
-    """Terms that disclose an entity: (term_key, share); the key is the term's hash.
+def revealing_terms(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Terms that disclose an entity: (term_key, bits); the key is the term's hash.
+
+    `docs` holds text (never null), text_key and entities.  `bits` is what is left to guess once the term is
+    known: -log2 of the share of the term's documents that hold the entity.  Documents without the term do not
+    matter, so the decision stays the same however large the corpus is.
 
-    An entity's information is -log2 of the share of documents that hold it.  A term discloses the
-    part log2(p(term | entity) / p(term)): all of it if the term stands in texts with the entity and nowhere
-    else, none if it is as common elsewhere.  A context is a whole text; equal texts count once.
-    Every entity is rated; what one or two contexts suggest counts less, as it may be chance.  A
-    single text holds all its rare words as closely, so of those only the ones near the entity count.
+    Evidence must come from more than one text, as any rare word of a single text would seem to reveal
+    what stands beside it.  Only a term that the address itself contains may rest on a single text.
     """
-    key = lambda e: F.xxhash64(e["kind"], F.lower(e["value"]))
-    owners = F.array_distinct(F.transform("entities", key))
-    low = lambda e: F.greatest(F.lit(0), e["start"] - _AROUND)
-    around = lambda e: F.concat_ws(" ", F.col("text").substr((low(e) + 1).cast("int"), (e["start"] - low(e)).cast("int")), F.col("text").substr((e["end"] + 1).cast("int"), F.lit(_AROUND)))
-    near = F.flatten(F.transform("entities", lambda e: F.transform(_terms(around(e)), lambda t: F.struct(key(e).alias("entity"), F.xxhash64(t).alias("term_key")))))
+    owners = F.array_distinct(F.transform("entities", lambda e: F.struct(F.xxhash64(e["kind"], F.lower(e["value"])).alias("entity"), F.lower(e["value"]).alias("value"))))
     words = F.transform(_terms(_masked("entities", "' '")), lambda t: F.xxhash64(t))
-    holders = found.where(F.size("entities") > 0).select("text_key", owners.alias("owners"), words.alias("words"), near.alias("near"))
-    holders = scratch.keep(holders.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("owners").alias("owners"), F.first("words").alias("words"), F.first("near").alias("near")), "holders")
-    seen = holders.select("copies", "words", F.explode("owners").alias("entity"))
-    held = seen.groupBy("entity").agg(F.count("*").alias("contexts"), F.sum("copies").alias("docs"))
-    met = seen.select("entity", F.explode("words").alias("term_key"), F.lit(1).alias("met"))
-    met = met.unionByName(holders.select(F.explode("near").alias("x")).select("x.entity", "x.term_key", F.lit(0).alias("met")))
-    beside = met.groupBy("entity", "term_key").agg(F.sum("met").alias("together"), F.min("met").alias("far"))
-    beside = beside.where("together > 1 or together = 1 and far = 0").join(held, "entity")
+    holders = docs.where(F.size("entities") > 0).select("text_key", owners.alias("owners"), words.alias("words"))
+    holders = scratch.keep(holders.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("owners").alias("owners"), F.first("words").alias("words")), "holders")
+    seen = holders.select("copies", "words", F.explode("owners").alias("x")).select("copies", "words", "x.entity", F.transform(_terms(F.col("x.value")), lambda t: F.xxhash64(t)).alias("inside"))
+    met = seen.select("copies", "entity", "inside", F.explode("words").alias("term_key"))
+    met = met.groupBy("entity", "term_key").agg(F.count("*").alias("texts"), F.sum("copies").alias("together"), F.max(F.array_contains("inside", F.col("term_key"))).alias("inside"))
+    best = met.where("texts > 1 or inside").groupBy("term_key").agg(F.max("together").alias("together"))
+    best = scratch.keep(best, "suspects")
     # Counted before the join, so that common words cross it once.
-    everywhere = found.select(F.explode(F.transform(_terms(F.col("text")), lambda t: F.xxhash64(t))).alias("term_key")).groupBy("term_key").agg(F.count("*").alias("df"))
-    n = found.agg(F.count("*").alias("n"))
-    share = F.log2(_rate("together", "contexts") / F.col("df") * F.col("n")) / F.log2((F.col("n") + 1) / F.col("docs"))
-    rated = beside.join(everywhere, "term_key").join(F.broadcast(n), F.lit(True)).select("term_key", F.least(F.lit(1.0), share).alias("share"))
-    return rated.groupBy("term_key").agg(F.max("share").alias("share")).where(F.col("share") >= GENERALISE)
+    everywhere = docs.select(F.explode(F.transform(_terms(F.col("text")), lambda t: F.xxhash64(t))).alias("term_key")).groupBy("term_key").agg(F.count("*").alias("df"))
+    return best.join(everywhere, "term_key").select("term_key", F.log2(F.col("df") / F.col("together")).alias("bits")).where(F.col("bits") <= GENERALISE)
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
@@ -110,24 +92,25 @@ def sanitise(docs: DataFrame) -> DataFrame:
 
     Reads doc_id and text.  `entities` are the emails, IP addresses, card and phone numbers, each
     kind from the left without overlap.  `terms` are words that the corpus ties to an entity so
-    closely that they disclose it even alone: from 0.7 of its information they are replaced by
-    their first letter (`general`), from 0.9 removed (`removed`), in every text.  In `clean_text`
+    closely that they disclose it even alone: if 0.6 bits or less are left to guess, they are replaced by
+    their first letter (`general`), from 0.15 bits removed (`removed`), in every text.  In `clean_text`
     entities are replaced by their kind in brackets; of overlapping spans the first counts.
 
     Null texts count as empty; repeated rows are treated alike.
     """
     scratch = Scratch(docs.sparkSession, "private-data")
-    found = scratch.keep(find_entities(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).select("doc_id", F.xxhash64("text").alias("text_key"), "text", "entities"), "entities")
+    # Entities are found again when texts are cleaned: cheaper than a second copy of all texts.
+    found = find_entities(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text")))
     none = F.expr(f"cast(array() as {_SPAN})")
     terms = scratch.keep(revealing_terms(found, scratch), "terms")
     if terms.isEmpty():
         marked = found.withColumn("terms", none)
     else:
         own = found.select("text_key", F.explode(_terms(F.col("text"))).alias("term")).withColumn("term_key", F.xxhash64("term")).join(terms, "term_key").distinct()
-        own = own.groupBy("text_key").agg(F.collect_list(F.struct("term", "share")).alias("own"))
+        own = scratch.keep(own.groupBy("text_key").agg(F.collect_list(F.struct("term", "bits")).alias("own")), "own-terms")
         pattern = r"concat('(?iu)(?<!\\p{L})(?:', array_join(transform(own, o -> o.term), '|'), ')(?!\\p{L})')"
         located = _spans("text", "pattern", "'general'", "true", len(KINDS))
-        removed = F.expr(f"transform(located, s -> if(exists(own, o -> o.term = lower(s.value) and o.share >= {REMOVE}), struct(s.start, s.rank, s.end, 'removed' as kind, s.value), s))")
+        removed = F.expr(f"transform(located, s -> if(exists(own, o -> o.term = lower(s.value) and o.bits <= {REMOVE}), struct(s.start, s.rank, s.end, 'removed' as kind, s.value), s))")
         marked = found.join(own, "text_key", "left").withColumn("pattern", F.expr(pattern)).withColumn("located", F.when(F.col("own").isNotNull(), located))
         marked = marked.withColumn("terms", F.coalesce(removed, none))
     mask = "case s.kind when 'removed' then '' when 'general' then concat(left(s.value, 1), '.') else concat('[', s.kind, ']') end"

@@ -69,7 +69,7 @@ def test_entities_of_one_or_two_documents_are_rated(documents):
     rows = [(i, "the river walked slowly under a green house") for i in range(3000)]
     rows += [(5000, "the river Quillon at q1@mail.example slowly"), (5001, "green Vantrix, v2@mail.example"), (5002, "a house, Vantrix: v2@mail.example"), (5003, "under vantrix")]
     got = {r.doc_id: r.clean_text for r in sanitise(documents(rows)).collect()}
-    assert got[5000] == "the river Q. at [email] slowly"
+    assert got[5000] == "the river Quillon at [email] slowly"  # a rare neighbour, met once
     assert [got[i] for i in (5001, 5002, 5003)] == ["green V., [email]", "a house, V.: [email]", "under v."]
     assert got[0] == rows[0][1]
 
@@ -82,5 +82,13 @@ def test_terms_far_from_the_entity_are_rated(documents):
     assert got[0] == filler
 
 
+def test_words_of_the_address_and_unrelated_documents(documents):
+    rows = [(1, "ask Zarquon Smith: zarquon@mail.example"), (2, "Vantrix, v@mail.example"), (3, "v@mail.example, says Vantrix"), (4, "mail mail"), (5, "the mail came")]
+    few = {r.doc_id: r.clean_text for r in sanitise(documents(rows)).collect()}
+    assert few == {1: "ask  Smith: [email]", 2: ", [email]", 3: "[email], says ", 4: "mail mail", 5: "the mail came"}
+    many = {r.doc_id: r.clean_text for r in sanitise(documents(rows + [(100 + i, f"river {i} house") for i in range(5000)])).collect()}
+    assert {i: many[i] for i in few} == few
+
+
 def test_empty_table(documents):
     assert sanitise(documents([])).collect() == []
