@@ -13,6 +13,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from quarry.session import ship_package
 
 SLICE_BYTES = 1_000_000
 
@@ -25,6 +28,19 @@ _BASE = 0x9E3779B97F4A7C15
 _POWERS = {b: np.ones(1, np.uint64) for b in (_BASE, pow(_BASE, -1, 2**64), 0xD6E8FEB86659FD93)}
 
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Let Python workers import this package, and send them 2,000 texts at a time unless the session says otherwise.
+
+    Spark's own 10,000 rows are meant for numbers; as many texts take up far more memory on both sides.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_ROWS) == "10000":
+        spark.conf.set(_BATCH_ROWS, "2000")
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
     if len(_POWERS[base]) < n:

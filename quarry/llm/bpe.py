@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import arrays
-from quarry.session import load, ship_package
+from quarry.session import load
 
 TOKENIZER = "byte_bpe_50k.json"
 
-_TEXT_BYTES = 5_000_000  # text whose distinct pieces are encoded together
+_TEXT_BYTES = 2_000_000  # text whose distinct pieces are encoded together
 _DECODED_IDS = 300_000  # tokens decoded together
 _BREAK = "\u2028"  # white space that hardly any text holds
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -220,7 +220,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     contents.  Null and empty texts have no tokens.  Strings of special tokens in a text become
     those tokens; none are added.
     """
-    ship_package(docs.sparkSession)
+    arrays.prepare(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(_definition(tokenizer))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,7 +234,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
     """The text of every list of token ids: all columns of `tokens`, and decoded. Null ids give an empty text."""
-    ship_package(tokens.sparkSession)
+    arrays.prepare(tokens.sparkSession)
     definition = tokens.sparkSession.sparkContext.broadcast(_definition(tokenizer))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +261,7 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     One worker does both for a slice of text, so a task needs one tokenizer and passes on digests only.
     """
-    ship_package(docs.sparkSession)
+    arrays.prepare(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(_definition(tokenizer))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

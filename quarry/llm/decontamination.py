@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import arrays
-from quarry.session import load, ship_package
+from quarry.session import load
 
 WINDOW = 13
 SHARE = 20  # a document is contaminated from one hit word in twenty
@@ -129,7 +129,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     Every task holds the test set, which is small by nature: over 64 MB it is refused.  Its
     passages fill one automaton, or several of bounded size that scan each text in turn.
     """
-    ship_package(docs.sparkSession)
+    arrays.prepare(docs.sparkSession)
     found = docs.select("doc_id", "text").mapInArrow(
         _scanner(_windows(benchmark, window)),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
@@ -156,5 +156,5 @@ def without_benchmark_documents(docs: DataFrame, benchmark: DataFrame) -> DataFr
             hit, words = (found.column(c).to_numpy() for c in ("n_hit", "n_words"))
             yield rows.filter(pa.array((hit == 0) | (SHARE * hit < words)))
 
-    ship_package(docs.sparkSession)
+    arrays.prepare(docs.sparkSession)
     return docs.mapInArrow(clean, docs.schema)

@@ -13,7 +13,7 @@ from quarry.llm import arrays
 from quarry.llm.components import components, least_linked
 from quarry.llm.key_filter import KeyFilter, as_unsigned, combined, key_filter
 from quarry.scratch import Scratch
-from quarry.session import load, ship_package
+from quarry.session import load
 
 SHINGLE_WORDS = 3
 PERCENT = 85  # sets are linked from this share of common shingles
@@ -242,7 +242,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     estimated, corrected for chance.  What may be alike is then compared by whole sets.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    arrays.prepare(spark)
     scratch = Scratch(spark, "minhash-groups")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     own = scratch.keep(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, key long, key2 long, signature binary, bands array<long>"), "sketches")

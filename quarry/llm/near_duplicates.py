@@ -15,7 +15,7 @@ from quarry.llm import arrays
 from quarry.llm.components import components, least_linked
 from quarry.llm.key_filter import KeyFilter, as_unsigned, combined, key_filter
 from quarry.scratch import Scratch
-from quarry.session import load, ship_package
+from quarry.session import load
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -253,7 +253,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, target_reca
 def linked_rows(rows: DataFrame, scratch: Scratch, similarity: float = SIMILARITY, target_recall: float = TARGET_RECALL) -> DataFrame:
     """The links of stored rows (row_id, unique, and text): (row_id, class_row, n_links)."""
     spark = rows.sparkSession
-    ship_package(spark)
+    arrays.prepare(spark)
     docs = rows.select(F.col("row_id").alias("doc_id"), "text")
     own = scratch.keep(docs.mapInArrow(_sketches, "doc_id long, key long, key2 long, tokens binary"), "sketches")
     sets = scratch.keep(

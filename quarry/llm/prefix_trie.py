@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quarry.llm import arrays
 from quarry.scratch import Scratch
-from quarry.session import ship_package
 
 _COLUMNS = 32  # columns of the padded matrix that are held at a time
 _SHARD_TURNS = 1_000_000
@@ -176,7 +175,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     million turns; a shard ends anywhere, also among equal conversations, and nodes on its edges are put
     together afterwards.  The numbers of one conversation (12 bytes a turn) must fit into a task.
     """
-    ship_package(turns.sparkSession)
+    arrays.prepare(turns.sparkSession)
     scratch = Scratch(turns.sparkSession, "prefix-trie")
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     turn = F.struct(F.col("turn").cast("long").alias("turn"), F.xxhash64(role, text).alias("id"), F.length(text).alias("tokens"))

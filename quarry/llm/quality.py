@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import arrays
 from quarry.scratch import Scratch
-from quarry.session import load, ship_package
+from quarry.session import load
 
 FEATURES = 192  # random Fourier features
 RIDGE = 1e-3  # penalty, as a share of the mean sum of squares of a feature
@@ -86,7 +86,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def describe(docs: DataFrame) -> DataFrame:
     """The statistics of every text: (doc_id, stats)."""
-    ship_package(docs.sparkSession)
+    arrays.prepare(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(_describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, stats array<double>")
 
 

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import arrays
-from quarry.session import load, ship_package
+from quarry.session import load
 
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
 
 _TEXT_BYTES = 12_000_000  # text whose distinct words share one trie
-_DEPTH = 32  # longer words are scored one by one
-_ROWS = 100_000  # words of a trie that are held at a time
+_DEPTH = 32  # characters of the words of the first trie; each further one holds words of up to twice as many
+_CELLS = 3_200_000  # characters of a trie's words that are held at a time
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -70,30 +70,33 @@ class Unigram:
         return best[-1][1]
 
     def counts(self, words: list[str]) -> np.ndarray:
-        """Tokens of every word; words of up to 32 characters share a trie of their prefixes."""
+        """Tokens of every word; words of up to 32, 64, 128 and so on characters share a trie of their prefixes."""
         out = np.zeros(len(words), np.int64)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        for i in np.flatnonzero(sizes > _DEPTH):
-            out[i] = self.count_one(words[i])
-        short = np.flatnonzero(sizes <= _DEPTH)
-        texts = np.array([words[i] for i in short], f"U{_DEPTH}")
-        order = np.argsort(texts)
-        for at in range(0, len(order), _ROWS):
-            part = order[at : at + _ROWS]
-            out[short[part]] = self._trie(texts[part], sizes[short[part]])
+        above, depth = -1, _DEPTH
+        while above < sizes.max(initial=0):
+            own = np.flatnonzero((sizes > above) & (sizes <= depth))
+            texts = np.array([words[i] for i in own], f"U{depth}")
+            order, rows = np.argsort(texts), max(1, _CELLS // depth)
+            for at in range(0, len(order), rows):
+                part = order[at : at + rows]
+                out[own[part]] = self._trie(texts[part], sizes[own[part]], depth)
+            above, depth = depth, 2 * depth
         return out
 
-    def _trie(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def _trie(self, words: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
         """Scores of all prefixes of sorted words, one depth of their trie after another.
 
         A node is a prefix; the first word that has it stands for it.  Its best score follows from
         its ancestors', so a prefix that many words share is scored once; a word's count is read
         where it ends.
         """
-        chars = words.view(np.uint32).reshape(len(words), _DEPTH)
+        chars = words.view(np.uint32).reshape(len(words), width)
         deep = int(sizes.max(initial=0))
         differ = np.ones((len(words), deep), bool)
-        differ[1:] = np.logical_or.accumulate(chars[1:, :deep] != chars[:-1, :deep], axis=1)
+        # Words are padded with NUL, which they may also hold: where the word before has ended, they differ.
+        ended = np.arange(deep) >= sizes[:-1, None]
+        differ[1:] = np.logical_or.accumulate((chars[1:, :deep] != chars[:-1, :deep]) | ended, axis=1)
         power = arrays.powers(_BASE, self.longest + 1)
         hashes = np.zeros((deep + 1, len(words)), np.uint64)
         node = np.zeros((deep + 1, len(words)), np.int32)
@@ -137,7 +140,7 @@ def count_tokens(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     with the piece that marks a word's start.  Each task scores the distinct words of about 12 MB of
     text together.  Null and blank texts have no tokens; repeated rows count alike.
     """
-    ship_package(docs.sparkSession)
+    arrays.prepare(docs.sparkSession)
     pieces = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,3 +74,8 @@ def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
 def test_calibration_rises_with_the_score():
     x, share = _isotonic(np.arange(6.0), np.array([0, 2, 1, 5, 4, 9.0]), np.full(6, 10.0))
     assert (np.diff(x) > 0).all() and (np.diff(share) >= 0).all()
+
+
+def test_calibration_of_bins_of_unequal_size_rises():
+    x, share = _isotonic(np.arange(4.0), np.array([0, 1, 51, 90.0]), np.array([30, 2, 100, 100.0]))
+    assert (np.diff(share) > 0).all() and abs(share[0]) < 0.01 and share[1] < share[2] < 1

@@ -45,3 +45,10 @@ def test_counts_of_documents(spark, documents, sf001):
     expected = [(i, len((t or "").split()), sum(model.count_one("▁" + w) for w in (t or "").split())) for i, t in rows]
     assert sorted(map(tuple, count_tokens(documents(rows), vocabulary).collect()), key=str) == sorted(expected, key=str)
     assert count_tokens(documents([]), vocabulary).collect() == []
+
+
+def test_words_of_any_length_and_with_nul_share_tries():
+    rng = random.Random(1)
+    model = Unigram(tuple(PIECES))
+    words = ["a", "a\x00", "a\x00", "a\x00b", "\x00", ""] + ["".join(rng.choices("aabb\x00", k=k)) for k in (31, 32, 33, 64, 65, 700, 10_000)]
+    assert model.counts(words).tolist() == [model.count_one(w) for w in words]
