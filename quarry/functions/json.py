@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -10,8 +10,12 @@ def parse(body) -> Column:
     """Variant of a JSON text; NULL when the text is not JSON.
 
     The parser stops after the first value, so the text must also parse inside an array and
-    inside an object, where anything that follows is an error.
+    inside an object, where anything that follows is an error.  Objects may repeat a key, as JSON
+    allows; the last value counts.  Spark refuses them by default, so the session is told to accept them.
     """
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col(body) if isinstance(body, str) else body
     in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))

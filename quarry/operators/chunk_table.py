@@ -149,18 +149,18 @@ def reassemble_documents(chunks: DataFrame, block: int = 1024) -> DataFrame:
     assembled by many tasks before its final row is built.
     """
     rows = latest_ingest_rows(chunks).distinct()
-    canonical = F.col("chunk_index").rlike("^(0|[1-9][0-9]*)$")
+    idx = F.col("chunk_index").try_cast("bigint")  # longer numbers are no index of any chunk
+    canonical = F.col("chunk_index").rlike("^(0|[1-9][0-9]*)$") & idx.isNotNull()
     shape = rows.groupBy("source").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("chunk_index").alias("n_idx"),
         F.sum(F.when(canonical, 0).otherwise(1)).alias("n_bad"),
-        F.min(F.when(canonical, F.col("chunk_index").cast("bigint"))).alias("lo"),
-        F.max(F.when(canonical, F.col("chunk_index").cast("bigint"))).alias("hi"),
+        F.min(F.when(canonical, idx)).alias("lo"),
+        F.max(F.when(canonical, idx)).alias("hi"),
     )
     good = shape.where(
         (F.col("n_bad") == 0) & (F.col("n") == F.col("n_idx")) & (F.col("lo") == 0) & (F.col("hi") == F.col("n") - 1)
     ).select("source", "n")
-    idx = F.col("chunk_index").cast("bigint")
     w = words("content")
     skip = F.when(idx == 0, F.lit(0)).otherwise(_overlap_for(F.col("ingested_at")))
     piece = F.slice(w, skip + 1, F.greatest(F.size(w) - skip, F.lit(0)))

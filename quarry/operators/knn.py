@@ -1,7 +1,10 @@
 """Nearest-neighbour joins over embedding columns.
 
-Exact search (`knn_join`) is a blocked similarity join.  Queries are hashed
-into QB blocks and candidates into CB blocks; every query block meets every
+Exact search (`knn_join`) measures the queries first.  If their vectors hold
+no more than 16 MB, every task gets them and scans its own candidates, which
+are not shuffled; only each task's top k are.
+
+Many queries make a blocked similarity join.  They are hashed into QB blocks and candidates into CB blocks; every query block meets every
 candidate block in one cogroup task, which scores the pair of blocks with a
 NumPy matrix product and keeps only each query's local top k.  A window
 then picks the global top k from at most k rows per query per candidate
@@ -30,6 +33,7 @@ from pyspark.sql import types as T
 from quarry.session import ship_package
 
 SCORE_DECIMALS = 6
+SMALL_QUERY_BYTES = 16_000_000  # queries of this size are sent to every task
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -87,6 +91,37 @@ def _block_counts(queries: DataFrame, candidates: DataFrame, query_block: int, c
     return qb, cb
 
 
+def _few_queries(queries: DataFrame) -> pd.DataFrame | None:
+    """The queries themselves if all their vectors hold no more than `SMALL_QUERY_BYTES`, else None."""
+    size = queries.agg(F.sum(F.size("_qv").cast("long") * 8 + 64)).first()[0] or 0
+    return queries.toPandas() if size <= SMALL_QUERY_BYTES else None
+
+
+def _scan(queries: pd.DataFrame, score, k: int, query_keys: list[str], cand_key: str):
+    """mapInPandas function: each task's own top k per query, while the candidates stay where they are."""
+    spaces = dict(list(queries.groupby("_space")))
+
+    def best(held: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(held, ignore_index=True)
+        rows = rows.assign(_order=-rows["_raw"].round(SCORE_DECIMALS)).sort_values(["_order", cand_key], kind="stable")
+        return rows.groupby(query_keys, sort=False).head(k).drop(columns="_order")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for pdf in batches:
+            for space, cdf in pdf.groupby("_space"):
+                if space in spaces:
+                    found = score(spaces[space], cdf)
+                    if len(found):
+                        held.append(found)
+            if sum(map(len, held)) > 4 * k * len(queries):
+                held = [best(held)]
+        if held:
+            yield best(held)
+
+    return run
+
+
 def knn_join(
     queries: DataFrame,
     candidates: DataFrame,
@@ -125,22 +160,7 @@ def knn_join(
     asked = [] if asked_at is None else [F.col(asked_at).alias("_at")]
     q = queries.select(*query_keys, F.col(query_vec).alias("_qv"), shared.alias("_space"), *asked).where("_space is not null")
     c = candidates.select(F.col(cand_key).alias("_ck"), F.col(cand_vec).alias("_cv"), shared.alias("_space"), *times, *payload).where("_space is not null")
-    if blocks is None:
-        qb, cb = _block_counts(q, c, query_block, cand_block, spark.sparkContext.defaultParallelism)
-    else:
-        qb, cb = blocks
-    # Block numbers are ints on both sides: equal keys of different types would hash
-    # to different partitions and never meet in the cogroup.
-    qx = q.select(
-        "*",
-        F.pmod(F.xxhash64(*query_keys), F.lit(qb)).cast("int").alias("_qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("_cb"),
-    )
-    cx = c.select(
-        "*",
-        F.pmod(F.xxhash64("_ck"), F.lit(cb)).cast("int").alias("_cb"),
-        F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"),
-    )
+    first_key = query_keys[0]
     key_fields = [queries.schema[name] for name in query_keys]
     cand_field = candidates.schema[cand_key]
     out_schema = T.StructType(
@@ -148,7 +168,6 @@ def knn_join(
         + [T.StructField(cand_key, cand_field.dataType), T.StructField("_raw", T.DoubleType())]
         + [T.StructField(name, candidates.schema[name].dataType) for name in payload]
     )
-    first_key = query_keys[0]
 
     def score(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         empty = _empty_frame(out_schema)
@@ -176,6 +195,26 @@ def knn_join(
             parts.append(pd.DataFrame(part))
         return pd.concat(parts, ignore_index=True) if parts else empty
 
+    few = None if blocks is not None else _few_queries(q)
+    if few is not None:
+        local = c.mapInPandas(_scan(few, score, k, query_keys, cand_key), out_schema)
+        return top_k_per_query(local, k, query_keys, cand_key, payload)
+    if blocks is None:
+        qb, cb = _block_counts(q, c, query_block, cand_block, spark.sparkContext.defaultParallelism)
+    else:
+        qb, cb = blocks
+    # Block numbers are ints on both sides: equal keys of different types would hash
+    # to different partitions and never meet in the cogroup.
+    qx = q.select(
+        "*",
+        F.pmod(F.xxhash64(*query_keys), F.lit(qb)).cast("int").alias("_qb"),
+        F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("_cb"),
+    )
+    cx = c.select(
+        "*",
+        F.pmod(F.xxhash64("_ck"), F.lit(cb)).cast("int").alias("_cb"),
+        F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"),
+    )
     local = (
         qx.groupBy("_space", "_qb", "_cb")
         .cogroup(cx.groupBy("_space", "_qb", "_cb"))

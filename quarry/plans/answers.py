@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.defaults import ANSWER_K, REFUSAL, UNEXPECTED_ERROR_PREFIX
 from quarry.functions.text import strip_ws, word_count
+from quarry.operators import answer_store
 from quarry.operators import answering as A
 from quarry.operators import index as ix
 from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks
@@ -130,6 +131,14 @@ def generate_answers(spark: SparkSession, folder: str, generator_factory=None) -
     return spark.read.parquet(out)
 
 
+def answer_from_store(spark: SparkSession, folder: str, path: str | None = None, model: str = "extractive", generator_factory=None) -> DataFrame:
+    """Every rendered prompt with its answer; prompts that the model has answered before are looked up in the store at `path`."""
+    questions, hits = _retrieval(spark, folder)
+    prompts = _prompts(questions, hits).select(*QKEYS, "prompt")
+    found = answer_store.answer_from_store(prompts, path or new_work_dir(spark, "answer-store"), model, generator_factory)
+    return found.select(*QKEYS, "prompt_hash", "result")
+
+
 def abstain(spark: SparkSession, folder: str, min_score: float | None = None, generator_factory=None) -> DataFrame:
     """Per question: whether it abstains (no hit at or above min_score) and its answer or the fixed refusal."""
     questions, hits = _retrieval(spark, folder)

@@ -125,9 +125,13 @@ def append_turns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_model_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest registered version of each model, versions compared as integers."""
+    """Newest registered version of each model, versions compared as integers of any length."""
     mv = load(spark, folder, "model_versions")
-    num = F.when(F.col("version").rlike(r"^[+-]?[0-9]+$"), F.col("version").cast("decimal(38,0)"))
+    digits = F.regexp_replace("version", "^[+-]?0*", "")
+    # More digits make a greater number; below zero everything is turned round.
+    positive = F.struct(F.when(digits == "", 0).otherwise(1).alias("sign"), F.length(digits).alias("size"), digits.alias("digits"))
+    negative = F.struct(F.lit(-1).alias("sign"), (-F.length(digits)).alias("size"), F.translate(digits, "0123456789", "9876543210").alias("digits"))
+    num = F.when(F.col("version").rlike(r"^[+-]?[0-9]+$"), F.when(F.startswith("version", F.lit("-")) & (digits != ""), negative).otherwise(positive))
     return (
         mv.where(num.isNotNull())
         .groupBy("model_name")

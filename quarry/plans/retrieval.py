@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from quarry.operators import index as ix
 from quarry.operators import search_store
 from quarry.operators.answering import QKEYS, index_questions, retrieve, retrieve_by_text
 from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks
-from quarry.operators.knn import ivf_join, kmeans_cells, knn_join, unit_vectors
-from quarry.session import load, new_work_dir
+from quarry.operators.knn import kmeans_cells, knn_join, unit_vectors
+from quarry.session import checkpoint_root, load, materialize, new_work_dir
 from quarry.sources.requests import clean_questions
 
 
@@ -146,28 +147,30 @@ def cluster_index_vectors(spark: SparkSession, folder: str, k: int = 16) -> Data
     return cells.join(F.broadcast(cent), "cell").select("chunk_id", "cell", "centroid")
 
 
-def _ivf(spark: SparkSession, folder: str, n_cells: int, nprobe: int, k: int = ANSWER_K, clustered=None):
-    questions, live, current = _inputs(spark, folder)
-    cells, centroids = clustered if clustered is not None else _cells(live, n_cells, fixed_point=False)
-    cands = ix.searchable(live).select("chunk_id", "source", "embedding")
-    cell_rows = cells.select("chunk_id", "cell").join(cands, "chunk_id")
-    h = ivf_join(
-        questions, cell_rows, centroids, k, QKEYS, "chunk_id", min(nprobe, len(centroids)), cand_payload=["source"]
-    )
-    return h.join(current.select("chunk_id", "content"), "chunk_id", "left").select(
-        *QKEYS, "rank", "chunk_id", "source", "content", "score"
-    )
+def search_store_of(spark: SparkSession, folder: str) -> str:
+    """The folder of the search structure that belongs to an index table as its files are now, built if it is absent.
+
+    Searches of the same index share it; a changed table gets another one.
+    """
+    entries = load(spark, folder, "index_entries")
+    files = entries.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(20,0)"))).first()[0]
+    path = os.path.join(checkpoint_root(spark), f"search-store-{state or 0}")
+    search_store.build(entries, path)
+    return path
 
 
-def ann_join(spark: SparkSession, folder: str, n_cells: int = 16, nprobe: int = 4) -> DataFrame:
-    """knn_join's answer from an inverted file over k-means cells, probing nprobe of them.
+def ann_join(spark: SparkSession, folder: str, path: str | None = None, nprobe: int | None = None) -> DataFrame:
+    """knn_join's answer from the stored search structure, reading only the cells near each question.
 
-    On the service's index vectors, 4 of 16 cells gave a recall at 4 of 99.9% (see ivf_recall).
+    `path` defaults to the structure of this index table, which the first search builds.
     """
-    return _ivf(spark, folder, n_cells, nprobe)
+    questions, _, current = _inputs(spark, folder)
+    found = search_store.search(questions, path or search_store_of(spark, folder), QKEYS, nprobe=nprobe)
+    return found.join(current.select("chunk_id", "content"), "chunk_id", "left").select(*QKEYS, "rank", "chunk_id", "source", "content", "score")
 
 
-def search_stored_index(spark: SparkSession, folder: str, path: str | None = None, built_to: int = 120, nprobe: int = 8) -> DataFrame:
+def search_stored_index(spark: SparkSession, folder: str, path: str | None = None, built_to: int = 120, nprobe: int | None = None) -> DataFrame:
     """Four near passages per question from a stored search structure.
 
     The structure is built from the syncs up to `built_to` unless `path` already holds one,
@@ -181,37 +184,32 @@ def search_stored_index(spark: SparkSession, folder: str, path: str | None = Non
     return search_store.search(questions, path, QKEYS, nprobe=nprobe).select(*QKEYS, "rank", "chunk_id", "score")
 
 
-def ivf_recall(spark: SparkSession, folder: str, n_cells: int = 16, probes: tuple[int, ...] = (1, 2, 4, 8, 16)) -> DataFrame:
-    """Recall at 4 of the inverted file against exact search, with wall-clock timings.
+def ivf_recall(spark: SparkSession, folder: str, path: str | None = None, probes: tuple[int, ...] = (1, 2, 4, 8, 16)) -> DataFrame:
+    """Recall at 4 of the stored search structure against exact search, with wall-clock timings.
 
-    Timings are measured by materialising each result (a count), so they
-    include the scan of the tables.
+    One row for each way of searching (`cells`, `codes`, `bounds`) and number of probed cells.  Timings are
+    measured by counting each result, so they include the scan of the tables.
     """
-    exact = hits(spark, folder).select(*QKEYS, "chunk_id").persist()
-    t0 = time.perf_counter()
+    questions, live, _ = _inputs(spark, folder)
+    started = time.perf_counter()
+    path = path or search_store_of(spark, folder)
+    build_s = time.perf_counter() - started
+
+    def timed(found: DataFrame) -> tuple[DataFrame, float]:
+        started = time.perf_counter()
+        return materialize(found.select(*QKEYS, "chunk_id"), "recall"), time.perf_counter() - started
+
+    exact, exact_s = timed(knn_join(questions, ix.searchable(live), ANSWER_K, QKEYS, "chunk_id"))
     n_exact = exact.count()
-    exact_s = time.perf_counter() - t0
-    _, live, _ = _inputs(spark, folder)
-    t0 = time.perf_counter()
-    cells, centroids = _cells(live, n_cells, fixed_point=False)
-    cells = cells.persist()
-    cells.count()
-    cluster_s = time.perf_counter() - t0
     rows = []
-    for p in probes:
-        approx = _ivf(spark, folder, n_cells, p, clustered=(cells, centroids)).select(*QKEYS, "chunk_id").persist()
-        t0 = time.perf_counter()
-        approx.count()
-        approx_s = time.perf_counter() - t0
-        found = approx.join(exact, [*QKEYS, "chunk_id"], "left_semi").count()
-        rows.append((n_cells, p, n_exact, found, found / n_exact if n_exact else None, exact_s, approx_s, cluster_s))
-        approx.unpersist()
-    exact.unpersist()
-    cells.unpersist()
+    for name, search in (("cells", search_store.search), ("codes", search_store.search_codes), ("bounds", search_store.search_exactly)):
+        for nprobe in probes if name != "bounds" else probes[:1]:
+            found, seconds = timed(search(questions, path, QKEYS, nprobe=nprobe))
+            n_found = found.join(exact, [*QKEYS, "chunk_id"], "left_semi").count()
+            rows.append((name, nprobe, n_exact, n_found, n_found / n_exact if n_exact else None, exact_s, seconds, build_s))
     return spark.createDataFrame(
         rows,
-        "n_cells int, nprobe int, n_exact bigint, n_found bigint, recall_at_4 double, "
-        "exact_seconds double, approx_seconds double, cluster_seconds double",
+        "search string, nprobe int, n_exact bigint, n_found bigint, recall_at_4 double, exact_seconds double, search_seconds double, build_seconds double",
     )
 
 

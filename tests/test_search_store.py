@@ -1,7 +1,12 @@
 """The stored search structure against exact search, and through updates. Small vectors are made up for the test."""
 
-from quarry.operators import search_store
+import re
+
+import numpy as np
+
+from quarry.operators import knn, search_store
 from quarry.operators.answering import QKEYS
+from quarry.operators.knn import knn_join
 from quarry.plans import retrieval
 
 SCHEMA = "chunk_id string, source string, model_id string, sync_id long, deleted boolean, embedding array<float>"
@@ -11,13 +16,13 @@ def test_nine_in_ten_of_the_exact_hits_are_found(spark, sf001, tmp_path):
     path = str(tmp_path / "store")
     got = {tuple(r[c] for c in [*QKEYS, "chunk_id", "score"]) for r in retrieval.search_stored_index(spark, sf001, path).collect()}
     want = {tuple(r[c] for c in [*QKEYS, "chunk_id", "score"]) for r in retrieval.hits(spark, sf001).collect()}
-    assert len(search_store._centroids(spark, path)) > 8
+    assert len(search_store.read_cells(spark, path).centres) > 8
     assert len({g[:3] for g in got}) == len(got) == len(want)
     assert len(got & want) >= 0.9 * len(want)
 
 
-def test_approximate_join_finds_nine_in_ten_with_few_cells(spark, sf001):
-    got = {tuple(r) for r in retrieval.ann_join(spark, sf001, n_cells=16, nprobe=4).select(*QKEYS, "chunk_id").collect()}
+def test_approximate_join_finds_nine_in_ten(spark, sf001):
+    got = {tuple(r) for r in retrieval.ann_join(spark, sf001).select(*QKEYS, "chunk_id").collect()}
     want = {tuple(r) for r in retrieval.hits(spark, sf001).select(*QKEYS, "chunk_id").collect()}
     assert len(got & want) >= 0.9 * len(want)
 
@@ -46,3 +51,76 @@ def test_an_empty_history_finds_nothing(spark, tmp_path):
     search_store.build(spark.createDataFrame([], SCHEMA), path, "m", 2)
     questions = spark.createDataFrame([(1, [1.0, 0.0])], "q long, embedding array<float>")
     assert search_store.search(questions, path, ["q"]).count() == 0
+
+
+def clustered(spark, n, width, seed):
+    """Vectors made up for the test: around a few directions, with zero vectors and exact ties among them."""
+    rng = np.random.default_rng(seed)
+    centres = rng.normal(size=(12, width))
+    vectors = centres[rng.integers(0, 12, n)] + rng.normal(size=(n, width)) * 0.15
+    vectors[::97] = 0
+    vectors[5::50] = vectors[5]
+    return vectors.astype(np.float32).tolist()
+
+
+def store_and_questions(spark, path, width=24):
+    rows = [(f"c{i:05}", "s", "m", 1, False, v) for i, v in enumerate(clustered(spark, 3000, width, 1))]
+    entries = spark.createDataFrame(rows, SCHEMA)
+    search_store.build(entries, path, "m", width)
+    questions = spark.createDataFrame(list(enumerate(clustered(spark, 120, width, 1))), "q long, embedding array<float>")
+    return entries, questions
+
+
+def hits(df):
+    return sorted((r.q, r["rank"], r.chunk_id, r.score) for r in df.collect())
+
+
+def test_exact_search_equals_full_comparison_and_skips_cells(spark, tmp_path):
+    path = str(tmp_path / "store")
+    entries, questions = store_and_questions(spark, path)
+    want = hits(knn_join(questions, entries, 4, ["q"], "chunk_id"))
+    assert hits(search_store.search_exactly(questions, path, ["q"])) == want
+    cells = search_store.read_cells(spark, path)
+    marks = questions.where("q % 97 <> 0").join(spark.createDataFrame([(q, s) for q, r, _, s in want if r == 4], "q long, mark double"), "q")
+    left = search_store.cells_left(marks, cells, 2).count()
+    assert left < 0.5 * marks.count() * len(cells.centres)
+
+
+def test_codes_find_nine_in_ten_and_read_few_vectors(spark, tmp_path):
+    path = str(tmp_path / "store")
+    entries, questions = store_and_questions(spark, path)
+    questions = questions.where("q % 97 <> 0")
+    want = {h[:1] + h[3:] for h in hits(knn_join(questions, entries, 4, ["q"], "chunk_id"))}
+    got = {h[:1] + h[3:] for h in hits(search_store.search_codes(questions, path, ["q"]))}
+    assert len(got & want) >= 0.9 * len(want)
+
+
+def test_searches_read_only_the_cells_they_probe(spark, tmp_path):
+    path = str(tmp_path / "store")
+    _, questions = store_and_questions(spark, path)
+    plan = search_store.search(questions.limit(1), path, ["q"], nprobe=1)._jdf.queryExecution().toString()
+    filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
+    assert filters and all("cell#" in f and "gone#" in f for f in filters)
+    assert "FlatMapCoGroupsInPandas" not in plan  # the question goes to the vectors, which are not shuffled
+
+
+def test_every_search_follows_updates(spark, tmp_path):
+    path = str(tmp_path / "store")
+    entries, questions = store_and_questions(spark, path)
+    changed = [(f"c{i:05}", "s", "m", 2, i % 2 == 0, None if i % 2 == 0 else v) for i, v in enumerate(clustered(spark, 600, 24, 9))]
+    everything = entries.unionByName(spark.createDataFrame(changed, SCHEMA))
+    assert search_store.update(everything, path)
+    live = everything.where("sync_id = 2 or chunk_id >= 'c00600'").where("not deleted")
+    want = hits(knn_join(questions, live, 4, ["q"], "chunk_id"))
+    assert hits(search_store.search_exactly(questions, path, ["q"])) == want
+    alive = {r.chunk_id for r in live.select("chunk_id").collect()}
+    assert {h[2] for h in hits(search_store.search_codes(questions, path, ["q"]))} <= alive
+
+
+def test_many_questions_and_few_give_the_same_hits(spark, monkeypatch):
+    rows = clustered(spark, 500, 8, 3)
+    questions = spark.createDataFrame(list(enumerate(rows[:90])), "q long, embedding array<float>")
+    candidates = spark.createDataFrame([(f"c{i}", v) for i, v in enumerate(rows)], "chunk_id string, embedding array<float>").repartition(5)
+    few = hits(knn_join(questions, candidates, 4, ["q"], "chunk_id"))
+    monkeypatch.setattr(knn, "SMALL_QUERY_BYTES", 0)
+    assert hits(knn_join(questions, candidates, 4, ["q"], "chunk_id")) == few
