@@ -53,7 +53,7 @@ class Unigram:
     def _hash(piece: str) -> int:
         value = 0
         for c in piece:
-            value = (value * _BASE + ord(c)) % 2**64
+            value = (value * _BASE + ord(c) + 1) % 2**64  # NUL counts too
         return value
 
     def count_one(self, word: str) -> int:
@@ -104,7 +104,7 @@ class Unigram:
         out = np.zeros(len(words), np.int64)
         for depth in range(1, deep + 1):
             char = chars[:, depth - 1]
-            hashes[depth] = hashes[depth - 1] * np.uint64(_BASE) + char
+            hashes[depth] = hashes[depth - 1] * np.uint64(_BASE) + char.astype(np.uint64) + np.uint64(1)
             new = differ[:, depth - 1] & (sizes >= depth)
             node[depth] = np.cumsum(new) - 1
             first = np.flatnonzero(new)
