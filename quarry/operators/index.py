@@ -252,22 +252,27 @@ def read_index(spark: SparkSession, index_dir: str, history: DataFrame | None =
     return entries if history is None else history.select(*ENTRY_COLUMNS).unionByName(entries)
 
 
-def sync_entries(current: DataFrame, live: DataFrame, sync_id: int, embedder=None) -> DataFrame:
-    """New entries and delete markers of one sync: only inserted and changed keys are embedded."""
-    embedder = embedder or HashingEmbedder()
-    changes = chunk_changes(current, live, embedder.model_id)
-    upserts = current.join(changes.where(F.col("change_type") != "delete").select("chunk_id"), "chunk_id", "left_semi")
-    fresh = embed_entries(upserts.select("chunk_id", "source", "content"), sync_id, embedder)
-    deletes = changes.where(F.col("change_type") == "delete").select(
+def delete_markers(keys: DataFrame, sync_id: int, model_id=None) -> DataFrame:
+    """Delete markers under one sync for (chunk_id, source) rows, which keep their own model_id unless one is given."""
+    return keys.select(
         "chunk_id",
         "source",
         F.lit(None).cast("string").alias("content_hash"),
-        F.lit(embedder.model_id).alias("model_id"),
+        (F.col("model_id") if model_id is None else F.lit(model_id)).alias("model_id"),
         F.lit(sync_id).cast("bigint").alias("sync_id"),
         F.lit(True).alias("deleted"),
         F.lit(None).cast("array<float>").alias("embedding"),
         F.current_timestamp().alias("synced_at"),
     )
+
+
+def sync_entries(current: DataFrame, live: DataFrame, sync_id: int, embedder=None) -> DataFrame:
+    """New entries and delete markers of one sync: only inserted and changed keys are embedded."""
+    embedder = embedder or HashingEmbedder()
+    changes = chunk_changes(current, live, embedder.model_id)
+    upserts = current.join(changes.where(F.col("change_type") != "delete").select("chunk_id"), "chunk_id", "left_semi")
+    fresh = embed_entries(upserts.select("chunk_id", "source", "content"), sync_id, embedder)
+    deletes = delete_markers(changes.where(F.col("change_type") == "delete"), sync_id, embedder.model_id)
     return fresh.unionByName(deletes)
 
 
@@ -316,6 +321,45 @@ def sync_index(
     return live_index(after), s
 
 
+def roll_back_index(history: DataFrame, to_sync: int, index_dir: str) -> DataFrame:
+    """Make the live index hold again what it held after sync `to_sync`; returns the live view afterwards.
+
+    Keys that later syncs touched get their entry of that time again, vector included, or a delete marker if
+    they had none, all under one new sync in `index_dir`.  Nothing is embedded, and the history is only read.
+    If no later sync touched anything, no sync is recorded.
+    """
+    spark = history.sparkSession
+    history = history.select(*ENTRY_COLUMNS).withColumn("sync_id", F.col("sync_id").cast("bigint"))
+    then = F.when(F.col("sync_id") <= to_sync, F.col("sync_id"))
+    # Keys are judged without their vectors; only the vectors to restore are read after that.
+    touched = (
+        history.drop("embedding")
+        .groupBy("chunk_id")
+        .agg(
+            F.max("sync_id").alias("last"),
+            F.max(then).alias("kept"),
+            F.max_by("deleted", then).alias("deleted_then"),
+            F.max_by(F.struct("source", "model_id", "deleted"), "sync_id").alias("now"),
+        )
+        .where(F.col("last") > to_sync)
+    )
+    if touched.isEmpty():
+        return live_index(history)
+    s = next_sync_id(history)
+    had_entry = F.col("kept").isNotNull() & ~F.coalesce("deleted_then", F.lit(False))
+    restored = (
+        history.join(touched.where(had_entry).select("chunk_id", F.col("kept").alias("sync_id")), ["chunk_id", "sync_id"], "left_semi")
+        .dropDuplicates(["chunk_id"])
+        .select(*ENTRY_COLUMNS)
+        .withColumns({"sync_id": F.lit(s).cast("bigint"), "synced_at": F.current_timestamp()})
+    )
+    removed = touched.where(~had_entry & ~F.coalesce("now.deleted", F.lit(False))).select("chunk_id", "now.source", "now.model_id")
+    out = os.path.join(index_dir, f"sync_id={s}")
+    restored.unionByName(delete_markers(removed, s)).drop("sync_id").write.parquet(out)
+    written = spark.read.parquet(out).withColumn("sync_id", F.lit(s).cast("bigint"))
+    return live_index(history.unionByName(written.select(*ENTRY_COLUMNS)))
+
+
 def compact_index(spark: SparkSession, entries: DataFrame, out_dir: str) -> DataFrame:
     """Write the live entries as a new table; the old history is only read."""
     live_index(entries).write.mode("errorifexists").parquet(out_dir)

@@ -11,7 +11,8 @@ from quarry.functions.text import strip_ws, word_count
 from quarry.operators import answer_store
 from quarry.operators import answering as A
 from quarry.operators import index as ix
-from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks
+from quarry.operators import outdated
+from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks, latest_ingest_rows
 from quarry.operators.conversations import waiting_conversations
 from quarry.session import load, materialize, new_work_dir
 from quarry.sources.requests import answers_by_position, clean_questions, question_answers, request_records, unique_requests, validate_questions
@@ -203,6 +204,13 @@ def trace_answers(spark: SparkSession, folder: str) -> DataFrame:
     return answers.join(passages, QKEYS, "left").select(*QKEYS, "query", "answer", F.coalesce("passages", none).alias("passages"))
 
 
+def outdated_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Past answers with a supporting passage that the documents no longer hold, so that the people who asked can be told."""
+    found = outdated.outdated_answers(trace_answers(spark, folder), latest_ingest_rows(load(spark, folder, "doc_chunks")))
+    asked = unique_requests(load(spark, folder, "ask_requests")).select("request_id", "conv_id")
+    return found.join(asked, "request_id").select(*QKEYS, "conv_id", "query", "answer", "outdated")
+
+
 def serve_requests(spark: SparkSession, folder: str, embedder=None, generator_factory=None) -> DataFrame:
     """Request bodies to response bodies: 400 with the reason, or 200 with one answer per record.
 
@@ -285,7 +293,7 @@ def chat_reply(spark: SparkSession, folder: str, embedder=None, generator_factor
 
 # ----- reference SQL (DuckDB dialect), used by the tests as oracles --------------
 
-from quarry.plans.logs import _REPLY, _REQ
+from quarry.plans.logs import _REPLY, _REQ, WS
 from quarry.plans.retrieval import _SCORED
 
 ASSEMBLE_CONTEXT_SQL = "WITH " + _SCORED + """
@@ -374,3 +382,17 @@ SELECT request_id, record_pos,
        coalesce(passages, []) AS passages
 FROM answers LEFT JOIN recs USING (request_id, record_pos) LEFT JOIN passages USING (request_id, record_pos)
 """
+
+OUTDATED_ANSWERS_SQL = f"""
+WITH traced AS ({TRACE_ANSWERS_SQL}), now_held AS (
+  SELECT source, content FROM doc_chunks QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY source)
+), used AS (
+  SELECT request_id, record_pos, query, answer, unnest(passages) AS p, generate_subscripts(passages, 1) AS pos FROM traced
+  WHERE regexp_matches(answer, '[^{WS}]') AND answer <> '{REFUSAL.replace("'", "''")}'
+)
+SELECT request_id, record_pos, (SELECT min(conv_id) FROM ask_requests r WHERE r.request_id = used.request_id) AS conv_id,
+       query, answer, list(p.chunk_id ORDER BY pos) AS outdated
+FROM used
+WHERE p.content IS NULL OR NOT EXISTS (SELECT 1 FROM now_held h WHERE h.source = used.p.source AND contains(h.content, used.p.content))
+GROUP BY request_id, record_pos, query, answer
+"""

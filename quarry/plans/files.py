@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import chunking
+from quarry.operators import document_changes as changes
 from quarry.sources import files
 from quarry.session import load, spread
 
@@ -57,6 +58,11 @@ def chunk_documents(spark: SparkSession, folder: str, size: int = 800, overlap:
     return chunking.chunk_rows(chunks, "path").select("chunk_id", "source", "content", "chunk_index")
 
 
+def document_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that each edit of a landed file added and removed, to answer what changed in a document."""
+    return changes.document_changes(_listing(spark, folder))
+
+
 # ----- reference SQL (DuckDB dialect), used by the tests as oracles --------------
 
 _READABLE = """

@@ -12,6 +12,7 @@ from quarry.functions.text import sha256_hex
 from quarry.operators import index as ix
 from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks, recut_chunks
 from quarry.operators.embedding import HashingEmbedder
+from quarry.operators import withdrawal
 from quarry.plans.chunks import REASSEMBLE_DOCUMENTS_SQL
 from quarry.session import load, new_work_dir
 from quarry.sources.requests import clean_questions
@@ -175,6 +176,24 @@ def rechunk_documents(spark: SparkSession, folder: str, work_dir: str | None = N
     return after.select("chunk_id", "source", "content", "chunk_index", "recut")
 
 
+def roll_back_index(spark: SparkSession, folder: str, to_sync: int = 120, index_dir: str | None = None) -> DataFrame:
+    """Return the index to what it held after an earlier sync, without embedding anything again."""
+    live = ix.roll_back_index(_entries(spark, folder), to_sync, index_dir or new_work_dir(spark, "roll-back"))
+    return live.select("chunk_id", "source", "content_hash", "model_id", "sync_id", "embedding")
+
+
+def withdraw_documents(spark: SparkSession, folder: str, piece: str = "/2019/", work_dir: str | None = None) -> DataFrame:
+    """Take every source whose path contains `piece` out of the chunk table and the index; return what each lost.
+
+    Writes `<work_dir>/doc_chunks` without them, delete markers to `<work_dir>/index` and the withdrawal to
+    `<work_dir>/withdrawals`, the register that later ingests are given.
+    """
+    work = work_dir or new_work_dir(spark, "withdraw")
+    chunks = load(spark, folder, "doc_chunks").select(*CHUNK_COLUMNS)
+    parts = [os.path.join(work, name) for name in ("doc_chunks", "index", "withdrawals")]
+    return withdrawal.withdraw_documents(chunks, _entries(spark, folder), piece, *parts)
+
+
 # ----- reference SQL (DuckDB dialect), used by the tests as oracles --------------
 
 LATEST_INDEX_ENTRIES_SQL = """
@@ -282,3 +301,19 @@ SELECT chunk_id, source, content, chunk_index, false FROM (
   QUALIFY row_number() OVER (PARTITION BY chunk_id ORDER BY content, source, chunk_index) = 1
 )
 """
+
+ROLL_BACK_INDEX_SQL = """
+WITH touched AS (SELECT chunk_id, max(sync_id) AS last FROM index_entries GROUP BY chunk_id),
+then_held AS (
+  SELECT * FROM index_entries WHERE sync_id <= 120 QUALIFY row_number() OVER (PARTITION BY chunk_id ORDER BY sync_id DESC) = 1
+)
+SELECT chunk_id, source, content_hash, model_id,
+       CASE WHEN last > 120 THEN (SELECT max(sync_id) + 1 FROM index_entries) ELSE sync_id END AS sync_id, embedding
+FROM then_held JOIN touched USING (chunk_id) WHERE NOT deleted
+"""
+
+WITHDRAW_DOCUMENTS_SQL = f"""
+WITH r AS (SELECT source, count(*) AS n FROM doc_chunks WHERE contains(source, '/2019/') GROUP BY source),
+e AS (SELECT source, count(*) AS n FROM ({LIVE_INDEX_SQL}) WHERE contains(source, '/2019/') GROUP BY source)
+SELECT source, coalesce(r.n, 0) AS n_rows, coalesce(e.n, 0) AS n_entries FROM r FULL JOIN e USING (source)
+"""

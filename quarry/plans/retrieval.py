@@ -12,10 +12,11 @@ from quarry.defaults import ANSWER_K, INDEX_MODEL_ID, INDEX_WIDTH, PROBE_K, SNIP
 from quarry.functions.format import score_text
 from quarry.functions.text import left_chars
 from quarry.operators import index as ix
-from quarry.operators import search_store
+from quarry.operators import keywords, search_store
 from quarry.operators.answering import QKEYS, index_questions, retrieve, retrieve_by_text
 from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks
 from quarry.operators.knn import kmeans_cells, knn_join, unit_vectors
+from quarry.plans.logs import CLEAN_QUESTIONS_SQL
 from quarry.session import checkpoint_root, load, materialize, new_work_dir
 from quarry.sources.requests import clean_questions
 
@@ -81,6 +82,13 @@ def search_by_text(spark: SparkSession, folder: str, texts: list[str] | None = N
     return h.select("query", "rank", "chunk_id", "source", "content", "score")
 
 
+def keyword_search(spark: SparkSession, folder: str, k: int = ANSWER_K) -> DataFrame:
+    """The passages that best match each distinct question by its exact words."""
+    questions = clean_questions(load(spark, folder, "ask_requests"))
+    current = materialize(current_chunks(load(spark, folder, "doc_chunks").select(*CHUNK_COLUMNS)), "passages")
+    return keywords.keyword_search(questions, current, k)
+
+
 def never_retrieved_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Searchable live entries that no question retrieves in its top four."""
     questions, live, current = _inputs(spark, folder)
@@ -310,3 +318,22 @@ SELECT vec_id, CAST(row_number() OVER (PARTITION BY vec_id ORDER BY score DESC,
        neighbor_id, score
 FROM pairs QUALIFY rank <= 4
 """
+
+KEYWORD_SEARCH_SQL = f"""
+WITH p AS (
+  SELECT chunk_id, source, content, list_transform(regexp_extract_all(content, '[\\p{{L}}\\p{{N}}]+'), lambda t: lower(t)) AS t FROM (
+    SELECT * FROM doc_chunks QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY source)
+  ) QUALIFY row_number() OVER (PARTITION BY chunk_id ORDER BY content, source) = 1
+), size AS (SELECT count(*) AS n, avg(len(t)) AS mean FROM p),
+f AS (SELECT chunk_id, length, term, count(*) AS f FROM (SELECT chunk_id, len(t) AS length, unnest(t) AS term FROM p) GROUP BY ALL),
+d AS (SELECT term, count(*) AS d FROM f GROUP BY term),
+asked AS (
+  SELECT DISTINCT query, unnest(list_transform(regexp_extract_all(query, '[\\p{{L}}\\p{{N}}]+'), lambda t: lower(t))) AS term
+  FROM ({CLEAN_QUESTIONS_SQL})
+), scored AS (
+  SELECT query, chunk_id, round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / mean)), 6) AS score
+  FROM asked JOIN d USING (term) JOIN f USING (term), size GROUP BY query, chunk_id
+)
+SELECT query, row_number() OVER (PARTITION BY query ORDER BY score DESC, chunk_id) AS rank, chunk_id, source, content, score
+FROM scored JOIN p USING (chunk_id) QUALIFY rank <= 4
+"""

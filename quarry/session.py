@@ -57,6 +57,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a path pattern and whose write is complete, in order of name."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(f.getPath().getParent().toString() for f in found)
+
+
 _SHIPPED: set[str] = set()
 
 

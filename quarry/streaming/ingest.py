@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.defaults import CHUNK_OVERLAP, CHUNK_SIZE
 from quarry.operators.chunk_table import preview_chunks
 from quarry.operators.chunking import check_window, chunk_rows, chunk_text_column
+from quarry.operators.withdrawal import without_withdrawn
 from quarry.sources.files import decoded_text, first_file_versions, readable_arrivals
 from quarry.streaming.common import batch_dir, committed_batches, run_to_completion
 
@@ -96,10 +97,12 @@ def start_ingest(
     name: str | None = None,
     clock=None,
     edits: bool = False,
+    withdrawals: str | None = None,
 ):
     """Start the ingest stream over a streaming DataFrame of file arrivals.
 
     With `edits`, later versions of a path are ingested too (see `read_versions`).
+    Files named in the register `withdrawals` are left out; every batch reads it anew.
 
     `trigger` defaults to `{"availableNow": True}` (run until caught up, then
     stop); `{"processingTime": "5 minutes"}` runs it on a timer.
@@ -109,7 +112,7 @@ def start_ingest(
     ledger = os.path.join(checkpoint_dir, "seen_versions" if edits else "seen_paths")
     apply = ingest_edits_batch if edits else ingest_batch
     writer = (
-        arrivals.writeStream.foreachBatch(lambda df, bid: apply(df, bid, table_dir, ledger, size, overlap, clock))
+        arrivals.writeStream.foreachBatch(lambda df, bid: apply(without_withdrawn(df, withdrawals), bid, table_dir, ledger, size, overlap, clock))
         .option("checkpointLocation", os.path.join(checkpoint_dir, "stream"))
         .trigger(**trigger)
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.defaults import CHUNK_OVERLAP, CHUNK_SIZE
 from quarry.operators.chunk_table import preview_chunks
 from quarry.operators.chunking import chunk_rows, chunk_text_column
+from quarry.operators.withdrawal import without_withdrawn
 from quarry.sources.files import decoded_text, first_file_versions
 from quarry.streaming.common import batch_dir, committed_batches, run_to_completion
 from quarry.streaming.ingest import SEEN_SCHEMA
@@ -74,17 +75,18 @@ def read_chunks(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).drop(_BATCH)
 
 
-def ingest_into(arrivals: DataFrame, name: str, checkpoint_dir: str, timeout_s: float | None = None, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
+def ingest_into(arrivals: DataFrame, name: str, checkpoint_dir: str, timeout_s: float | None = None, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP, withdrawals: str | None = None) -> DataFrame:
     """Stream landed files into the named table until caught up, each path once; return its 20 newest chunks.
 
     Chunks bring `file_modified_at`, when the ingested file was last changed.  What was ingested is noted
-    beside the checkpoint, so a rerun takes only files that it has not seen.
+    beside the checkpoint, so a rerun takes only files that it has not seen.  Files named in the register
+    `withdrawals` are left out.
     """
     ledger = os.path.join(checkpoint_dir, "seen_paths")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         seen = committed_batches(batch.sparkSession, ledger, batch_id, SEEN_SCHEMA)
-        fresh = first_file_versions(batch).join(seen, "path", "left_anti").persist()
+        fresh = first_file_versions(without_withdrawn(batch, withdrawals)).join(seen, "path", "left_anti").persist()
         try:
             docs = fresh.select("path", "modification_time", decoded_text("content").alias("text"))
             chunks = chunk_rows(chunk_text_column(docs, "text", size, overlap, keep=["path", "modification_time"]), "path")
