@@ -67,7 +67,11 @@ def raw_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def give_back() -> None:
-    """Return freed memory to the system: Python workers live on after a task, and keep what they once used."""
+    """Return freed memory to the system: Python workers live on after a task, and keep what they once used.
+
+    The tables of powers go too.  They are as long as the longest text so far and quickly made again.
+    """
+    _POWERS.update(dict.fromkeys(_POWERS, np.ones(1, np.uint64)))
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
     if trim:

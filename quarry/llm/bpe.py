@@ -22,7 +22,7 @@ from quarry.session import load
 
 TOKENIZER = "byte_bpe_50k.json"
 
-_TEXT_BYTES = 2_000_000  # text whose distinct pieces are encoded together
+_TEXT_BYTES = 1_000_000  # text whose distinct pieces are encoded together
 _DECODED_IDS = 300_000  # tokens decoded together
 _BREAK = "\u2028"  # white space that hardly any text holds
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -200,7 +200,7 @@ def _gather(values: np.ndarray, starts: np.ndarray, runs: np.ndarray) -> np.ndar
         return values[:0]
     first, last = starts[runs[full]], starts[runs[full]] + sizes[full] - 1
     step[np.concatenate(([0], ends[full[:-1]]))] = np.concatenate(([first[0]], first[1:] - last[:-1]))
-    return values[np.cumsum(step)]
+    return values[np.cumsum(step, out=step)]
 
 
 @lru_cache(maxsize=2)
