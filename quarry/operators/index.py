@@ -12,12 +12,13 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.defaults import INDEX_MODEL_ID, INDEX_WIDTH, STATE_PENDING, STATE_UP_TO_DATE
 from quarry.functions.text import sha256_hex
 from quarry.operators.embedding import HashingEmbedder
+from quarry.scratch import Scratch
 
 _log = logging.getLogger(__name__)
 
@@ -37,8 +38,9 @@ def latest_entries(entries: DataFrame, extra: list[str] | None = None) -> DataFr
     cols = [c for c in ENTRY_COLUMNS if c in entries.columns] + list(extra or [])
     return (
         entries.groupBy("chunk_id")
-        .agg(F.max_by(F.struct(*cols), F.col("sync_id").cast("bigint")).alias("_e"))
-        .select(*[F.col(f"_e.{c}").alias(c) for c in cols])
+        .agg(F.max_by(F.struct(*[c for c in cols if c != "chunk_id"]), F.col("sync_id").cast("bigint")).alias("_e"))
+        # The key itself, not a copy of it: Spark then knows that the rows are dealt by it, and joins on it need no shuffle.
+        .select(*[F.col(c) if c == "chunk_id" else F.col(f"_e.{c}").alias(c) for c in cols])
     )
 
 
@@ -104,8 +106,12 @@ def chunk_changes(current: DataFrame, live: DataFrame, model_id: str = INDEX_MOD
     One full outer join on chunk_id of (key, hash) rows: text and vectors stay
     out of the shuffle.
     """
-    d = _diff(current, live).withColumn("change_type", _kind(model_id))
-    return d.where(F.col("change_type") != "unchanged").select(
+    return _listed(_diff(current, live).withColumn("change_type", _kind(model_id)))
+
+
+def _listed(diff: DataFrame) -> DataFrame:
+    """The changes among compared keys, in the layout of `chunk_changes`."""
+    return diff.where(F.col("change_type") != "unchanged").select(
         "chunk_id",
         "change_type",
         F.when(F.col("change_type") == "delete", F.col("live_source")).otherwise(F.col("cur_source")).alias("source"),
@@ -114,6 +120,15 @@ def chunk_changes(current: DataFrame, live: DataFrame, model_id: str = INDEX_MOD
     )
 
 
+def counted_changes(current: DataFrame, live: DataFrame, model_id: str, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
+    """`chunk_changes`, written once, and how many keys are of each kind (unchanged ones too), counted on the way."""
+    seen = Observation()
+    kinds = ["insert", "update", "delete", "unchanged"]
+    diff = _diff(current, live).withColumn("change_type", _kind(model_id))
+    diff = diff.observe(seen, *[F.count_if(F.col("change_type") == k).alias(k) for k in kinds])
+    return scratch.keep(_listed(diff), "changes"), seen.get
+
+
 def index_status(current: DataFrame, live: DataFrame, model_id: str = INDEX_MODEL_ID) -> DataFrame:
     """One row of counts and a state, computed in one aggregation over the diff."""
     d = _diff(current, live)
@@ -269,13 +284,46 @@ def delete_markers(keys: DataFrame, sync_id: int, model_id=None) -> DataFrame:
 def sync_entries(current: DataFrame, live: DataFrame, sync_id: int, embedder=None) -> DataFrame:
     """New entries and delete markers of one sync: only inserted and changed keys are embedded."""
     embedder = embedder or HashingEmbedder()
-    changes = chunk_changes(current, live, embedder.model_id)
+    return entries_of_changes(current, chunk_changes(current, live, embedder.model_id), sync_id, embedder)
+
+
+def entries_of_changes(current: DataFrame, changes: DataFrame, sync_id: int, embedder) -> DataFrame:
+    """The entries and delete markers that carry out a list of changes."""
     upserts = current.join(changes.where(F.col("change_type") != "delete").select("chunk_id"), "chunk_id", "left_semi")
     fresh = embed_entries(upserts.select("chunk_id", "source", "content"), sync_id, embedder)
     deletes = delete_markers(changes.where(F.col("change_type") == "delete"), sync_id, embedder.model_id)
     return fresh.unionByName(deletes)
 
 
+def observed_entries(entries: DataFrame) -> tuple[DataFrame, Observation]:
+    """Entries that are counted while a sync writes them: embedded, findable (with a hash) and deleted."""
+    seen = Observation()
+    found = ~F.col("deleted") & F.col("content_hash").isNotNull()
+    return entries.observe(
+        seen, F.count_if(~F.col("deleted")).alias("embedded"), F.count_if(found).alias("findable"), F.count_if("deleted").alias("deleted")
+    ), seen
+
+
+def status_after_sync(planned: dict[str, int], written: dict[str, int]) -> dict[str, int | str]:
+    """What `index_status` would report, from the keys compared before a sync and the entries it wrote."""
+    n_current = planned["insert"] + planned["update"] + planned["unchanged"]
+    status = {
+        "n_current": n_current,
+        "n_indexed": planned["unchanged"] + written["findable"],
+        "n_missing": planned["insert"] + planned["update"] - written["embedded"],
+        "n_stale": written["embedded"] - written["findable"],
+        "n_orphaned": planned["delete"] - written["deleted"],
+    }
+    done = not (status["n_missing"] or status["n_stale"] or status["n_orphaned"])
+    return status | {"state": STATE_UP_TO_DATE if done else STATE_PENDING}
+
+
+def report_sync(sync_id: int, written: dict[str, int], status: dict[str, int | str]) -> None:
+    """Log a sync; one that leaves the index behind is an error."""
+    level = logging.INFO if status["state"] == STATE_UP_TO_DATE else logging.ERROR
+    _log.log(level, "sync %d: %d entries embedded, %d keys deleted; %s", sync_id, written["embedded"], written["deleted"], status)
+
+
 def next_sync_id(history: DataFrame) -> int:
     """1 + the greatest sync_id of a history (one scalar aggregate)."""
     top = history.agg(F.max("sync_id")).first()[0]
@@ -299,24 +347,19 @@ def sync_index(
     """
     embedder = embedder or HashingEmbedder()
     s = sync_id if sync_id is not None else next_sync_id(history)
-    live = live_index(history.drop("embedding"))
-    out = os.path.join(index_dir, f"sync_id={s}")
-    sync_entries(current, live, s, embedder).drop("sync_id").write.mode("overwrite").parquet(out)
-    written = spark.read.parquet(out)
-    report = written.agg(F.count_if(~F.col("deleted")).alias("embedded"), F.count_if("deleted").alias("deleted")).first()
-    if not report["embedded"] and not report["deleted"]:
-        # Nothing changed, so no sync is recorded: the folder written above goes.
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    scratch = Scratch(spark, "index-sync")
+    changes, planned = counted_changes(current, live_index(history.drop("embedding")), embedder.model_id, scratch)
+    if planned["insert"] + planned["update"] + planned["delete"] == 0:
+        scratch.drop(changes)
         _log.info("nothing to sync")
         return live_index(history.select(*ENTRY_COLUMNS)), s
+    out = os.path.join(index_dir, f"sync_id={s}")
+    entries, seen = observed_entries(entries_of_changes(current, changes, s, embedder))
+    entries.drop("sync_id").write.mode("overwrite").parquet(out)
+    scratch.drop(changes)
+    report_sync(s, seen.get, status_after_sync(planned, seen.get))
     after = history.select(*ENTRY_COLUMNS).unionByName(
-        written.withColumn("sync_id", F.lit(s).cast("bigint")).select(*ENTRY_COLUMNS)
-    )
-    status = index_status(current, live_index(after.drop("embedding")), embedder.model_id).first()
-    _log.log(
-        logging.INFO if status["state"] == STATE_UP_TO_DATE else logging.ERROR,
-        "sync %d: %d entries embedded, %d keys deleted; %s", s, report["embedded"], report["deleted"], status.asDict(),
+        spark.read.parquet(out).withColumn("sync_id", F.lit(s).cast("bigint")).select(*ENTRY_COLUMNS)
     )
     return live_index(after), s
 

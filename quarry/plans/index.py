@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from quarry.functions.text import sha256_hex
 from quarry.operators import index as ix
 from quarry.operators.chunk_table import CHUNK_COLUMNS, current_chunks, recut_chunks
 from quarry.operators.embedding import HashingEmbedder
+from quarry.operators.index_table import create_index_table
+from quarry.operators.index_table import sync_index_table as sync_named_index
 from quarry.operators import withdrawal
 from quarry.plans.chunks import REASSEMBLE_DOCUMENTS_SQL
 from quarry.session import load, new_work_dir
@@ -160,6 +163,17 @@ def sync_vector_index(spark: SparkSession, folder: str, index_dir: str | None =
     return live.select("chunk_id", "source", "content_hash", "model_id", "sync_id", "embedding")
 
 
+def sync_index_table(spark: SparkSession, folder: str, name: str | None = None, embedder=None) -> DataFrame:
+    """Keep the index under a name in the catalog, bucketed by key, and sync it with the chunk table; returns the live index.
+
+    The first run creates `name` (by default in a database of its own) from the stored history.
+    """
+    name = name or f"search_{uuid.uuid4().hex[:12]}.index_entries"
+    create_index_table(_entries(spark, folder), name)
+    sync_named_index(_current(spark, folder), name, embedder)
+    return ix.live_index(spark.table(name)).select("chunk_id", "source", "content_hash", "model_id", "sync_id", "embedding")
+
+
 def rechunk_documents(spark: SparkSession, folder: str, work_dir: str | None = None, embedder=None) -> DataFrame:
     """Re-cut documents of older ingests to the current window, then bring the index in line.
 

@@ -30,6 +30,11 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def quoted_name(name: str) -> str:
+    """`database.table` as SQL takes it, whatever characters the parts hold."""
+    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 

@@ -15,6 +15,7 @@ from quarry.defaults import CHUNK_OVERLAP, CHUNK_SIZE
 from quarry.operators.chunk_table import preview_chunks
 from quarry.operators.chunking import chunk_rows, chunk_text_column
 from quarry.operators.withdrawal import without_withdrawn
+from quarry.session import quoted_name
 from quarry.sources.files import decoded_text, first_file_versions
 from quarry.streaming.common import batch_dir, committed_batches, run_to_completion
 from quarry.streaming.ingest import SEEN_SCHEMA
@@ -22,15 +23,11 @@ from quarry.streaming.ingest import SEEN_SCHEMA
 _BATCH = "batch_id"
 
 
-def _quoted(name: str) -> str:
-    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
-
-
 def create_chunk_table(first_rows: DataFrame, name: str) -> bool:
     """Create `database.table` and its database if they are absent, filled with `first_rows`; False if it is there."""
     spark = first_rows.sparkSession
     if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name.rsplit('.', 1)[0])}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(name.rsplit('.', 1)[0])}")
     if spark.catalog.tableExists(name):
         return False
     first_rows.withColumn(_BATCH, F.lit(-1).cast("bigint")).write.partitionBy(_BATCH).format("parquet").saveAsTable(name)
@@ -48,8 +45,8 @@ def add_missing_columns(spark: SparkSession, name: str, rows: DataFrame) -> list
         raise ValueError(f"{name} holds {', '.join(clash)} with another type")
     new = [f for f in rows.schema if f.name.lower() not in held]
     if new:
-        columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in new)
-        spark.sql(f"ALTER TABLE {_quoted(name)} ADD COLUMNS ({columns})")
+        columns = ", ".join(f"{quoted_name(f.name)} {f.dataType.simpleString()}" for f in new)
+        spark.sql(f"ALTER TABLE {quoted_name(name)} ADD COLUMNS ({columns})")
     return [f.name for f in new]
 
 
@@ -65,7 +62,7 @@ def append_batch(rows: DataFrame, name: str, batch_id: int) -> None:
     view = f"chunk_batch_{batch_id}"
     aligned.createOrReplaceTempView(view)
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {_quoted(name)} PARTITION ({_BATCH} = {int(batch_id)}) SELECT * FROM {view}")
+        spark.sql(f"INSERT OVERWRITE TABLE {quoted_name(name)} PARTITION ({_BATCH} = {int(batch_id)}) SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
 
