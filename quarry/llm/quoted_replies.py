@@ -26,7 +26,9 @@ def _lines(text: Column) -> Column:
 
 
 def link_quotations(messages: DataFrame, scratch: Scratch) -> DataFrame:
-    """What each message answers: (message_id, reply_to), for messages that quote an earlier one.
+    """What each message answers: (message_id, reply_to, known), for messages that quote an earlier one.
+
+    `known` has the (level, hash) of its quoted lines that stand in an earlier message, there one level further out.
 
     A quoted line belongs to the latest earlier message of the same channel that wrote it.  Of several,
     those that quote what stands one level deeper come first, then those whose whole text is quoted.  The message whose
@@ -46,14 +48,18 @@ def link_quotations(messages: DataFrame, scratch: Scratch) -> DataFrame:
 
     known = F.col("deeper").isNotNull()
     origin = F.coalesce(F.when(known, latest("deeper", "block")), F.when(known, latest("deeper")), latest("block"), latest())
-    quoted = lines.repartition("channel", "hash").withColumn("origin", origin).where("level > 0 and origin is not null")
-    votes = quoted.groupBy("message_id", "level", "origin").agg(F.sum("size").alias("size"))
-    best = F.max_by("origin", F.struct(-F.col("level"), "size", "origin"))
-    return scratch.keep(votes.groupBy("message_id").agg(best.alias("reply_to")), "links")
+    earlier = Window.partitionBy("channel", "hash").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    levels_before = F.collect_set("level").over(earlier)  # a few small numbers
+    quoted = lines.repartition("channel", "hash").withColumns({"origin": origin, "held": F.array_contains(levels_before, F.col("level") - 1)})
+    quoted = quoted.where("level > 0 and (origin is not null or held)")
+    votes = quoted.groupBy("message_id", "level", "origin").agg(F.sum("size").alias("size"), F.collect_set(F.struct("level", "hash")).alias("known"))
+    best = F.max_by("origin", F.when(F.col("origin").isNotNull(), F.struct(-F.col("level"), "size", "origin")))
+    links = votes.groupBy("message_id").agg(best.alias("reply_to"), F.flatten(F.collect_list("known")).alias("known"))
+    return scratch.keep(links.where("reply_to is not null"), "links")
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
-    """Conversations in order of reply, without the quotations.
+    """Conversations in order of reply, without the quotations of earlier messages.
 
     Reads message_id (an integer that rises with time), channel, role and text.  Returns one row for each
     message: conversation_id (its first message), place (how many replies lead to it from there),
@@ -61,6 +67,8 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     conversation_id, place and message_id are the conversation.
 
     Quote marks may be nested ("> > older").  Messages without a known quotation start a conversation.
+    Quoted lines that no earlier message holds, such as a command or a passage from elsewhere, are part of what
+    the message adds: they stay, with their marks.
     Null texts count as empty; a null channel is a channel; rows with a null message_id are left out,
     and of rows that repeat one the least (role, text) counts.
     """
@@ -81,7 +89,9 @@ def build_conversations(messages: DataFrame) -> DataFrame:
         further = scratch.keep(further, "up")
         scratch.drop(up)
         up = further
-    own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["bare"]), "\n")
+    # Blank quoted lines go with the quotations around them.
+    cut = "reply_to is not null and x.level > 0 and (x.hash is null or array_contains(known, struct(x.level as level, x.hash as hash)))"
+    own = F.expr(f"array_join(transform(filter(lines, x -> not ({cut})), x -> concat(repeat('> ', x.level), x.bare)), '\n')")
     return rows.join(links, "message_id", "left").join(up.select("message_id", "top", "place"), "message_id", "left").select(
         F.coalesce("top", "message_id").alias("conversation_id"), F.coalesce("place", F.lit(0)).alias("place"), "message_id", "reply_to", "role",
         F.regexp_replace(own, r"^\s+|\s+$", "").alias("text"),

@@ -54,3 +54,13 @@ def test_partial_quotations_and_odd_rows(spark):
     assert {i: r.reply_to for i, r in got.items()} == {1: None, 2: 1, 3: 1, 4: None, 5: None, 6: None, 7: 2}
     assert (got[7].conversation_id, got[7].place, got[7].text, got[5].text) == (1, 2, "ok", "")
     assert rebuilt(spark, []) == {}
+
+
+def test_quotations_of_no_message_stay(spark):
+    rows = [
+        (1, "a", "user", "Run this:\n> ls -l\nthanks"), (2, "a", "assistant", "> Run this:\n> > ls -l\n> thanks\n\nDone.\n> total 0"),
+        (3, "a", "user", "> > > ls -l\n> Done.\n> > never said\nGood"), (4, "b", "user", "> ls -l\n>\n> pwd"),
+    ]
+    got = rebuilt(spark, rows)
+    assert {i: r.reply_to for i, r in got.items()} == {1: None, 2: 1, 3: 2, 4: None}
+    assert [got[i].text for i in range(1, 5)] == [rows[0][3], "Done.\n> total 0", "> > never said\nGood", "> ls -l\n> \n> pwd"]
