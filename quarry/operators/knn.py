@@ -4,12 +4,11 @@ Exact search (`knn_join`) measures the queries first.  If their vectors hold
 no more than 16 MB, every task gets them and scans its own candidates, which
 are not shuffled; only each task's top k are.
 
-Many queries make a blocked similarity join.  They are hashed into QB blocks and candidates into CB blocks; every query block meets every
-candidate block in one cogroup task, which scores the pair of blocks with a
-NumPy matrix product and keeps only each query's local top k.  A window
-then picks the global top k from at most k rows per query per candidate
-block.  No task ever holds more than one query block and one candidate
-block, nothing passes through the driver, and no pair is emitted as a row.
+Many queries make a blocked similarity join.  Every block of queries meets every block of candidates in
+one task, which holds the queries and lets the candidates pass by in batches.  It scores them with NumPy
+matrix products and keeps only each query's local top k, so no pair is emitted as a row.  A window then
+picks the global top k from at most k rows per query per candidate block.  The work grows with queries
+times candidates, as exact search must; memory does not grow, and nothing passes through the driver.
 
 Scores are cosines in double precision from the stored floats, 0 when
 either norm is 0, rounded to 6 decimals; ties are broken by candidate key.
@@ -26,6 +25,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +35,7 @@ from quarry.session import ship_package
 
 SCORE_DECIMALS = 6
 SMALL_QUERY_BYTES = 16_000_000  # queries of this size are sent to every task
+QUERY_BLOCK_BYTES = 64_000_000  # vectors of the queries that a task holds at a time
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -42,12 +44,6 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in vectors.values])
 
 
-def _empty_frame(schema: T.StructType) -> pd.DataFrame:
-    """An empty pandas frame whose column dtypes match the Spark schema."""
-    kinds = {T.LongType: "int64", T.IntegerType: "int32", T.DoubleType: "float64", T.FloatType: "float32"}
-    return pd.DataFrame({f.name: pd.Series([], dtype=kinds.get(type(f.dataType), "object")) for f in schema.fields})
-
-
 def cosine_block(q: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Cosine of every row of q with every row of c; 0 where a norm is 0."""
     qn = np.sqrt(np.einsum("ij,ij->i", q, q))
@@ -80,48 +76,216 @@ def local_top_k(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[keep], cols[keep]
 
 
-def _block_counts(queries: DataFrame, candidates: DataFrame, query_block: int, cand_block: int, parallelism: int):
-    n_q = queries.count()
-    n_c = candidates.count()
-    qb = max(1, math.ceil(n_q / query_block))
-    cb = max(1, math.ceil(n_c / cand_block))
-    # Enough groups to keep every core busy, without blocks of fewer than ~512 rows.
-    while qb * cb < parallelism and n_c / (cb + 1) >= 512:
-        cb += 1
-    return qb, cb
+def _vectors(column: pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long lists as a matrix."""
+    lists = column.combine_chunks()
+    widths = pc.unique(pc.list_value_length(lists))
+    if len(widths) != 1 or widths.null_count:
+        raise ValueError(f"compared vectors must have one width, not {widths.to_pylist()}")
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """Lengths; infinite for a vector without direction, so that it scores 0."""
+    norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
+    return np.where(norms > 0, norms, np.inf)
+
 
+def _directions(vectors: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    return np.nan_to_num((vectors / norms[:, None]).astype(np.float32))
 
-def _few_queries(queries: DataFrame) -> pd.DataFrame | None:
+
+class _Best:
+    """The best k candidates of some queries, kept while candidates pass by in batches.
+
+    Products of unit vectors in single precision only tell which pairs may reach a query's k-th score so
+    far: `slack` exceeds their greatest error.  These few pairs are then scored in double precision.
+
+    Tables hold vectors in `_v`, what is carried to the hits in the structs `_q` and `_c` (whose first field
+    is the candidate's key), and times in `_at`, `_since` and `_until` if they count.
+    """
+
+    TILE = 512  # rows and columns of one product, which then stays in the processor's cache
+    PENDING = 4_000_000  # scored pairs held at most before the best are picked
+    NONE = np.float32(-3)  # below every cosine
+
+    def __init__(self, queries: pa.Table, k: int, own_key: str | None) -> None:
+        self.k, self.carried = k, queries["_q"].combine_chunks()
+        self.vectors = _vectors(queries["_v"])
+        self.norms = _norms(self.vectors)
+        self.units = _directions(self.vectors, self.norms)
+        self.slack = np.float32(2 * (self.vectors.shape[1] + 8) * 2.0**-24 + 2 * 10.0**-SCORE_DECIMALS)
+        self.floor = np.full(len(self.vectors), self.NONE)
+        self.own = None if own_key is None else pc.struct_field(self.carried, own_key).to_numpy(zero_copy_only=False)
+        self.at = queries["_at"].to_numpy() if "_at" in queries.column_names else None
+        self.query, self.hit, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        self.held: pa.Array | None = None  # candidates that `hit` points to
+        self.found, self.pending, self.room = [], 0, 100_000
+        self.enough = min(self.PENDING, max(100_000, 4 * k * len(self.vectors)))
+
+    def _without_crowds(self, rows: pa.Table) -> pa.Table:
+        """Of candidates with the same vector and times, only the first k + 1 by key can be hits (one may be the query itself)."""
+        parts = [_vectors(rows["_v"]), *(rows[c].to_numpy()[:, None] for c in ("_since", "_until") if self.at is not None)]
+        content = np.hstack([np.ascontiguousarray(p).view(np.uint8) for p in parts])
+        _, group = np.unique(content.view(f"V{content.shape[1]}").ravel(), return_inverse=True)
+        if np.bincount(group).max() <= self.k + 1:
+            return rows
+        order = _key_order(rows["_c"].combine_chunks())
+        order = order[np.argsort(group[order], kind="stable")]
+        place = np.arange(len(order)) - np.searchsorted(group[order], group[order])
+        return rows.take(pa.array(np.sort(order[place <= self.k])))
+
+    def add(self, rows: pa.Table) -> None:
+        rows = self._without_crowds(rows)
+        vectors, carried = _vectors(rows["_v"]), rows["_c"].combine_chunks()
+        norms = _norms(vectors)
+        units = _directions(vectors, norms)
+        times = None if self.at is None else (rows["_since"].to_numpy(), rows["_until"].to_numpy())
+        keys = None if self.own is None else carried.field(0).to_numpy(zero_copy_only=False)
+        before = 0 if self.held is None else len(self.held)
+        self.held = carried if self.held is None else pa.concat_arrays([self.held, carried])
+
+        def allowed(q: np.ndarray, c: np.ndarray) -> np.ndarray:
+            out = np.ones(np.broadcast_shapes(q.shape, c.shape), bool)
+            if keys is not None:
+                out &= self.own[q] != keys[c]
+            if times is not None:
+                out &= (times[0][c] <= self.at[q]) & (self.at[q] < times[1][c])
+            return out
+
+        for c0 in range(0, len(units), self.TILE):
+            across = units[c0 : c0 + self.TILE].T
+            for q0 in range(0, len(self.units), self.TILE):
+                floor = self.floor[q0 : q0 + self.TILE]
+                near = self.units[q0 : q0 + self.TILE] @ across
+                new = np.flatnonzero(floor == self.NONE)
+                if len(new):  # fewer than k hits so far: the first mark comes from this tile
+                    usable = np.where(allowed(q0 + new[:, None], c0 + np.arange(near.shape[1])[None, :]), near[new], -np.inf)
+                    near[new] = usable
+                    if near.shape[1] >= self.k:
+                        floor[new] = np.maximum(np.partition(usable, -self.k, axis=1)[:, -self.k] - self.slack, self.NONE)
+                q, c = np.divmod(np.flatnonzero(near >= floor[:, None]), near.shape[1])
+                q, c = q + q0, c + c0
+                if keys is not None or times is not None:
+                    fits = allowed(q, c)
+                    q, c = q[fits], c[fits]
+                dots = np.einsum("ij,ij->i", self.vectors[q], vectors[c], dtype=np.float64)
+                self.found.append((q, c + before, np.nan_to_num(dots / (self.norms[q] * norms[c]))))
+                self.pending += len(q)
+                if self.pending > self.enough:
+                    self._pick()
+        if len(self.held) > self.room:
+            self._pick()
+            used, self.hit = np.unique(self.hit, return_inverse=True)
+            self.held = self.held.take(pa.array(used))
+            self.room = max(self.room, 2 * len(used))
+
+    def _pick(self) -> None:
+        """Keep each query's first k by rounded score, then key, and raise its mark."""
+        query, hit, score = (np.concatenate(x) for x in zip((self.query, self.hit, self.score), *self.found))
+        self.found, self.pending = [], 0
+        place = np.empty(len(self.held), np.int64)
+        place[_key_order(self.held)] = np.arange(len(place))
+        order = np.lexsort((place[hit], -np.round(score, SCORE_DECIMALS), query))
+        query, hit, score = query[order], hit[order], score[order]
+        nth = np.arange(len(query)) - np.searchsorted(query, query)
+        last = nth == self.k - 1
+        self.floor[query[last]] = np.maximum(self.floor[query[last]], score[last].astype(np.float32) - self.slack)
+        kept = nth < self.k
+        self.query, self.hit, self.score = query[kept], hit[kept], score[kept]
+
+    def rows(self, names: list[str]) -> Iterator[pa.RecordBatch]:
+        """Query keys, candidate key, score and payload of every hit."""
+        if self.held is not None:
+            self._pick()
+        for lo in range(0, len(self.query), 50_000):
+            part = slice(lo, lo + 50_000)
+            key, *payload = self.held.take(pa.array(self.hit[part])).flatten()
+            asked = self.carried.take(pa.array(self.query[part])).flatten()
+            yield pa.RecordBatch.from_arrays([*asked, key, pa.array(self.score[part]), *payload], names=names)
+
+
+def _key_order(candidates: pa.StructArray) -> np.ndarray:
+    return pc.array_sort_indices(candidates.field(0), null_placement="at_start").to_numpy()
+
+
+def _few_queries(queries: DataFrame) -> pa.Table | None:
     """The queries themselves if all their vectors hold no more than `SMALL_QUERY_BYTES`, else None."""
-    size = queries.agg(F.sum(F.size("_qv").cast("long") * 8 + 64)).first()[0] or 0
-    return queries.toPandas() if size <= SMALL_QUERY_BYTES else None
+    size = queries.agg(F.sum(F.size("_v").cast("long") * 8 + 64)).first()[0] or 0
+    return queries.toArrow() if size <= SMALL_QUERY_BYTES else None
 
 
-def _scan(queries: pd.DataFrame, score, k: int, query_keys: list[str], cand_key: str):
-    """mapInPandas function: each task's own top k per query, while the candidates stay where they are."""
-    spaces = dict(list(queries.groupby("_space")))
+def _of_each_space(rows: pa.Table) -> Iterator[tuple[object, pa.Table]]:
+    for space in pc.unique(rows["_space"]):
+        yield space.as_py(), rows.filter(pc.equal(rows["_space"], space))
 
-    def best(held: list[pd.DataFrame]) -> pd.DataFrame:
-        rows = pd.concat(held, ignore_index=True)
-        rows = rows.assign(_order=-rows["_raw"].round(SCORE_DECIMALS)).sort_values(["_order", cand_key], kind="stable")
-        return rows.groupby(query_keys, sort=False).head(k).drop(columns="_order")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for pdf in batches:
-            for space, cdf in pdf.groupby("_space"):
-                if space in spaces:
-                    found = score(spaces[space], cdf)
-                    if len(found):
-                        held.append(found)
-            if sum(map(len, held)) > 4 * k * len(queries):
-                held = [best(held)]
-        if held:
-            yield best(held)
+def _scan(queries: pa.Table, k: int, own_key: str | None, names: list[str]):
+    """mapInArrow function: each task's own top k per query, while the candidates stay where they are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {space: _Best(rows, k, own_key) for space, rows in _of_each_space(queries)}
+        for batch in batches:
+            for space, rows in _of_each_space(pa.Table.from_batches([batch])):
+                if space in best:
+                    best[space].add(rows)
+        for found in best.values():
+            yield from found.rows(names)
+
+    return run
+
+
+def _meet(k: int, own_key: str | None, names: list[str]):
+    """mapInArrow function over groups of a block of queries followed by a block of candidates, which pass by in batches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, asked, best = None, [], None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            kind = rows["_group"].to_numpy() * 2 + rows["_side"].to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(kind)) + 1).tolist(), len(kind)]
+            for lo, hi in zip(edges, edges[1:]):
+                if lo == hi:
+                    continue
+                if kind[lo] // 2 != group:
+                    if best is not None:
+                        yield from best.rows(names)
+                    group, asked, best = kind[lo] // 2, [], None
+                if kind[lo] % 2 == 0:
+                    asked.append(rows.slice(lo, hi - lo))
+                elif best is not None or asked:
+                    best = best or _Best(pa.concat_tables(asked), k, own_key)
+                    asked = []
+                    best.add(rows.slice(lo, hi - lo))
+        if best is not None:
+            yield from best.rows(names)
 
     return run
 
 
+def _blocks(queries: DataFrame, candidates: DataFrame, query_block: int | None, cand_block: int | None, blocks: tuple[int, int] | None):
+    """For each space that both sides have: its number of query and candidate blocks, and of its first group; and the number of all groups.
+
+    A query that meets many candidates in one task has a high mark for most of them, so queries are cut to
+    give every core work, and candidates only if the queries are few.
+    """
+    spark = queries.sparkSession
+    asked = queries.groupBy("_space").agg(F.count(F.lit(1)).alias("n_q"), F.max(F.size("_v")).alias("width"))
+    sizes = asked.join(candidates.groupBy("_space").agg(F.count(F.lit(1)).alias("n_c")), "_space").collect()
+    share = max(1e9, sum(s.n_q * s.n_c for s in sizes) / (3 * spark.sparkContext.defaultParallelism))
+    rows, first = [], 0
+    for s in sizes:
+        tasks = math.ceil(s.n_q * s.n_c / share)
+        held = query_block or max(1000, QUERY_BLOCK_BYTES // (8 * max(1, s.width)))
+        qb = max(math.ceil(s.n_q / held), 1 if query_block else min(tasks, s.n_q // 2000))
+        cb = math.ceil(s.n_c / cand_block) if cand_block else max(1, min(math.ceil(tasks / qb), s.n_c // 5000))
+        qb, cb = blocks or (qb, cb)
+        rows.append((s["_space"], qb, cb, first))
+        first += qb * cb
+    schema = T.StructType([queries.schema["_space"], *T._parse_datatype_string("_qbs int, _cbs int, _first long").fields])
+    return spark.createDataFrame(rows, schema), first
+
+
 def knn_join(
     queries: DataFrame,
     candidates: DataFrame,
@@ -131,8 +295,8 @@ def knn_join(
     query_vec: str = "embedding",
     cand_vec: str = "embedding",
     exclude_self: bool = False,
-    query_block: int = 20000,
-    cand_block: int = 20000,
+    query_block: int | None = None,
+    cand_block: int | None = None,
     blocks: tuple[int, int] | None = None,
     cand_payload: list[str] | None = None,
     space: str | None = None,
@@ -149,77 +313,37 @@ def knn_join(
     the hits, so they need no second pass over the candidates.
 
     `exclude_self` drops pairs whose first query key equals the candidate
-    key (self-joins of one table).  `blocks` fixes (QB, CB); by default they
-    follow from the row counts and the block sizes.
+    key (self-joins of one table).  `query_block` and `cand_block` set the rows of a block, `blocks`
+    fixes the number of blocks of both sides; by default they follow from the sizes of both sides.
     """
     spark = queries.sparkSession
     ship_package(spark)
     payload = list(cand_payload or [])
-    shared = F.lit("") if space is None else F.col(space)
+    shared = (F.lit("") if space is None else F.col(space)).alias("_space")
     times = [] if asked_at is None else [F.col("since").alias("_since"), F.col("until").alias("_until")]
     asked = [] if asked_at is None else [F.col(asked_at).alias("_at")]
-    q = queries.select(*query_keys, F.col(query_vec).alias("_qv"), shared.alias("_space"), *asked).where("_space is not null")
-    c = candidates.select(F.col(cand_key).alias("_ck"), F.col(cand_vec).alias("_cv"), shared.alias("_space"), *times, *payload).where("_space is not null")
-    first_key = query_keys[0]
-    key_fields = [queries.schema[name] for name in query_keys]
-    cand_field = candidates.schema[cand_key]
+    q = queries.select(shared, F.col(query_vec).alias("_v"), *asked, F.struct(*query_keys).alias("_q")).where("_space is not null")
+    c = candidates.select(shared, F.col(cand_vec).alias("_v"), *times, F.struct(cand_key, *payload).alias("_c")).where("_space is not null")
     out_schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in key_fields]
-        + [T.StructField(cand_key, cand_field.dataType), T.StructField("_raw", T.DoubleType())]
+        [T.StructField(name, queries.schema[name].dataType) for name in query_keys]
+        + [T.StructField(cand_key, candidates.schema[cand_key].dataType), T.StructField("_raw", T.DoubleType())]
         + [T.StructField(name, candidates.schema[name].dataType) for name in payload]
     )
+    own_key = query_keys[0] if exclude_self else None
 
-    def score(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-        empty = _empty_frame(out_schema)
-        if len(qdf) == 0 or len(cdf) == 0:
-            return empty
-        cdf = cdf.sort_values("_ck", kind="stable").reset_index(drop=True)
-        cm = _matrix(cdf["_cv"])
-        ck = cdf["_ck"].to_numpy()
-        parts = []
-        step = max(1, 4_000_000 // max(1, len(cdf)))
-        for lo in range(0, len(qdf), step):
-            qpart = qdf.iloc[lo : lo + step]
-            s = cosine_block(_matrix(qpart["_qv"]), cm)
-            if exclude_self:
-                s = np.where(qpart[first_key].to_numpy()[:, None] == ck[None, :], -np.inf, s)
-            if asked_at is not None:
-                at = qpart["_at"].to_numpy()[:, None]
-                s = np.where((cdf["_since"].to_numpy() <= at) & (at < cdf["_until"].to_numpy()), s, -np.inf)
-            rows, cols = local_top_k(s, k)
-            part = {name: qpart[name].to_numpy()[rows] for name in query_keys}
-            part[cand_key] = ck[cols]
-            part["_raw"] = s[rows, cols]
-            for name in payload:
-                part[name] = cdf[name].to_numpy()[cols]
-            parts.append(pd.DataFrame(part))
-        return pd.concat(parts, ignore_index=True) if parts else empty
-
-    few = None if blocks is not None else _few_queries(q)
+    few = _few_queries(q) if blocks is None and query_block is None and cand_block is None else None
     if few is not None:
-        local = c.mapInPandas(_scan(few, score, k, query_keys, cand_key), out_schema)
+        local = c.mapInArrow(_scan(few, k, own_key, out_schema.names), out_schema)
         return top_k_per_query(local, k, query_keys, cand_key, payload)
-    if blocks is None:
-        qb, cb = _block_counts(q, c, query_block, cand_block, spark.sparkContext.defaultParallelism)
-    else:
-        qb, cb = blocks
-    # Block numbers are ints on both sides: equal keys of different types would hash
-    # to different partitions and never meet in the cogroup.
-    qx = q.select(
-        "*",
-        F.pmod(F.xxhash64(*query_keys), F.lit(qb)).cast("int").alias("_qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("_cb"),
-    )
-    cx = c.select(
-        "*",
-        F.pmod(F.xxhash64("_ck"), F.lit(cb)).cast("int").alias("_cb"),
-        F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"),
-    )
-    local = (
-        qx.groupBy("_space", "_qb", "_cb")
-        .cogroup(cx.groupBy("_space", "_qb", "_cb"))
-        .applyInPandas(score, out_schema)
-    )
+    spaces, n_groups = _blocks(q, c, query_block, cand_block, blocks)
+    group = lambda mine, other: (F.col("_first") + mine * F.col("_cbs") + other).alias("_group")
+    number = lambda key, n: F.pmod(F.xxhash64(key), F.col(n))
+    copies = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)).alias("_copy")
+    qx = q.join(F.broadcast(spaces), "_space").select("*", copies("_cbs")).select(group(number("_q", "_qbs"), F.col("_copy")), F.lit(0).alias("_side"), *q.drop("_space").columns)
+    cx = c.join(F.broadcast(spaces), "_space").select("*", copies("_qbs")).select(group(F.col("_copy"), number("_c", "_cbs")), F.lit(1).alias("_side"), *c.drop("_space").columns)
+    n_tasks = max(1, min(n_groups, max(8 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    met = qx.unionByName(cx, allowMissingColumns=True).repartitionById(n_tasks, (F.col("_group") % n_tasks).cast("int"))
+    local = met.sortWithinPartitions("_group", "_side").mapInArrow(_meet(k, own_key, out_schema.names), out_schema)
     return top_k_per_query(local, k, query_keys, cand_key, payload)
 
 
@@ -394,67 +518,12 @@ def ivf_join(
     nprobe: int,
     query_vec: str = "embedding",
     cand_vec: str = "embedding",
-    sub_block: int = 20000,
-    query_block: int = 2048,
     cand_payload: list[str] | None = None,
 ) -> DataFrame:
     """Approximate top-k: each query scores only the candidates of its nprobe nearest cells.
 
-    `cells` holds (cand_key, cand_vec, cell).  A cell larger than
-    `sub_block` is split into sub-blocks by key hash, and queries into
-    blocks of about `query_block`, so one crowded cell becomes several
-    bounded tasks.
+    `cells` holds (cand_key, cand_vec, cell).  Queries meet candidates cell by cell, in bounded blocks
+    where a cell is crowded.
     """
-    ship_package(queries.sparkSession)
-    sizes = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
-    parts = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("n") / sub_block)).cast("int").alias("n_sub"))
-    payload = list(cand_payload or [])
-    c = cells.join(F.broadcast(parts), "cell").select(
-        F.col(cand_key).alias("_ck"),
-        F.col(cand_vec).alias("_cv"),
-        *payload,
-        F.col("cell").cast("int").alias("cell"),
-        F.pmod(F.xxhash64(cand_key), F.col("n_sub")).cast("int").alias("_sub"),
-    )
-    q = nearest_cells(queries.select(*query_keys, F.col(query_vec).alias("_qv")), "_qv", centroids, nprobe)
-    qb = max(1, math.ceil(queries.count() * nprobe / max(1, sizes.count()) / query_block))
-    q = q.join(F.broadcast(parts), "cell").select(
-        *query_keys,
-        "_qv",
-        F.col("cell").cast("int").alias("cell"),
-        F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1)).alias("_sub"),
-        F.pmod(F.xxhash64(*query_keys), F.lit(qb)).cast("int").alias("_qb"),
-    )
-    c = c.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    key_fields = [queries.schema[name] for name in query_keys]
-    out_schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in key_fields]
-        + [T.StructField(cand_key, cells.schema[cand_key].dataType), T.StructField("_raw", T.DoubleType())]
-        + [T.StructField(name, cells.schema[name].dataType) for name in payload]
-    )
-
-    def score(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-        if len(qdf) == 0 or len(cdf) == 0:
-            return _empty_frame(out_schema)
-        cdf = cdf.sort_values("_ck", kind="stable").reset_index(drop=True)
-        cm, parts = _matrix(cdf["_cv"]), []
-        step = max(1, 4_000_000 // len(cdf))
-        for lo in range(0, len(qdf), step):
-            qpart = qdf.iloc[lo : lo + step]
-            s = cosine_block(_matrix(qpart["_qv"]), cm)
-            rows, cols = local_top_k(s, k)
-            part = {name: qpart[name].to_numpy()[rows] for name in query_keys}
-            part[cand_key] = cdf["_ck"].to_numpy()[cols]
-            part["_raw"] = s[rows, cols]
-            for name in payload:
-                part[name] = cdf[name].to_numpy()[cols]
-            parts.append(pd.DataFrame(part))
-        return pd.concat(parts, ignore_index=True)
-
-    local = (
-        q.groupBy("cell", "_sub", "_qb")
-        .cogroup(c.groupBy("cell", "_sub", "_qb"))
-        .applyInPandas(score, out_schema)
-    )
-    # A candidate reached through two probed cells cannot occur: each key has one cell.
-    return top_k_per_query(local, k, query_keys, cand_key, payload)
+    near = nearest_cells(queries.select(*query_keys, query_vec), query_vec, centroids, nprobe)
+    return knn_join(near, cells, k, query_keys, cand_key, query_vec, cand_vec, cand_payload=cand_payload, space="cell")

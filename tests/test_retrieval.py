@@ -109,3 +109,40 @@ def test_caller_chooses_hit_columns(spark):
     hits = retrieve(qs, live, cur, model_id="m", width=2, entry_columns=("source", "sync_id"), text_column="chunk_index")
     assert hits.columns == ["request_id", "record_pos", "rank", "chunk_id", "source", "sync_id", "chunk_index", "score"]
     assert [tuple(r) for r in hits.collect()] == [(1, 0, 1, "a::0", "a", 1, "0", 1.0)]
+
+
+def test_each_cell_is_sent_once_however_many_the_queries(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import knn
+
+    monkeypatch.setattr(knn, "SMALL_QUERY_BYTES", 0)
+    vector = F.array(F.cos("id").cast("float"), F.sin("id").cast("float"))
+    rows = spark.range(60_000).select("id", (F.col("id") % 40).cast("int").alias("cell"), vector.alias("embedding"))
+    candidates = rows.where("id < 4000").withColumnRenamed("id", "cid")
+    found = knn_join(rows.where("id >= 4000"), candidates, 1, ["id"], "cid", space="cell")
+    assert found.where("id % 40 = cid % 40").count() == 56_000
+    q, c = (df.select(F.col("cell").alias("_space"), F.col("embedding").alias("_v")) for df in (rows, candidates))
+    assert knn._blocks(q, c, None, None, None)[1] == 40
+
+
+def test_crowds_of_equal_vectors_times_and_the_own_row(spark, monkeypatch):
+    from quarry.operators import knn
+
+    rng = np.random.default_rng(11)
+    vectors = [[1.0, 0.5, 0.0]] * 700 + rng.normal(size=(900, 3)).astype(np.float32).tolist()
+    rows = [(i, v, int(i % 7), int(i % 7 + 3), int(i % 9)) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows, "id long, embedding array<float>, since long, until long, at long")
+    candidates = df.withColumnRenamed("id", "cid")
+    x = np.array(vectors, np.float32).astype(float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    want = []
+    for row in rows[:60] + rows[-60:]:
+        scores = np.round(x @ x[row[0]], 6)
+        fits = [c for c in range(len(rows)) if c != row[0] and rows[c][2] <= row[4] < rows[c][3]]
+        want += [(row[0], n + 1, c) for n, c in enumerate(sorted(fits, key=lambda c: (-scores[c], c))[:4])]
+    asked = df.where(f"id < 60 or id >= {len(rows) - 60}")
+    for size in (knn.SMALL_QUERY_BYTES, 0):
+        monkeypatch.setattr(knn, "SMALL_QUERY_BYTES", size)
+        got = knn_join(asked, candidates, 4, ["id"], "cid", exclude_self=True, asked_at="at").collect()
+        assert sorted((r.id, r["rank"], r.cid) for r in got) == sorted(want)
