@@ -37,3 +37,10 @@ def test_chunks_with_overlap_removed_rebuild_the_words(spark):
     table = chunk_documents(docs)
     rebuilt = {r.source: r.text for r in reassemble_documents(table).collect()}
     assert rebuilt == texts
+
+
+def test_whole_documents_are_not_joined_again(spark):
+    schema = "chunk_id string, source string, content string, chunk_index string, ingested_at timestamp"
+    rows = [("a::0", "a", "x y", "0", dt.datetime(2026, 3, 1))]
+    plan = reassemble_documents(spark.createDataFrame(rows, schema))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join")  # the plan's top comes first
