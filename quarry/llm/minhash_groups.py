@@ -185,7 +185,7 @@ def _confirmed(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return compare
 
 
-def _confirm(sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+def confirmed_links(sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     """Exact links between the sets of each candidate group: (a, b), enough to hold the true groups together.
 
     `sets` holds set_id, component, size and shingles.  A group that fits one task is compared
@@ -256,7 +256,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     whole = docs.mapInArrow(_whole_sets(wanted), "key long, key2 long, size long, shingles binary")
     whole = whole.join(groups.select("key", "key2", F.col("node").alias("set_id"), "component"), ["key", "key2"]).dropDuplicates(["set_id"])
     whole = scratch.keep(whole.select("set_id", "component", "size", "shingles"), "shingles")
-    parts = components(_confirm(whole, scratch, percent), scratch)
+    parts = components(confirmed_links(whole, scratch, percent), scratch)
 
     named = sets.select("key", "key2", "set_id", "least").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from quarry.llm import arrays
 from quarry.llm.components import components, least_linked
 from quarry.llm.key_filter import KeyFilter, as_unsigned, combined, key_filter
+from quarry.llm.minhash_groups import confirmed_links
 from quarry.scratch import Scratch
 from quarry.session import load
 
@@ -250,10 +251,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, target_reca
     return linked.join(names, "class_row").select("doc_id", "class_id", "n_links")
 
 
-def linked_rows(rows: DataFrame, scratch: Scratch, similarity: float = SIMILARITY, target_recall: float = TARGET_RECALL) -> DataFrame:
-    """The links of stored rows (row_id, unique, and text): (row_id, class_row, n_links)."""
-    spark = rows.sparkSession
-    arrays.prepare(spark)
+def _candidate_sets(rows: DataFrame, scratch: Scratch, similarity: float, target_recall: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored rows (row_id, unique, and text) with the key of their set; all sets; and the shingles of those that may have links."""
+    arrays.prepare(rows.sparkSession)
     docs = rows.select(F.col("row_id").alias("doc_id"), "text")
     own = scratch.keep(docs.mapInArrow(_sketches, "doc_id long, key long, key2 long, tokens binary"), "sketches")
     sets = scratch.keep(
@@ -271,6 +271,25 @@ def linked_rows(rows: DataFrame, scratch: Scratch, similarity: float = SIMILARIT
         texts.mapInArrow(_shingle_sets, "set_id long, component long, copies long, size long, shingles binary"),
         "shingles",
     )
+    return own, sets, grams
+
+
+def classed_rows(rows: DataFrame, scratch: Scratch, percent: int = round(100 * SIMILARITY), target_recall: float = TARGET_RECALL) -> DataFrame:
+    """The classes of stored rows, as in `linked_rows`, without counting links: (row_id, class_row).
+
+    Texts that are known to belong together need no further comparison, so a class of m alike texts does not cost m * m comparisons.
+    """
+    own, sets, grams = _candidate_sets(rows, scratch, percent / 100, target_recall)
+    classes = components(confirmed_links(grams.drop("copies"), scratch, percent), scratch)
+    named = sets.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").select("key", "key2", F.coalesce("component", "set_id").alias("class_row"))
+    return own.select("doc_id", "key", "key2").join(named, ["key", "key2"], "left").select(
+        F.col("doc_id").alias("row_id"), F.coalesce("class_row", "doc_id").alias("class_row")
+    )
+
+
+def linked_rows(rows: DataFrame, scratch: Scratch, similarity: float = SIMILARITY, target_recall: float = TARGET_RECALL) -> DataFrame:
+    """The links of stored rows (row_id, unique, and text): (row_id, class_row, n_links)."""
+    own, sets, grams = _candidate_sets(rows, scratch, similarity, target_recall)
     blocks = grams.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / _BLOCK_SETS), F.ceil(F.sum("size") / _BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
@@ -308,8 +327,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "one-of-each")
     rows = scratch.keep(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).withColumn("row_id", F.monotonically_increasing_id()), "rows")
-    linked = linked_rows(rows.select("row_id", F.col("row.text").alias("text")), scratch)
-    classes = linked.join(rows.select("row_id", F.col("row.doc_id").alias("doc_id")), "row_id").withColumn("order", F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
+    classes = classed_rows(rows.select("row_id", F.col("row.text").alias("text")), scratch)
+    classes = classes.join(rows.select("row_id", F.col("row.doc_id").alias("doc_id")), "row_id").withColumn("order", F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
     classes = scratch.keep(classes.select("row_id", "class_row", "order"), "classes")
     first = classes.groupBy("class_row").agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1")
     gone = scratch.keep(classes.join(first, "class_row").where(F.col("order.row_id") != F.col("first.row_id")).select("row_id"), "gone")

@@ -86,3 +86,17 @@ def test_rows_that_share_an_id_are_judged_by_their_own_text(documents):
     assert sorted(map(tuple, got), key=str) == sorted([(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (None, None, 1), (None, None, 1), (4, 4, 0), (4, 4, 0)], key=str)
     kept = sorted((tuple(r) for r in keep_one_of_each(documents(rows)).collect()), key=str)
     assert kept == sorted([(1, a), (1, b), (None, "alone"), (4, None), (4, None)], key=str)
+
+
+def test_large_classes_are_found_without_comparing_all_with_all(documents, monkeypatch):
+    import quarry.llm.minhash_groups as groups
+    import quarry.llm.near_duplicates as module
+
+    def all_pairs(similarity):
+        raise AssertionError("links were counted although only classes are needed")
+
+    monkeypatch.setattr(module, "_exact", all_pairs)
+    monkeypatch.setattr(groups, "_BLOCK_SETS", 20)
+    rows = texts(8)
+    kept = {r.doc_id for r in keep_one_of_each(documents(rows)).collect()}
+    assert kept == {i for i, c, _ in brute_force(rows) if i == c}
