@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from quarry.operators import knn
 from quarry.operators.knn import ivf_join, kmeans_cells, knn_join, unit_vectors
 
 
@@ -146,3 +148,19 @@ def test_crowds_of_equal_vectors_times_and_the_own_row(spark, monkeypatch):
         monkeypatch.setattr(knn, "SMALL_QUERY_BYTES", size)
         got = knn_join(asked, candidates, 4, ["id"], "cid", exclude_self=True, asked_at="at").collect()
         assert sorted((r.id, r["rank"], r.cid) for r in got) == sorted(want)
+
+
+def test_cells_are_no_more_than_the_different_vectors(spark):
+    rows = [(f"k{i:03}", [1.0, 0.0] if i < 95 else [0.0, float(i)]) for i in range(100)]  # two directions
+    cells, centres = kmeans_cells(unit_vectors(spark.createDataFrame(rows, "chunk_id string, embedding array<double>")), "chunk_id", 3)
+    assert len(centres) == 2 and {r.cell for r in cells.collect()} == {0, 1}
+
+
+def test_a_pass_over_the_cells_returns_sums_only():
+    rng = np.random.default_rng(3)
+    x, centres = rng.normal(size=(500, 6)), rng.normal(size=(4, 6))
+    batch = pa.RecordBatch.from_arrays([pa.array(list(x))], names=["unit"])
+    (found,) = knn._cell_sums(centres)(iter([batch, batch]))
+    cell = ((x[:, None, :] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+    for c, n, s in zip(*(column.to_pylist() for column in found.columns)):
+        assert n == 2 * (cell == c).sum() and np.allclose(s, 2 * x[cell == c].sum(axis=0))
