@@ -95,6 +95,17 @@ def test_codes_find_nine_in_ten_and_read_few_vectors(spark, tmp_path):
     assert len(got & want) >= 0.9 * len(want)
 
 
+def test_a_question_is_kept_once_however_many_cells_it_looks_into(spark, tmp_path):
+    path = str(tmp_path / "store")
+    _, questions = store_and_questions(spark, path)
+    cells = search_store.read_cells(spark, path)
+    near = search_store._probed(questions, cells, ["q"], 30)
+    assert near.count() == questions.count()
+    assert {len(r.cells) for r in near.select("cells").collect()} == {30}
+    sizes = np.bincount(search_store._parts(cells.centres))
+    assert len(sizes) == 16 and sizes.max() - sizes.min() <= 1
+
+
 def test_searches_read_only_the_cells_they_probe(spark, tmp_path):
     path = str(tmp_path / "store")
     _, questions = store_and_questions(spark, path)
