@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from quarry.operators import knn, search_store
 from quarry.operators.answering import QKEYS
@@ -135,3 +136,21 @@ def test_many_questions_and_few_give_the_same_hits(spark, monkeypatch):
     few = hits(knn_join(questions, candidates, 4, ["q"], "chunk_id"))
     monkeypatch.setattr(knn, "SMALL_QUERY_BYTES", 0)
     assert hits(knn_join(questions, candidates, 4, ["q"], "chunk_id")) == few
+
+
+def test_codes_propose_few_pairs_however_many_cells(monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(2000, 8)).astype(np.float32)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    lists = pa.array(vectors.tolist(), pa.list_(pa.float32()))
+    asked = pa.table({"_v": lists[:20], "_q": pa.array([{"q": i} for i in range(20)]), "_cells": pa.array([list(range(40))] * 20, pa.list_(pa.int32()))})
+    codes = [int(i).to_bytes(4, "little") for i in range(2000)]
+    held = pa.table({"_v": lists, "_c": pa.array([{"c": i} for i in range(2000)]), "_cell": pa.array(np.arange(2000, dtype=np.int32) // 50), "_code": codes})
+    compared = []
+    score = knn._Best._score
+    monkeypatch.setattr(knn._Best, "_score", lambda self, q, *rest: (compared.append(len(q)), score(self, q, *rest)))
+    best = knn._Best(asked, 3, None, (lambda u, c, cell: u @ units[np.frombuffer(b"".join(c), np.int32)].T, 6))
+    best.add(held)
+    found = pa.Table.from_batches(best.rows(["q", "c", "score"])).to_pydict()
+    assert found["c"] == np.argsort(-(units[:20] @ units.T), axis=1)[:, :3].ravel().tolist()
+    assert sum(compared) < 20 * 2000 / 20
