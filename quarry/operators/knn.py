@@ -119,7 +119,8 @@ class _Best:
     chooses the pairs to score.
     """
 
-    TILE = 512  # rows and columns of one product, which then stays in the processor's cache
+    TILE = 1024, 512  # candidates and queries of one product, which then stays in the processor's cache
+    STRIP = 64  # candidates of a product that are looked at together; few strips hold a hit
     PENDING = 4_000_000  # scored pairs held at most before the best are picked
     NONE = np.float32(-3)  # below every cosine
 
@@ -137,6 +138,7 @@ class _Best:
         self.query, self.hit, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         self.held: pa.Array | None = None  # candidates that `hit` points to
         self.found, self.pending, self.room = [], 0, 100_000
+        self.near = np.empty(self.TILE[0] * self.TILE[1], np.float32)  # one product, written in place
         self.enough = min(self.PENDING, max(100_000, 4 * k * len(self.vectors)))
 
     def _without_crowds(self, rows: pa.Table) -> pa.Table:
@@ -180,21 +182,26 @@ class _Best:
                     row, column = np.nonzero(likely >= self.likely[part, :1])
                     self._score(part[row], c[column], vectors, norms, before, allowed)
                 continue
-            for columns in (c[lo : lo + self.TILE] for lo in range(0, len(c), self.TILE)):
-                across = units[columns].T
-                for part in (q[lo : lo + self.TILE] for lo in range(0, len(q), self.TILE)):
+            height, width = self.TILE
+            for part in (q[lo : lo + width] for lo in range(0, len(q), width)):
+                asked, found = self.units[part].T, []
+                for columns in (c[lo : lo + height] for lo in range(0, len(c), height)):
+                    strips = self.near[: -(-len(columns) // self.STRIP) * self.STRIP * len(part)].reshape(-1, self.STRIP, len(part))
+                    near = strips.reshape(-1, len(part))
+                    np.matmul(units[columns], asked, out=near[: len(columns)])
+                    near[len(columns) :] = -np.inf
                     floor = self.floor[part]
-                    near = self.units[part] @ across
                     new = np.flatnonzero(floor == self.NONE)
                     if len(new):  # fewer than k hits so far: the first mark comes from this tile
-                        usable = np.where(allowed(part[new][:, None], columns[None, :]), near[new], -np.inf)
-                        near[new] = usable
-                        if near.shape[1] >= self.k:
+                        usable = np.where(allowed(part[new][:, None], columns[None, :]), near[: len(columns), new].T, -np.inf)
+                        near[: len(columns), new] = usable.T
+                        if len(columns) >= self.k:
                             floor[new] = np.maximum(np.partition(usable, -self.k, axis=1)[:, -self.k] - self.slack, self.NONE)
                             self.floor[part] = floor
-                    some = np.flatnonzero(near.max(axis=1) >= floor)  # few queries find anything in a tile
-                    row, column = np.nonzero(near[some] >= floor[some][:, None])
-                    self._score(part[some[row]], columns[column], vectors, norms, before, allowed)
+                    strip, row = np.nonzero(strips.max(axis=1) >= floor)
+                    hit, place = np.nonzero(strips[strip, :, row] >= floor[row][:, None])
+                    found.append((part[row[hit]], columns[strip[hit] * self.STRIP + place]))
+                self._score(*(np.concatenate(x) for x in zip(*found)), vectors, norms, before, allowed)
         if len(self.held) > self.room:
             self._pick()
             used, self.hit = np.unique(self.hit, return_inverse=True)

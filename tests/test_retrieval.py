@@ -164,3 +164,18 @@ def test_a_pass_over_the_cells_returns_sums_only():
     cell = ((x[:, None, :] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
     for c, n, s in zip(*(column.to_pylist() for column in found.columns)):
         assert n == 2 * (cell == c).sum() and np.allclose(s, 2 * x[cell == c].sum(axis=0))
+
+
+def test_hits_at_the_edges_of_a_product_are_found():
+    """More queries and candidates than one product takes, neither a multiple of it; with few candidates at first."""
+    rng = np.random.default_rng(3)
+    n_q, n_c = knn._Best.TILE[1] + 7, 2 * knn._Best.TILE[0] + 65
+    q, c = rng.normal(size=(n_q, 8)).astype(np.float32), rng.normal(size=(n_c, 8)).astype(np.float32)
+    keys = lambda n, name: pa.StructArray.from_arrays([pa.array(range(n))], names=[name])
+    best = knn._Best(pa.table({"_q": keys(n_q, "q"), "_v": list(q)}), 3, None)
+    candidates = pa.table({"_c": keys(n_c, "c"), "_v": list(c)})
+    for lo, hi in ((0, 2), (2, n_c)):
+        best.add(candidates.slice(lo, hi - lo))
+    got = {(r["q"], r["c"]) for batch in best.rows(["q", "c", "score"]) for r in batch.to_pylist()}
+    rows, columns = knn.local_top_k(knn.cosine_block(q.astype(float), c.astype(float)), 3)
+    assert got == set(zip(rows.tolist(), columns.tolist()))
