@@ -47,6 +47,17 @@ def test_updates_replace_and_delete(spark, tmp_path):
     assert found() == [(1, "b", 1.0), (2, "z", 0.0)]
 
 
+def test_live_entries_are_counted_without_their_vectors(spark):
+    rows = [
+        ("a", "s", "m", 1, False, [1.0, 0.0]), ("b", "s", "m", 1, False, [0.0, 0.0]), ("c", "s", "other", 1, False, [1.0, 0.0]), ("d", "s", "m", 1, False, [1.0]),
+        ("e", "s", "m", 9, False, [0.0, 1.0]), ("e", "s", "m", 10, True, None), ("f", "s", "m", 10, False, [0.0, 2.0]), ("f", "s", "m", 9, True, None),
+    ]
+    found = search_store._live_directions(spark.createDataFrame(rows, SCHEMA), "m", 2)
+    assert sorted(r.chunk_id for r in found.collect()) == ["a", "f"]
+    grouped = found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[1]
+    assert "embedding" not in grouped.splitlines()[0]
+
+
 def test_an_empty_history_finds_nothing(spark, tmp_path):
     path = str(tmp_path / "store")
     search_store.build(spark.createDataFrame([], SCHEMA), path, "m", 2)
